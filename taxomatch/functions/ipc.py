@@ -20,19 +20,27 @@ IPC_TOKEN = (
 )
 
 
+def _parts(c) -> Column:
+    """'L|DD|L|main|sub' for a matching token, null otherwise (one regex pass)."""
+    token = _col(c)
+    return F.when(token.rlike(IPC_TOKEN), F.regexp_replace(token, IPC_TOKEN, "$1|$2|$3|$4|$5"))
+
+
+def _assemble(p: Column) -> Column:
+    """Standard code from the '|'-joined parts of a token."""
+    parts = F.split(p, r"\|")
+    main = F.regexp_replace(parts[3], "^0+(?=[0-9])", "")
+    groups = F.when(parts[3] == "", F.lit("")).otherwise(F.concat(F.lit(" "), main, F.lit("/"), parts[4]))
+    return F.concat(parts[0], F.lpad(parts[1], 2, "0"), parts[2], groups)
+
+
 def normalize_ipc(c) -> Column:
     """Standardise one IPC token, or null when it does not parse.
 
     Lower-case letters, suffixes such as ``(2006.01)``, a main group without
     ``/`` and any junk all give null. Digits are ASCII only.
     """
-    token = _col(c)
-    # One regex pass rewrites a matching token into its five parts.
-    parts = F.split(F.regexp_replace(token, IPC_TOKEN, "$1|$2|$3|$4|$5"), r"\|")
-    main = F.regexp_replace(parts[3], "^0+(?=[0-9])", "")
-    groups = F.when(parts[3] == "", F.lit("")).otherwise(F.concat(F.lit(" "), main, F.lit("/"), parts[4]))
-    code = F.concat(parts[0], F.lpad(parts[1], 2, "0"), parts[2], groups)
-    return F.when(token.rlike(IPC_TOKEN), code)
+    return _assemble(_parts(c))
 
 
 def split_ipc_cell(c) -> Column:
@@ -44,10 +52,13 @@ def parse_ipc_list(c) -> Column:
     """Valid, distinct standard codes of a raw IPC cell, in first-seen order.
 
     Only ',' separates codes; a token that fails to parse is dropped. The
-    result is never null.
+    result is never null. Inside array lambdas Spark does not share repeated
+    subexpressions, so the token regex runs in its own pass and the code is
+    assembled from its result in a second one.
     """
-    codes = F.transform(split_ipc_cell(c), normalize_ipc)
-    return F.array_distinct(F.filter(codes, lambda x: x.isNotNull()))
+    parts = F.transform(split_ipc_cell(c), _parts)
+    codes = F.transform(F.filter(parts, lambda x: x.isNotNull()), _assemble)
+    return F.array_distinct(codes)
 
 
 def code_prefixes(c) -> Column:

@@ -42,12 +42,10 @@ def clean_text(c) -> Column:
     and both ends are trimmed. Case, punctuation and every other character,
     zero-width spaces included, are kept.
     """
-    collapsed = F.regexp_replace(collapse_ws(c), "^ | $", "")
-    return (
-        F.when(_col(c).isNull(), F.lit(""))
-        .when(F.lower(collapsed).isin(*MISSING_TEXT), F.lit(""))
-        .otherwise(collapsed)
-    )
+    # After collapsing, each end holds at most one plain space, which trim
+    # removes; the collapsed value is shared by the test and the result.
+    collapsed = F.trim(collapse_ws(c))
+    return F.when(F.lower(collapsed).isin(*MISSING_TEXT), F.lit("")).otherwise(F.coalesce(collapsed, F.lit("")))
 
 
 def is_missing_code_cell(c) -> Column:

@@ -21,10 +21,16 @@ def norm(c) -> Column:
 
 
 def l2_normalize(c) -> Column:
-    """Unit vector as floats; a zero vector stays all zeros."""
-    n = norm(c)
+    """Unit vector as floats; a zero vector stays all zeros.
+
+    The norm is computed once per vector and repeated into an array that
+    the element-wise division zips with, so it is never re-evaluated per
+    element inside the lambda.
+    """
+    v = _col(c)
+    n = norm(v)
     safe = F.when(n == 0, F.lit(1.0)).otherwise(n)
-    return F.transform(_col(c), lambda x: (x.cast("double") / safe).cast("float"))
+    return F.zip_with(v, F.array_repeat(safe, F.size(v)), lambda x, d: (x.cast("double") / d).cast("float"))
 
 
 def dot(a, b) -> Column:

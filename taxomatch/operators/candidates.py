@@ -1,10 +1,16 @@
 """Candidate generation: which goods a record's KSIC prefixes allow.
 
-Records with equal ``ksic_prefixes`` (a *signature*) have equal candidate
-sets, so candidates are computed once per distinct signature and only then
-fanned out to records. A signature shared by many records is split into
-tiles by a hash of record_id, and its candidates are replicated to each
-tile, so a hot signature spreads over many tasks instead of one.
+An item is a candidate of a record when a code posted for the item starts
+with one of the record's KSIC prefixes. The catalog is a bounded reference
+table, so the main path broadcasts a lookup from every code prefix to the
+items it reaches and builds each record's candidate list next to the
+record, without shuffling pairs.
+
+For catalogs too large to broadcast, candidates are computed once per
+distinct prefix set (a *signature*) and fanned out to the signature's
+records. A signature shared by many records is split into tiles by a hash
+of record_id and its candidates are replicated to each tile, so a hot
+signature spreads over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxomatch.functions import code_prefixes
+from taxomatch.operators.crosswalk import minimal_prefixes
 from taxomatch.operators.joins import broadcast_if_bounded, every_tile, signature_key, tile_of, tiles
 
 # Records per tile when a signature's records are fanned out to candidates.
@@ -51,16 +58,50 @@ def signature_stats(record_sigs: DataFrame, sig_cands: DataFrame, records_per_ti
     return stats.withColumn("r_tiles", tiles(F.col("n_records"), records_per_tile))
 
 
-def candidate_pairs(records: DataFrame, postings: DataFrame, records_per_tile: int = RECORDS_PER_TILE) -> DataFrame:
+def prefix_items(postings: DataFrame) -> DataFrame:
+    """Every prefix of every posted code with the items it reaches.
+
+    Columns: prefix, items (sorted distinct item ids). Its size is bounded
+    by the catalog: each posting contributes once per prefix of its code.
+    """
+    reach = code_prefix_table(postings).join(postings, "ksic5")
+    return reach.groupBy("prefix").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+
+
+def record_candidate_ids(records: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each mapped record with the sorted ids of its distinct candidates.
+
+    Columns: record_id, cands. Records with prefixes that reach nothing get
+    ``[]``; records without prefixes are absent. The prefix lookup is a
+    broadcast hash join against ``prefix_items``, and the regrouping runs
+    on record_id, on which prepared records are already partitioned, so no
+    candidate pair is ever shuffled.
+    """
+    lookup = broadcast_if_bounded(prefix_items(postings))
+    mapped = records.where(F.size("ksic_prefixes") > 0)
+    exploded = mapped.select("record_id", F.explode(minimal_prefixes("ksic_prefixes")).alias("prefix"))
+    matched = exploded.join(lookup, "prefix", "left")
+    union = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("items", F.array().cast("array<bigint>"))))))
+    return matched.groupBy("record_id").agg(union.alias("cands"))
+
+
+def candidate_pairs(records: DataFrame, postings: DataFrame) -> DataFrame:
     """Distinct (record_id, item_id) candidate pairs.
 
     An item is a candidate when some code posted for it starts with some
     prefix of the record. Records without prefixes or matches have no rows.
     """
+    return record_candidate_ids(records, postings).select("record_id", F.explode("cands").alias("item_id"))
+
+
+def tiled_candidate_pairs(records: DataFrame, postings: DataFrame, records_per_tile: int = RECORDS_PER_TILE) -> DataFrame:
+    """``candidate_pairs`` for catalogs too large for the prefix lookup to be
+    broadcast: candidates are found once per distinct signature and fanned
+    out to that signature's records in tiles."""
     rec = record_signatures(records)
     sigs = rec.select("sig", "signature").distinct()
     cands = signature_candidates(sigs, postings)
-    stats = broadcast_if_bounded(signature_stats(rec, cands, records_per_tile).select("sig", "r_tiles"))
+    stats = signature_stats(rec, cands, records_per_tile).select("sig", "r_tiles")
     left = rec.join(stats, "sig").select("record_id", "sig", tile_of(F.col("record_id"), F.col("r_tiles")).alias("tile"))
     right = cands.join(stats, "sig").select("sig", "item_id", every_tile(F.col("r_tiles")).alias("tile"))
     return left.join(right, ["sig", "tile"]).select("record_id", "item_id")
@@ -69,13 +110,9 @@ def candidate_pairs(records: DataFrame, postings: DataFrame, records_per_tile: i
 def candidate_counts(records: DataFrame, postings: DataFrame) -> DataFrame:
     """Exact number of distinct candidates of every record (0 when none).
 
-    Computed per signature and joined to records, so no pair is built.
     Columns: record_id, n_candidates.
     """
-    rec = record_signatures(records)
-    sigs = rec.select("sig", "signature").distinct()
-    counts = signature_candidates(sigs, postings).groupBy("sig").agg(F.count(F.lit(1)).alias("n_candidates"))
-    per_record = rec.join(counts, "sig", "left").select("record_id", "n_candidates")
+    per_record = record_candidate_ids(records, postings).select("record_id", F.size("cands").alias("n_candidates"))
     return records.select("record_id").join(per_record, "record_id", "left").select(
         "record_id", F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates")
     )

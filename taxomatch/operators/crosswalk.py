@@ -76,6 +76,16 @@ def with_ksic_prefixes(records: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.groupBy("record_id").agg(*carried, union.alias("ksic_prefixes")).select(*cols, "ksic_prefixes")
 
 
+def minimal_prefixes(c) -> "F.Column":
+    """The prefixes of a set that extend no other prefix of the same set.
+
+    Every code reached by a longer prefix is also reached by the shorter one
+    it extends, so candidates depend only on these.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.filter(col, lambda p: ~F.exists(col, lambda q: (q != p) & p.startswith(q)))
+
+
 def order_rules_longest_first(rules: DataFrame) -> DataFrame:
     """Rules listed longest prefix first, equal lengths in sheet order.
 

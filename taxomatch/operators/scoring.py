@@ -1,14 +1,24 @@
 """Scoring candidate pairs and ranking the best goods per record.
 
-Two paths share one definition of the score: the dot product of two unit
-vectors summed left to right in double precision, rounded half up to six
-decimals.
-
-* ``score_pairs`` returns every scored pair with JVM array expressions.
-* ``top_k`` never materialises all pairs: records and candidates are
-  cogrouped per signature tile, each tile is one matrix product in NumPy,
-  and only each record's best rows (plus near ties) leave the task. Spark
-  then ranks those few rows per record.
+The score of a pair is the dot product of two unit vectors summed left to
+right in double precision, rounded half up to six decimals.
+
+The catalog of designated goods is a bounded reference table, while
+records grow without bound. So the main path keeps records partitioned and
+sends the item vectors to every worker once, as a size-checked broadcast:
+
+* the broadcast also holds, for every code prefix, the items it reaches;
+  each record carries only its minimal KSIC prefixes, so candidate pairs
+  are never built in the JVM or shuffled;
+* an Arrow-batched Python function unions each record's candidates,
+  gathers their vectors, scores a chunk of records with NumPy, and returns
+  either every scored pair or only each record's best rows plus near ties;
+* Spark rounds the scores and ranks the few remaining rows per record.
+
+When the item vectors do not fit the broadcast budget, candidates are
+instead grouped per signature (records with equal KSIC prefix sets) and
+tiled, and each (signature, record tile, item tile) group is scored as one
+matrix product in a cogroup.
 """
 
 from __future__ import annotations
@@ -17,15 +27,17 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxomatch.functions import dot, round_score
-from taxomatch.operators.candidates import RECORDS_PER_TILE, record_signatures, signature_candidates
-from taxomatch.operators.joins import broadcast_if_bounded, every_tile, tile_of, tiles, vector_rows
+from taxomatch.operators.candidates import RECORDS_PER_TILE, prefix_items, record_signatures, signature_candidates
+from taxomatch.operators.crosswalk import minimal_prefixes
+from taxomatch.operators.joins import NARROW_ROWS, broadcast_if_bounded, every_tile, tile_of, tiles, vector_rows
 from taxomatch.operators.workers import ship_by_value
 
-# Candidate items per tile on the item side of the cogroup.
+# Candidate items per tile on the item side of the tiled cogroup.
 ITEMS_PER_TILE = 4096
 
 # Scores within this distance of a record's k-th best raw score are kept
@@ -33,36 +45,30 @@ ITEMS_PER_TILE = 4096
 # 5e-7, and a BLAS sum differs from a left-to-right sum by far less.
 TIE_MARGIN = 2e-6
 
-TILE_SCHEMA = "record_id string, item_id bigint, raw double"
+# Gathered vector elements per chunk of records inside a Python worker.
+CHUNK_ELEMENTS = 1 << 22
+
+# Scale of the 8-bit vectors that pick candidate pools in approximate search,
+# and the pool size as a multiple of k.
+APPROX_SCALE = 127.0
+APPROX_POOL = 3
+
+SCORED_SCHEMA = "record_id string, item_id bigint, raw double"
 
 
 def score_pairs(pairs: DataFrame, rec_vecs: DataFrame, item_vecs: DataFrame, dim: int) -> DataFrame:
-    """Similarity of every (record_id, item_id) pair whose two sides have vectors."""
+    """Similarity of given (record_id, item_id) pairs whose sides have vectors,
+    computed with JVM array expressions."""
     items = broadcast_if_bounded(item_vecs.select("item_id", F.col("unit").alias("_iv")), vector_rows(dim))
     recs = rec_vecs.select("record_id", F.col("unit").alias("_rv"))
     scored = pairs.join(recs, "record_id").join(items, "item_id")
     return scored.select("record_id", "item_id", round_score(dot("_rv", "_iv")).alias("similarity"))
 
 
-def scored_candidate_pairs(records: DataFrame, postings: DataFrame, rec_vecs: DataFrame, item_vecs: DataFrame, dim: int) -> DataFrame:
-    """Every scored candidate pair, with record vectors attached once per record.
+# Python-worker side -----------------------------------------------------------
 
-    Record vectors travel with the record to its signature tile and item
-    vectors are broadcast when they fit, so no vector is shuffled per pair.
-    """
-    rec = record_signatures(records).join(rec_vecs, "record_id")
-    sigs = record_signatures(records).select("sig", "signature").distinct()
-    cands = signature_candidates(sigs, postings)
-    n_rec = rec.groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
-    stats = broadcast_if_bounded(n_rec.select("sig", tiles(F.col("n"), RECORDS_PER_TILE).alias("r_tiles")))
-    left = rec.join(stats, "sig").select("record_id", "sig", F.col("unit").alias("_rv"), tile_of(F.col("record_id"), F.col("r_tiles")).alias("tile"))
-    right = cands.join(stats, "sig").select("sig", "item_id", every_tile(F.col("r_tiles")).alias("tile"))
-    items = broadcast_if_bounded(item_vecs.select("item_id", F.col("unit").alias("_iv")), vector_rows(dim))
-    pairs = left.join(right, ["sig", "tile"]).join(items, "item_id")
-    return pairs.select("record_id", "item_id", round_score(dot("_rv", "_iv")).alias("similarity"))
 
-
-def _exact_dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def exact_dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row-wise dot products summed left to right, like the JVM expression."""
     acc = np.zeros(left.shape[0], dtype=np.float64)
     for j in range(left.shape[1]):
@@ -70,45 +76,154 @@ def _exact_dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _best_in_tile(recs: pd.DataFrame, items: pd.DataFrame, margin: float, approx: bool) -> pd.DataFrame:
-    """Each record's best candidates of one tile, plus scores within ``margin``.
+def select_rows(seg: np.ndarray, coarse: np.ndarray, n_records: int, want: np.ndarray, margin: float | None) -> np.ndarray:
+    """Indices of each segment's best rows by ``coarse``.
 
-    ``recs`` has record_id, k, unit; ``items`` has item_id, unit. Returns the
-    exact left-to-right score of every kept pair in ``raw``.
+    With ``margin`` None, exactly the first ``want[s]`` rows of segment s;
+    otherwise every row within ``margin`` of the ``want[s]``-th best.
     """
-    if recs.empty or items.empty:
-        return pd.DataFrame({"record_id": pd.Series([], dtype=object), "item_id": pd.Series([], dtype="int64"), "raw": pd.Series([], dtype="float64")})
-    r = np.stack(recs["unit"].to_numpy()).astype(np.float64)
-    m = np.stack(items["unit"].to_numpy()).astype(np.float64)
-    k = np.minimum(recs["k"].to_numpy().astype(np.int64), m.shape[0])
-    if approx:
-        # Coarse scores on 8-bit vectors pick a pool of 3k per record; the
-        # pool is then scored exactly. Recall loss is bounded by the pool.
-        scale = 127.0
-        coarse = (np.rint(r * scale) @ np.rint(m * scale).T) / (scale * scale)
-        pool = np.minimum(3 * k, m.shape[0])
-        kmax = int(pool.max()) if len(pool) else 0
-    else:
-        coarse = r @ m.T
-        kmax = int(k.max()) if len(k) else 0
-    if kmax == 0:
-        return _best_in_tile(recs.iloc[0:0], items, margin, approx)
-    n_items = coarse.shape[1]
-    top = -np.partition(-coarse, kmax - 1, axis=1)[:, :kmax] if kmax < n_items else coarse.copy()
-    top = -np.sort(-top, axis=1)
-    want = pool if approx else k
+    order = np.lexsort((-coarse, seg))
+    seg_s = seg[order]
+    starts = np.searchsorted(seg_s, np.arange(n_records))
+    counts = np.bincount(seg_s, minlength=n_records)
+    want = np.minimum(want, counts)
+    if margin is None:
+        rank = np.arange(len(seg_s)) - starts[seg_s]
+        return order[rank < want[seg_s]]
     has = want > 0
-    thresh = np.where(has, top[np.arange(len(want)), np.maximum(want, 1) - 1], np.inf)
-    if approx:
-        keep = (coarse >= thresh[:, None]) & has[:, None]
-        rows, cols = np.nonzero(keep)
-        exact = _exact_dot(r[rows], m[cols])
-        out = pd.DataFrame({"record_id": recs["record_id"].to_numpy()[rows], "item_id": items["item_id"].to_numpy()[cols], "raw": exact})
-        return out
-    keep = (coarse >= (thresh - margin)[:, None]) & has[:, None]
-    rows, cols = np.nonzero(keep)
-    exact = _exact_dot(r[rows], m[cols])
-    return pd.DataFrame({"record_id": recs["record_id"].to_numpy()[rows], "item_id": items["item_id"].to_numpy()[cols].astype("int64"), "raw": exact})
+    thresh = np.full(n_records, np.inf)
+    thresh[has] = coarse[order][starts[has] + want[has] - 1] - margin
+    return order[coarse[order] >= thresh[seg_s]]
+
+
+def score_chunk(units, rows, lens, ks, matrix, qmatrix, mode):
+    """Score one chunk of records against their candidates.
+
+    ``rows`` are candidate item ids, record after record, with ``lens`` per
+    record. Returns (record index, item id, exact raw score).
+    """
+    n = len(lens)
+    seg = np.repeat(np.arange(n), lens)
+    if mode == "all":
+        keep = np.arange(len(seg))
+    elif mode == "approx":
+        q = np.rint(units * APPROX_SCALE).astype(np.float32)
+        coarse = np.einsum("ij,ij->i", q[seg], qmatrix[rows])
+        keep = select_rows(seg, coarse.astype(np.float64), n, APPROX_POOL * ks, None)
+    else:
+        coarse = np.einsum("ij,ij->i", units[seg], matrix[rows].astype(np.float64))
+        keep = select_rows(seg, coarse, n, ks, TIE_MARGIN)
+    raw = exact_dot(units[seg[keep]], matrix[rows[keep]].astype(np.float64))
+    return seg[keep], rows[keep], raw
+
+
+def candidate_ids(prefixes, lookup, has):
+    """Per record, the sorted distinct ids of reached items that have a vector."""
+    empty = np.zeros(0, dtype=np.int64)
+    out = []
+    for plist in prefixes:
+        hits = [lookup[p] for p in plist if p in lookup]
+        ids = np.unique(np.concatenate(hits)) if hits else empty
+        out.append(ids[has[ids]])
+    return out
+
+
+def score_batches(batches, bc, mode: str, dim: int):
+    """mapInArrow body: batches of (record_id, k, unit, prefixes) in,
+    batches of (record_id, item_id, raw) out."""
+    matrix, has, lookup = bc.value
+    qmatrix = np.rint(matrix * APPROX_SCALE).astype(np.float32) if mode == "approx" else None
+    for batch in batches:
+        rid = batch.column("record_id")
+        units = batch.column("unit").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+        cands = candidate_ids(batch.column("prefixes").to_pylist(), lookup, has)
+        lens = np.array([len(c) for c in cands], dtype=np.int64)
+        ks = batch.column("k").to_numpy(zero_copy_only=False).astype(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(lens)])
+        start = 0
+        while start < len(lens):
+            stop = int(np.searchsorted(bounds, bounds[start] + max(1, CHUNK_ELEMENTS // dim), side="right")) - 1
+            stop = max(stop, start + 1)
+            rows = np.concatenate(cands[start:stop]) if bounds[stop] > bounds[start] else np.zeros(0, dtype=np.int64)
+            seg, items, raw = score_chunk(units[start:stop], rows, lens[start:stop], ks[start:stop], matrix, qmatrix, mode)
+            if len(seg):
+                yield pa.RecordBatch.from_arrays(
+                    [rid.take(pa.array(seg + start)), pa.array(items, pa.int64()), pa.array(raw, pa.float64())],
+                    names=["record_id", "item_id", "raw"],
+                )
+            start = stop
+
+
+# Driver side ----------------------------------------------------------------
+
+
+def item_index(item_vecs: DataFrame, postings: DataFrame, dim: int):
+    """Broadcast the scoring index when it fits the broadcast budget.
+
+    The index is (float32 unit matrix indexed by item_id, mask of items that
+    have a vector, lookup from every code prefix to the ids of the items it
+    reaches). Item ids are dense, so the matrix has one row per item. Its
+    size is bounded by the catalog and checked with bounded counts before
+    anything is collected; None means it does not fit.
+    """
+    max_rows = vector_rows(dim)
+    if item_vecs.limit(max_rows + 1).count() > max_rows:
+        return None
+    reach = prefix_items(postings)
+    if reach.limit(NARROW_ROWS + 1).count() > NARROW_ROWS:
+        return None
+    vecs = item_vecs.select("item_id", "unit").toPandas()
+    ids = vecs["item_id"].to_numpy(dtype=np.int64)
+    size = int(ids.max()) + 1 if len(ids) else 0
+    matrix = np.zeros((size, dim), dtype=np.float32)
+    has = np.zeros(size, dtype=bool)
+    if len(ids):
+        matrix[ids] = np.stack(vecs["unit"].to_numpy())
+        has[ids] = True
+    table = reach.toPandas()
+    lookup = dict(zip(table["prefix"], (np.asarray(x, dtype=np.int64) for x in table["items"])))
+    return item_vecs.sparkSession.sparkContext.broadcast((matrix, has, lookup))
+
+
+def _record_inputs(records: DataFrame, rec_vecs: DataFrame, k_col) -> DataFrame:
+    """record_id, k, unit, prefixes for records with prefixes, a vector and k > 0."""
+    base = records.where(F.size("ksic_prefixes") > 0).select(
+        "record_id", k_col.cast("int").alias("k"), minimal_prefixes("ksic_prefixes").alias("prefixes")
+    )
+    return base.where(F.col("k") > 0).join(rec_vecs, "record_id").select("record_id", "k", "unit", "prefixes")
+
+
+def _broadcast_scores(records, rec_vecs, bc, k_col, mode: str, dim: int) -> DataFrame:
+    ship_by_value(sys.modules[__name__])
+    inputs = _record_inputs(records, rec_vecs, k_col)
+
+    def run(batches):
+        return score_batches(batches, bc, mode, dim)
+
+    return inputs.mapInArrow(run, SCORED_SCHEMA)
+
+
+def scored_candidate_pairs(records: DataFrame, postings: DataFrame, rec_vecs: DataFrame, item_vecs: DataFrame, dim: int) -> DataFrame:
+    """Every scored candidate pair: record_id, item_id, similarity."""
+    bc = item_index(item_vecs, postings, dim)
+    if bc is None:
+        return _tiled_scored_pairs(records, postings, rec_vecs, item_vecs, dim)
+    raw = _broadcast_scores(records, rec_vecs, bc, F.lit(1), "all", dim)
+    return raw.select("record_id", "item_id", round_score("raw").alias("similarity"))
+
+
+def _tiled_scored_pairs(records, postings, rec_vecs, item_vecs, dim):
+    """All scored pairs for catalogs too large to broadcast, with record
+    vectors travelling once per record to its signature tile."""
+    rec = record_signatures(records).join(rec_vecs, "record_id")
+    sigs = record_signatures(records).select("sig", "signature").distinct()
+    cands = signature_candidates(sigs, postings)
+    n_rec = rec.groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
+    stats = n_rec.select("sig", tiles(F.col("n"), RECORDS_PER_TILE).alias("r_tiles"))
+    left = rec.join(stats, "sig").select("record_id", "sig", F.col("unit").alias("_rv"), tile_of(F.col("record_id"), F.col("r_tiles")).alias("tile"))
+    right = cands.join(stats, "sig").select("sig", "item_id", every_tile(F.col("r_tiles")).alias("tile"))
+    pairs = left.join(right, ["sig", "tile"]).join(item_vecs.select("item_id", F.col("unit").alias("_iv")), "item_id")
+    return pairs.select("record_id", "item_id", round_score(dot("_rv", "_iv")).alias("similarity"))
 
 
 def top_k(
@@ -118,43 +233,81 @@ def top_k(
     item_vecs: DataFrame,
     items: DataFrame,
     k=10,
-    records_per_tile: int = RECORDS_PER_TILE,
-    items_per_tile: int = ITEMS_PER_TILE,
     approx: bool = False,
+    dim: int | None = None,
 ) -> DataFrame:
     """The best ``k`` candidate goods of every record by similarity.
 
     ``k`` is an int, or the name of a per-record column of ``records``.
     Ranked by rounded similarity descending, then smaller item_id; ranks
     run 1..min(k, n) without gaps. Columns: record_id, rank, item_id,
-    item_text, similarity.
-
-    Signatures with many records are split into record tiles and those with
-    many candidates into item tiles; every (signature, record tile, item
-    tile) group is one bounded matrix product in a Python worker. With
-    ``approx`` the pool of each tile is chosen on 8-bit vectors first.
+    item_text, similarity. With ``approx``, each record's pool of 3k
+    candidates is chosen on 8-bit vectors and then scored exactly.
     """
     k_col = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    base = records.select("record_id", "ksic_prefixes", k_col.cast("int").alias("k"))
-    rec = record_signatures(base.select("record_id", "ksic_prefixes")).join(base.select("record_id", "k"), "record_id")
-    rec = rec.where(F.col("k") > 0).join(rec_vecs, "record_id")
+    wanted = records.select("record_id", k_col.cast("int").alias("k"))
+    if dim is None:
+        dim = len(item_vecs.select("unit").first()[0]) if item_vecs.limit(1).count() else 1
+    bc = item_index(item_vecs, postings, dim)
+    if bc is None:
+        best = _tiled_best(records, postings, rec_vecs, item_vecs, k_col, approx)
+    else:
+        best = _broadcast_scores(records, rec_vecs, bc, k_col, "approx" if approx else "best", dim)
+    literal_k = None if isinstance(k, str) else int(k)
+    return rank_rows(best.withColumn("similarity", round_score("raw")), wanted, items, literal_k)
+
+
+def rank_rows(scored: DataFrame, wanted: DataFrame, items: DataFrame, literal_k: int | None = None) -> DataFrame:
+    """Rank scored (record_id, item_id, similarity) rows per record and keep
+    the first k, where ``wanted`` gives record_id and k (or ``literal_k``)."""
+    w = Window.partitionBy("record_id").orderBy(F.col("similarity").desc(), F.col("item_id"))
+    if literal_k is not None:
+        kept = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= literal_k)
+    else:
+        ranked = scored.join(wanted, "record_id").withColumn("rank", F.row_number().over(w))
+        kept = ranked.where(F.col("rank") <= F.col("k"))
+    named = kept.join(broadcast_if_bounded(items), "item_id")
+    return named.select("record_id", F.col("rank").cast("int").alias("rank"), "item_id", "item_text", "similarity")
+
+
+# Tiled fallback ---------------------------------------------------------------
+
+
+def _best_in_tile(recs: pd.DataFrame, items: pd.DataFrame, approx: bool) -> pd.DataFrame:
+    """Each record's best candidates of one tile, plus near ties, exactly scored."""
+    empty = pd.DataFrame({"record_id": pd.Series([], dtype=object), "item_id": pd.Series([], dtype="int64"), "raw": pd.Series([], dtype="float64")})
+    if recs.empty or items.empty:
+        return empty
+    r = np.stack(recs["unit"].to_numpy()).astype(np.float64)
+    m = np.stack(items["unit"].to_numpy()).astype(np.float64)
+    n_r, n_m = r.shape[0], m.shape[0]
+    seg = np.repeat(np.arange(n_r), n_m)
+    cols = np.tile(np.arange(n_m), n_r)
+    ks = recs["k"].to_numpy().astype(np.int64)
+    if approx:
+        coarse = (np.rint(r * APPROX_SCALE) @ np.rint(m * APPROX_SCALE).T).ravel()
+        keep = select_rows(seg, coarse, n_r, APPROX_POOL * ks, None)
+    else:
+        keep = select_rows(seg, (r @ m.T).ravel(), n_r, ks, TIE_MARGIN)
+    raw = exact_dot(r[seg[keep]], m[cols[keep]])
+    return pd.DataFrame({"record_id": recs["record_id"].to_numpy()[seg[keep]], "item_id": items["item_id"].to_numpy()[cols[keep]].astype("int64"), "raw": raw})
+
+
+def _tiled_best(records, postings, rec_vecs, item_vecs, k_col, approx: bool, records_per_tile: int = RECORDS_PER_TILE, items_per_tile: int = ITEMS_PER_TILE):
+    """Best rows per record by signature tiles: every (signature, record
+    tile, item tile) group is one bounded matrix product in a cogroup."""
+    ship_by_value(sys.modules[__name__])
+    base = records.select("record_id", "ksic_prefixes", k_col.cast("int").alias("k")).where(F.col("k") > 0)
+    rec = record_signatures(base.select("record_id", "ksic_prefixes")).join(base.select("record_id", "k"), "record_id").join(rec_vecs, "record_id")
     sigs = rec.select("sig", "signature").distinct()
     cands = signature_candidates(sigs, postings).join(item_vecs, "item_id")
-
     n_rec = rec.groupBy("sig").agg(F.count(F.lit(1)).alias("n_rec"))
     n_item = cands.groupBy("sig").agg(F.count(F.lit(1)).alias("n_item"))
     stats = n_rec.join(n_item, "sig").select(
         "sig", tiles(F.col("n_rec"), records_per_tile).alias("r_tiles"), tiles(F.col("n_item"), items_per_tile).alias("i_tiles")
     )
-    stats = broadcast_if_bounded(stats)
-
     left = rec.join(stats, "sig").select(
-        "sig",
-        tile_of(F.col("record_id"), F.col("r_tiles")).alias("rt"),
-        every_tile(F.col("i_tiles")).alias("it"),
-        "record_id",
-        "k",
-        "unit",
+        "sig", tile_of(F.col("record_id"), F.col("r_tiles")).alias("rt"), every_tile(F.col("i_tiles")).alias("it"), "record_id", "k", "unit"
     )
     right = cands.join(stats, "sig").select(
         F.col("sig").alias("r_sig"),
@@ -164,20 +317,8 @@ def top_k(
         "unit",
     )
 
-    ship_by_value(sys.modules[__name__])
-
     def score_tile(lf: pd.DataFrame, rf: pd.DataFrame) -> pd.DataFrame:
-        return _best_in_tile(lf, rf, TIE_MARGIN, approx)
-
-    best = left.groupBy("sig", "rt", "it").cogroup(right.groupBy("r_sig", "r_rt", "r_it")).applyInPandas(score_tile, TILE_SCHEMA)
-    return rank_rows(best.withColumn("similarity", round_score("raw")), base, items)
+        return _best_in_tile(lf, rf, approx)
 
-
-def rank_rows(scored: DataFrame, wanted: DataFrame, items: DataFrame) -> DataFrame:
-    """Rank scored (record_id, item_id, similarity) rows per record and keep
-    the first k, where ``wanted`` gives record_id and k."""
-    w = Window.partitionBy("record_id").orderBy(F.col("similarity").desc(), F.col("item_id"))
-    ranked = scored.join(wanted.select("record_id", "k"), "record_id").withColumn("rank", F.row_number().over(w))
-    kept = ranked.where(F.col("rank") <= F.col("k"))
-    named = kept.join(broadcast_if_bounded(items), "item_id")
-    return named.select("record_id", F.col("rank").cast("int").alias("rank"), "item_id", "item_text", "similarity")
+    grouped = left.groupBy("sig", "rt", "it").cogroup(right.groupBy("r_sig", "r_rt", "r_it"))
+    return grouped.applyInPandas(score_tile, SCORED_SCHEMA)

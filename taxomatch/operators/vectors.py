@@ -83,11 +83,14 @@ def stale_vectors(store: DataFrame, commits: DataFrame, model: str = DEFAULT_MOD
 
 
 def _owner_vectors(texts: DataFrame, units: DataFrame, dim: int) -> DataFrame:
-    """Vectors for (owner_id, text) rows: zeros for '', else the unit of its key."""
-    empty = texts.where(F.col("text") == "").select("owner_id", zeros(dim).alias("unit"))
-    keyed = texts.where(F.col("text") != "").withColumn("text_sha256", text_key("text"))
-    found = keyed.join(units, "text_sha256").select("owner_id", "unit")
-    return empty.unionByName(found)
+    """Vectors for (owner_id, text) rows: zeros for '', else the unit of its key.
+
+    One left join serves both cases, so the owners are read once.
+    """
+    keyed = texts.withColumn("text_sha256", F.when(F.col("text") != "", text_key("text")))
+    joined = keyed.join(units, "text_sha256", "left")
+    unit = F.when(F.col("text") == "", zeros(dim)).otherwise(F.col("unit"))
+    return joined.select("owner_id", unit.alias("unit")).where(F.col("unit").isNotNull())
 
 
 def record_vectors(records: DataFrame, units: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:

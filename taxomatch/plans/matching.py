@@ -17,6 +17,7 @@ from taxomatch.operators import crosswalk as cw
 from taxomatch.operators import records as rec
 from taxomatch.operators import scoring as sc
 from taxomatch.operators import vectors as vec
+from taxomatch.sources.storage import shared_dir
 from taxomatch.sources.tables import Inputs
 
 
@@ -77,8 +78,14 @@ class Matching:
 
     @cached_property
     def mapped(self) -> DataFrame:
-        """Prepared records with ksic_prefixes."""
-        return cw.with_ksic_prefixes(self.records, self.rules)
+        """Prepared records with ksic_prefixes.
+
+        Almost every job reads this table, often more than once, so it is
+        materialised once with a reliable checkpoint in the shared folder.
+        The checkpoint keeps its partitioning by record_id.
+        """
+        shared_dir(self.spark)
+        return cw.with_ksic_prefixes(self.records, self.rules).checkpoint(eager=True)
 
     @cached_property
     def index(self) -> DataFrame:
@@ -101,11 +108,14 @@ class Matching:
 
     @cached_property
     def units(self) -> DataFrame:
+        """text_sha256, unit: resolved vectors scaled to length 1."""
         return vec.unit_vectors(self.usable)
 
     @cached_property
     def record_vectors(self) -> DataFrame:
-        return vec.record_vectors(self.records, self.units, self.dim)
+        """record_id, unit for records whose title has a vector."""
+        shared_dir(self.spark)
+        return vec.record_vectors(self.mapped, self.units, self.dim).checkpoint(eager=True)
 
     @cached_property
     def item_vectors(self) -> DataFrame:
@@ -132,6 +142,7 @@ class Matching:
             self.items,
             k=self.k if k is None else k,
             approx=approx,
+            dim=self.dim,
         )
 
     @cached_property
