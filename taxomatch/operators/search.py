@@ -63,10 +63,10 @@ def judge_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     return req.select("request_id", "batch_id", "record_id", k.alias("k"), "requested_at", status.alias("status"))
 
 
-def serve_requests(matching, requests: DataFrame) -> DataFrame:
-    """Each answered request's top-k goods.
+def served_rows(matching, requests: DataFrame) -> DataFrame:
+    """Each answered request's ranked rows, with the request's k.
 
-    Columns: batch_id, request_id, record_id, rank, item_id, item_text,
+    Columns: batch_id, request_id, record_id, k, rank, item_id, item_text,
     similarity. Each requested record is ranked once with the largest k any
     request asks for, then every request takes its own first k rows.
     """
@@ -75,7 +75,16 @@ def serve_requests(matching, requests: DataFrame) -> DataFrame:
     wanted = answered.groupBy("record_id").agg(F.max("k").alias("k"))
     targets = matching.mapped.join(wanted, "record_id")
     ranked = matching.top(records=targets, k="k")
-    served = answered.join(ranked, "record_id").where(F.col("rank") <= F.col("k"))
+    return answered.join(ranked, "record_id").where(F.col("rank") <= F.col("k"))
+
+
+def serve_requests(matching, requests: DataFrame) -> DataFrame:
+    """Each answered request's top-k goods.
+
+    Columns: batch_id, request_id, record_id, rank, item_id, item_text,
+    similarity.
+    """
+    served = served_rows(matching, requests)
     return served.select("batch_id", "request_id", "record_id", "rank", "item_id", "item_text", "similarity")
 
 

@@ -34,6 +34,8 @@ from taxomatch.operators import search as srch
 from taxomatch.operators import vectors as vec
 from taxomatch.operators.joins import broadcast_if_bounded
 from taxomatch.plans.matching import Matching
+from taxomatch.sources import results_csv
+from taxomatch.sources.storage import new_output_dir
 
 # Cleaning -----------------------------------------------------------------
 
@@ -364,3 +366,31 @@ def unreachable_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods that are a candidate of no record."""
     m = Matching(spark, data_dir)
     return reports.unreachable_items(m.index, m.mapped, m.postings)
+
+
+# Exports ------------------------------------------------------------------
+
+
+def export_results_dataset(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the all-records top 10 as one CSV dataset and read it back.
+
+    Without ``path`` the dataset goes to a new folder under the session's
+    shared checkpoint folder.
+    """
+    target = path or new_output_dir(spark, "results")
+    results_csv.write_results_dataset(Matching(spark, data_dir).top10, target)
+    return results_csv.read_results_dataset(spark, target)
+
+
+def export_top_k_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write each answered request's results to its own CSV file, one folder
+    per request list; returns batch_id, record_id, file_name, n_rows per file."""
+    m = Matching(spark, data_dir)
+    target = folder or new_output_dir(spark, "result-files")
+    return results_csv.write_result_files(srch.served_rows(m, m.requests), target)
+
+
+def export_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request lists whose answered ids would share a result file name."""
+    m = Matching(spark, data_dir)
+    return results_csv.colliding_batches(results_csv.file_names(srch.served_rows(m, m.requests)))

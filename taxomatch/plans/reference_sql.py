@@ -557,6 +557,19 @@ FROM records GROUP BY 1"""
 
 EXPORT_RESULTS_DATASET_SQL = SEARCH_ALL_RECORDS_TOP10_SQL
 
+EXPORT_TOP_K_CSV_SQL = with_views(
+    r"""SELECT batch_id, record_id, file_name, CAST(count(*) AS INTEGER) AS n_rows FROM (
+  SELECT a.batch_id, a.record_id, 'top' || CAST(a.k AS VARCHAR) || '_' || regexp_replace(a.record_id, '[^\p{L}\p{N}]', '_', 'g') || '.csv' AS file_name
+  FROM answered a JOIN ranked r ON r.record_id = a.record_id AND r.rank <= a.k) f
+WHERE batch_id NOT IN (
+  SELECT batch_id FROM (
+    SELECT DISTINCT a.batch_id, a.record_id, 'top' || CAST(a.k AS VARCHAR) || '_' || regexp_replace(a.record_id, '[^\p{L}\p{N}]', '_', 'g') || '.csv' AS file_name
+    FROM answered a JOIN ranked r ON r.record_id = a.record_id AND r.rank <= a.k)
+  GROUP BY batch_id, file_name HAVING count(*) > 1)
+GROUP BY batch_id, record_id, file_name""",
+    _ANSWERED,
+)
+
 # Every oracle by the name of the job it checks.
 ORACLES = {
     "clean_titles": CLEAN_TITLES_SQL,
@@ -614,4 +627,5 @@ ORACLES = {
     "candidate_count_histogram": CANDIDATE_COUNT_HISTOGRAM_SQL,
     "records_without_vectors": RECORDS_WITHOUT_VECTORS_SQL,
     "export_results_dataset": EXPORT_RESULTS_DATASET_SQL,
+    "export_top_k_csv": EXPORT_TOP_K_CSV_SQL,
 }
