@@ -27,6 +27,7 @@ from taxomatch.functions.ipc import split_ipc_cell
 from taxomatch.functions.ksic import reversed_range_count, split_cell_tokens
 from taxomatch.operators import candidates as cand
 from taxomatch.operators import catalog as cat
+from taxomatch.operators import embedding as emb
 from taxomatch.operators import crosswalk as cw
 from taxomatch.operators import records as rec
 from taxomatch.operators import reports
@@ -394,3 +395,14 @@ def export_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request lists whose answered ids would share a result file name."""
     m = Matching(spark, data_dir)
     return results_csv.colliding_batches(results_csv.file_names(srch.served_rows(m, m.requests)))
+
+
+# Embedding ------------------------------------------------------------------
+
+
+def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed every distinct non-empty title and good with the offline
+    hashing provider: text_sha256, embedding."""
+    m = Matching(spark, data_dir)
+    texts = vec.texts_needing_vectors(m.records, m.items)
+    return emb.embed_texts(texts, emb.HashingProvider(m.dim), emb.EmbeddingSettings(model=m.model, dim=m.dim))
