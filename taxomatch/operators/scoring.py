@@ -235,6 +235,7 @@ def top_k(
     k=10,
     approx: bool = False,
     dim: int | None = None,
+    index=None,
 ) -> DataFrame:
     """The best ``k`` candidate goods of every record by similarity.
 
@@ -243,12 +244,13 @@ def top_k(
     run 1..min(k, n) without gaps. Columns: record_id, rank, item_id,
     item_text, similarity. With ``approx``, each record's pool of 3k
     candidates is chosen on 8-bit vectors and then scored exactly.
+    ``index`` reuses a broadcast from ``item_index`` across calls.
     """
     k_col = F.col(k) if isinstance(k, str) else F.lit(int(k))
     wanted = records.select("record_id", k_col.cast("int").alias("k"))
     if dim is None:
         dim = len(item_vecs.select("unit").first()[0]) if item_vecs.limit(1).count() else 1
-    bc = item_index(item_vecs, postings, dim)
+    bc = index if index is not None else item_index(item_vecs, postings, dim)
     if bc is None:
         best = _tiled_best(records, postings, rec_vecs, item_vecs, k_col, approx)
     else:

@@ -148,3 +148,17 @@ class Matching:
     @cached_property
     def top10(self) -> DataFrame:
         return self.top()
+
+    def searcher(self, k: int | None = None):
+        """A function ranking given mapped records against the static catalog.
+
+        Record vectors are looked up from the records' own titles, and the
+        broadcast scoring index is built once for all calls.
+        """
+        index = sc.item_index(self.item_vectors, self.postings, self.dim)
+
+        def search(records: DataFrame) -> DataFrame:
+            vectors = vec.record_vectors(records, self.units, self.dim)
+            return sc.top_k(records, self.postings, vectors, self.item_vectors, self.items, k=k or self.k, dim=self.dim, index=index)
+
+        return search
