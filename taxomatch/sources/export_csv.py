@@ -69,7 +69,7 @@ def _check_headers(headers: DataFrame, rows: DataFrame, required: dict[str, str]
     if missing_header:
         raise ValueError(f"{missing_header[0]['_file']}: no header naming {', '.join(required.values())}")
     for name in required.values():
-        bad = headers.where(~F.array_contains("_hcells", name)).select("_file").limit(1).collect()
+        bad = headers.where(F.array_position("_hcells", name) == 0).select("_file").limit(1).collect()
         if bad:
             raise ValueError(f"{bad[0]['_file']}: header lacks required column {name!r}")
 
