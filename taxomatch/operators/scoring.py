@@ -82,7 +82,11 @@ def select_rows(seg: np.ndarray, coarse: np.ndarray, n_records: int, want: np.nd
     With ``margin`` None, exactly the first ``want[s]`` rows of segment s;
     otherwise every row within ``margin`` of the ``want[s]``-th best.
     """
-    order = np.lexsort((-coarse, seg))
+    # Scores are scaled into (-0.5, 0.5), so one float key orders rows by
+    # segment, then by descending score; rows closer than about 1e-10 may
+    # swap, and the margin keeps those anyway.
+    scale = 2.0 * (float(np.abs(coarse).max()) + 1.0) if len(coarse) else 1.0
+    order = np.argsort(seg - coarse / scale, kind="stable")
     seg_s = seg[order]
     starts = np.searchsorted(seg_s, np.arange(n_records))
     counts = np.bincount(seg_s, minlength=n_records)
@@ -111,9 +115,9 @@ def score_chunk(units, rows, lens, ks, matrix, qmatrix, mode):
         coarse = np.einsum("ij,ij->i", q[seg], qmatrix[rows])
         keep = select_rows(seg, coarse.astype(np.float64), n, APPROX_POOL * ks, None)
     else:
-        coarse = np.einsum("ij,ij->i", units[seg], matrix[rows].astype(np.float64))
+        coarse = np.einsum("ij,ij->i", units[seg], matrix[rows])
         keep = select_rows(seg, coarse, n, ks, TIE_MARGIN)
-    raw = exact_dot(units[seg[keep]], matrix[rows[keep]].astype(np.float64))
+    raw = exact_dot(units[seg[keep]], matrix[rows[keep]])
     return seg[keep], rows[keep], raw
 
 
@@ -131,7 +135,8 @@ def candidate_ids(prefixes, lookup, has):
 def score_batches(batches, bc, mode: str, dim: int):
     """mapInArrow body: batches of (record_id, k, unit, prefixes) in,
     batches of (record_id, item_id, raw) out."""
-    matrix, has, lookup = bc.value
+    matrix32, has, lookup = bc.value
+    matrix = matrix32.astype(np.float64)
     qmatrix = np.rint(matrix * APPROX_SCALE).astype(np.float32) if mode == "approx" else None
     for batch in batches:
         rid = batch.column("record_id")
@@ -195,7 +200,12 @@ def _record_inputs(records: DataFrame, rec_vecs: DataFrame, k_col) -> DataFrame:
 
 def _broadcast_scores(records, rec_vecs, bc, k_col, mode: str, dim: int) -> DataFrame:
     ship_by_value(sys.modules[__name__])
-    inputs = _record_inputs(records, rec_vecs, k_col)
+    # The per-record work is far heavier than the record rows are large, so
+    # the rows are spread over a fixed number of tasks that adaptive
+    # execution will not merge.
+    spark = records.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    inputs = _record_inputs(records, rec_vecs, k_col).repartition(n, "record_id")
 
     def run(batches):
         return score_batches(batches, bc, mode, dim)

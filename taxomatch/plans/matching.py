@@ -114,8 +114,7 @@ class Matching:
     @cached_property
     def record_vectors(self) -> DataFrame:
         """record_id, unit for records whose title has a vector."""
-        shared_dir(self.spark)
-        return vec.record_vectors(self.mapped, self.units, self.dim).checkpoint(eager=True)
+        return vec.record_vectors(self.mapped, self.units, self.dim)
 
     @cached_property
     def item_vectors(self) -> DataFrame:
