@@ -213,9 +213,12 @@ def _broadcast_scores(records, rec_vecs, bc, k_col, mode: str, dim: int) -> Data
     return inputs.mapInArrow(run, SCORED_SCHEMA)
 
 
-def scored_candidate_pairs(records: DataFrame, postings: DataFrame, rec_vecs: DataFrame, item_vecs: DataFrame, dim: int) -> DataFrame:
-    """Every scored candidate pair: record_id, item_id, similarity."""
-    bc = item_index(item_vecs, postings, dim)
+def scored_candidate_pairs(records: DataFrame, postings: DataFrame, rec_vecs: DataFrame, item_vecs: DataFrame, dim: int, index=None) -> DataFrame:
+    """Every scored candidate pair: record_id, item_id, similarity.
+
+    ``index`` reuses a broadcast from ``item_index``.
+    """
+    bc = index if index is not None else item_index(item_vecs, postings, dim)
     if bc is None:
         return _tiled_scored_pairs(records, postings, rec_vecs, item_vecs, dim)
     raw = _broadcast_scores(records, rec_vecs, bc, F.lit(1), "all", dim)

@@ -9,7 +9,7 @@ from taxomatch.operators import crosswalk as cw
 from taxomatch.operators import records as rec
 from taxomatch.operators import reports
 from taxomatch.operators import vectors as vec
-from taxomatch.plans.matching import Matching
+from taxomatch.plans.matching import Matching, shared_matching
 from taxomatch.sources import index_store
 from taxomatch.sources.storage import new_output_dir
 
@@ -33,7 +33,7 @@ def build_match_index(spark: SparkSession, data_dir: str, index_root: str | None
     Without ``index_root`` the index goes to a new folder under the
     session's shared checkpoint folder.
     """
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     root = index_root or new_output_dir(spark, "index")
     index_store.write_tables(spark, root, index_tables(m))
     stored = index_store.open_index(spark, root)

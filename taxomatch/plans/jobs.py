@@ -34,7 +34,7 @@ from taxomatch.operators import reports
 from taxomatch.operators import search as srch
 from taxomatch.operators import vectors as vec
 from taxomatch.operators.joins import broadcast_if_bounded
-from taxomatch.plans.matching import Matching
+from taxomatch.plans.matching import Matching, shared_matching
 from taxomatch.sources import results_csv
 from taxomatch.sources.storage import new_output_dir
 
@@ -43,13 +43,13 @@ from taxomatch.sources.storage import new_output_dir
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export row's title, cleaned: src_pos, title."""
-    export = Matching(spark, data_dir).export
+    export = shared_matching(spark, data_dir).export
     return export.select("src_pos", clean_text("title_raw").alias("title"))
 
 
 def clean_item_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog row's designated good, cleaned: src_pos, item_text."""
-    goods = Matching(spark, data_dir).raw_catalog
+    goods = shared_matching(spark, data_dir).raw_catalog
     return goods.select("src_pos", clean_text("item_raw").alias("item_text"))
 
 
@@ -58,53 +58,53 @@ def normalize_ipc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: src_pos, pos (1-based), token (as split), code.
     """
-    export = Matching(spark, data_dir).export.where(F.col("ipc_raw").isNotNull())
+    export = shared_matching(spark, data_dir).export.where(F.col("ipc_raw").isNotNull())
     tokens = export.select("src_pos", F.posexplode(F.split("ipc_raw", ",", -1)).alias("p", "token"))
     return tokens.select("src_pos", (F.col("p") + 1).cast("int").alias("pos"), "token", normalize_ipc("token").alias("code"))
 
 
 def parse_ipc_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export row's ordered, distinct standard codes: src_pos, ipc_list."""
-    export = Matching(spark, data_dir).export
+    export = shared_matching(spark, data_dir).export
     return export.select("src_pos", parse_ipc_list("ipc_raw").alias("ipc_list"))
 
 
 def rule_patterns_to_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crosswalk pattern as a literal prefix: src_pos, ipc_prefix."""
-    rules = Matching(spark, data_dir).raw_rules
+    rules = shared_matching(spark, data_dir).raw_rules
     return rules.select("src_pos", pattern_to_prefix("ipc_pattern").alias("ipc_prefix"))
 
 
 def expand_ksic_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crosswalk KSIC cell expanded to its prefix set: src_pos, ksic_set."""
-    rules = Matching(spark, data_dir).raw_rules
+    rules = shared_matching(spark, data_dir).raw_rules
     return rules.select("src_pos", expand_ksic_cell("ksic_cell").alias("ksic_set"))
 
 
 def pad_ksic_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-null catalog code as a zero-padded string: src_pos, ksic5."""
-    goods = Matching(spark, data_dir).raw_catalog.where(F.col("ksic_code").isNotNull())
+    goods = shared_matching(spark, data_dir).raw_catalog.where(F.col("ksic_code").isNotNull())
     return goods.select("src_pos", pad_code("ksic_code").alias("ksic5"))
 
 
 def prepare_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean record per patent number: record_id, src_pos, title, ipc_list."""
-    return Matching(spark, data_dir).records
+    return shared_matching(spark, data_dir).records
 
 
 def dedup_records_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole first export row of every patent number, unchanged."""
-    return rec.keep_first_rows(Matching(spark, data_dir).export)
+    return rec.keep_first_rows(shared_matching(spark, data_dir).export)
 
 
 def prepare_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable crosswalk rules: src_pos, ipc_prefix, ksic_set."""
-    return Matching(spark, data_dir).rules
+    return shared_matching(spark, data_dir).rules
 
 
 def prepare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable catalog rows: src_pos, ksic5, item_text."""
-    return Matching(spark, data_dir).catalog
+    return shared_matching(spark, data_dir).catalog
 
 
 # Crosswalk and catalog ------------------------------------------------------
@@ -112,48 +112,48 @@ def prepare_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_join_codes_to_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (record, code, rule) where the code starts with the rule prefix."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return cw.match_codes_to_rules(m.records, m.rules)
 
 
 def map_records_to_ksic_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's KSIC prefixes: record_id, ksic_prefixes."""
-    return Matching(spark, data_dir).mapped.select("record_id", "ksic_prefixes")
+    return shared_matching(spark, data_dir).mapped.select("record_id", "ksic_prefixes")
 
 
 def build_item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct goods with dense ids in first-seen order: item_id, item_text."""
-    return Matching(spark, data_dir).items
+    return shared_matching(spark, data_dir).items
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inverted index: ksic5, item_id."""
-    return Matching(spark, data_dir).postings
+    return shared_matching(spark, data_dir).postings
 
 
 def distinct_catalog_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct catalog codes with item counts: pos, ksic5, n_items."""
-    return cat.distinct_codes(Matching(spark, data_dir).postings)
+    return cat.distinct_codes(shared_matching(spark, data_dir).postings)
 
 
 def generate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's candidate goods: record_id, item_id."""
-    return Matching(spark, data_dir).candidates
+    return shared_matching(spark, data_dir).candidates
 
 
 def order_rules_longest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules longest prefix first: position, src_pos, ipc_prefix, ksic_set."""
-    return cw.order_rules_longest_first(Matching(spark, data_dir).rules)
+    return cw.order_rules_longest_first(shared_matching(spark, data_dir).rules)
 
 
 def nested_rule_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix pairs where the inner prefix extends the outer one."""
-    return cw.nested_prefixes(Matching(spark, data_dir).rules)
+    return cw.nested_prefixes(shared_matching(spark, data_dir).rules)
 
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build counts in one row."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.index_stats(m.mapped, m.rules, m.catalog, m.items)
 
 
@@ -162,41 +162,41 @@ def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_vector_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable vector per text key: text_sha256, embedding, chunk_id."""
-    return Matching(spark, data_dir).usable
+    return shared_matching(spark, data_dir).usable
 
 
 def vector_store_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store rows that must never be used, with the reason."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return vec.invalid_store_rows(m.store, m.commits)
 
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable vectors scaled to unit length: text_sha256, unit."""
-    return Matching(spark, data_dir).units
+    return shared_matching(spark, data_dir).units
 
 
 def stale_model_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts whose committed vectors all come from other models or sizes."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return vec.stale_vectors(m.store, m.commits, m.model, m.dim)
 
 
 def embedding_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct texts still lacking a usable vector: text_sha256, text, source."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return vec.embedding_misses(m.records, m.items, m.usable)
 
 
 def assemble_index_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit vectors of records and items: owner, owner_id, unit."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return vec.index_vectors(m.records, m.items, m.units, m.dim)
 
 
 def records_without_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per IPC subclass: records, and records whose title lacks a vector."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.records_without_vectors(m.records, m.usable)
 
 
@@ -205,23 +205,23 @@ def records_without_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored candidate pair: record_id, item_id, similarity."""
-    return Matching(spark, data_dir).scored
+    return shared_matching(spark, data_dir).scored
 
 
 def search_all_records_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's ten most similar allowed goods."""
-    return Matching(spark, data_dir).top10
+    return shared_matching(spark, data_dir).top10
 
 
 def approx_top10_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-10 search with candidate pools picked on 8-bit vectors."""
-    return Matching(spark, data_dir).top(approx=True)
+    return shared_matching(spark, data_dir).top(approx=True)
 
 
 def search_one_record(spark: SparkSession, data_dir: str, record_id: str | None = None, k: int = 10) -> DataFrame:
     """Top-k goods of one record; without ``record_id``, of the first record
     in source order."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     if record_id is None:
         record_id = m.records.orderBy("src_pos").select("record_id").first()[0]
     return srch.search_one(m, record_id, k)
@@ -229,79 +229,79 @@ def search_one_record(spark: SparkSession, data_dir: str, record_id: str | None
 
 def lookup_records_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared record behind every requested patent number."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return srch.lookup_records(m.mapped, m.requests.select("record_id"))
 
 
 def unknown_request_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests naming no record, with reason 'missing', 'variant' or 'unknown'."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return srch.unknown_requests(m.requests, m.records)
 
 
 def serve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each answered request's top-k goods."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return srch.serve_requests(m, m.requests)
 
 
 def request_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request list: answered, unknown, rejected, collapsed and result rows."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return srch.batch_summary(m, m.requests)
 
 
 def search_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: title, codes, prefixes and candidate count."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.search_diagnostics(m.mapped, cand.candidate_counts(m.mapped, m.postings))
 
 
 def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated candidate count of every mapped record: record_id, n_est."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return cand.approx_candidate_counts(m.mapped, m.postings)
 
 
 def candidate_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and pairs per decade bucket of candidate count."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.candidate_histogram(cand.candidate_counts(m.mapped, m.postings))
 
 
 def candidate_sets_by_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, candidates and pairs per distinct KSIC prefix set."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.signature_sizes(m.mapped, m.postings)
 
 
 def explain_top10_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Through which codes and prefixes each top-10 good became a candidate."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.explain_matches(m.top10, m.mapped, m.postings)
 
 
 def reverse_top10_records_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per good, the ten most similar patents among those allowed to match it."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return srch.reverse_top_k(m.scored, m.records, 10)
 
 
 def item_top10_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per good: how often it appears in top-10 lists, and at rank 1."""
-    return reports.item_frequency(Matching(spark, data_dir).top10)
+    return reports.item_frequency(shared_matching(spark, data_dir).top10)
 
 
 def applicant_goods_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per applicant, the five goods most often in its patents' top 10."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     owners = rec.keep_first_rows(m.export.select("src_pos", "record_id", "applicant")).select("record_id", F.col("applicant").alias("grp"))
     return reports.group_goods_profile(m.top10, owners, 5).withColumnRenamed("grp", "applicant")
 
 
 def subclass_goods_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per IPC subclass, the ten goods most often in its patents' top 10."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     groups = m.records.select("record_id", subclass_of("ipc_list").alias("grp"))
     return reports.group_goods_profile(m.top10, groups, 10).withColumnRenamed("grp", "subclass")
 
@@ -311,61 +311,61 @@ def subclass_goods_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ipc_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw IPC tokens that fail to parse: token, n_occurrences, n_rows."""
-    return reports.ipc_parse_failures(Matching(spark, data_dir).export)
+    return reports.ipc_parse_failures(shared_matching(spark, data_dir).export)
 
 
 def rule_cell_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosswalk rows whose pattern or cell expands to nothing useful."""
-    return reports.rule_cell_anomalies(Matching(spark, data_dir).raw_rules)
+    return reports.rule_cell_anomalies(shared_matching(spark, data_dir).raw_rules)
 
 
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog sheet's defects and goods-to-codes structure in one row."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.catalog_quality(m.raw_catalog, m.catalog, m.postings)
 
 
 def duplicate_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patent numbers exported more than once, and how the repeats differ."""
-    return reports.duplicate_ids(Matching(spark, data_dir).export)
+    return reports.duplicate_ids(shared_matching(spark, data_dir).export)
 
 
 def safe_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patent numbers whose result file names would collide."""
-    return reports.safe_name_collisions(Matching(spark, data_dir).records)
+    return reports.safe_name_collisions(shared_matching(spark, data_dir).records)
 
 
 def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: rows and defects."""
-    return reports.export_file_quality(Matching(spark, data_dir).export)
+    return reports.export_file_quality(shared_matching(spark, data_dir).export)
 
 
 def unmapped_records_by_subclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per IPC subclass: records, unmapped records and their share."""
-    return reports.unmapped_by_subclass(Matching(spark, data_dir).mapped)
+    return reports.unmapped_by_subclass(shared_matching(spark, data_dir).mapped)
 
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule: how many patents and distinct codes it matches."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.rule_usage(m.rules, cw.match_codes_to_rules(m.records, m.rules))
 
 
 def unmatched_ipc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard IPC codes no rule covers, with how many records use them."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.unmatched_codes(m.records, m.rules)
 
 
 def ksic_prefix_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KSIC prefix of the crosswalk: rules, codes and goods it reaches."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.prefix_reach(m.rules, m.postings)
 
 
 def unreachable_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods that are a candidate of no record."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return reports.unreachable_items(m.index, m.mapped, m.postings)
 
 
@@ -379,21 +379,21 @@ def export_results_dataset(spark: SparkSession, data_dir: str, path: str | None
     shared checkpoint folder.
     """
     target = path or new_output_dir(spark, "results")
-    results_csv.write_results_dataset(Matching(spark, data_dir).top10, target)
+    results_csv.write_results_dataset(shared_matching(spark, data_dir).top10, target)
     return results_csv.read_results_dataset(spark, target)
 
 
 def export_top_k_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each answered request's results to its own CSV file, one folder
     per request list; returns batch_id, record_id, file_name, n_rows per file."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     target = folder or new_output_dir(spark, "result-files")
     return results_csv.write_result_files(srch.served_rows(m, m.requests), target)
 
 
 def export_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request lists whose answered ids would share a result file name."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     return results_csv.colliding_batches(results_csv.file_names(srch.served_rows(m, m.requests)))
 
 
@@ -403,6 +403,6 @@ def export_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every distinct non-empty title and good with the offline
     hashing provider: text_sha256, embedding."""
-    m = Matching(spark, data_dir)
+    m = shared_matching(spark, data_dir)
     texts = vec.texts_needing_vectors(m.records, m.items)
     return emb.embed_texts(texts, emb.HashingProvider(m.dim), emb.EmbeddingSettings(model=m.model, dim=m.dim))

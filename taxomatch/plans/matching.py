@@ -7,6 +7,7 @@ lazy plans. Nothing is computed until a job's result is written or read.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,8 +109,12 @@ class Matching:
 
     @cached_property
     def units(self) -> DataFrame:
-        """text_sha256, unit: resolved vectors scaled to length 1."""
-        return vec.unit_vectors(self.usable)
+        """text_sha256, unit: resolved vectors scaled to length 1.
+
+        Read by both record and item vectors, so materialised once.
+        """
+        shared_dir(self.spark)
+        return vec.unit_vectors(self.usable).checkpoint(eager=True)
 
     @cached_property
     def record_vectors(self) -> DataFrame:
@@ -126,10 +131,16 @@ class Matching:
         """record_id, item_id."""
         return cand.candidate_pairs(self.mapped, self.postings)
 
+    @cached_property
+    def scoring_index(self):
+        """The size-checked broadcast of item vectors and prefix lookup, or
+        None when the catalog is too large to broadcast."""
+        return sc.item_index(self.item_vectors, self.postings, self.dim)
+
     @cached_property
     def scored(self) -> DataFrame:
         """record_id, item_id, similarity for every scored candidate pair."""
-        return sc.scored_candidate_pairs(self.mapped, self.postings, self.record_vectors, self.item_vectors, self.dim)
+        return sc.scored_candidate_pairs(self.mapped, self.postings, self.record_vectors, self.item_vectors, self.dim, index=self.scoring_index)
 
     def top(self, records: DataFrame | None = None, k=None, approx: bool = False) -> DataFrame:
         """Best goods per record: record_id, rank, item_id, item_text, similarity."""
@@ -142,6 +153,7 @@ class Matching:
             k=self.k if k is None else k,
             approx=approx,
             dim=self.dim,
+            index=self.scoring_index,
         )
 
     @cached_property
@@ -154,10 +166,45 @@ class Matching:
         Record vectors are looked up from the records' own titles, and the
         broadcast scoring index is built once for all calls.
         """
-        index = sc.item_index(self.item_vectors, self.postings, self.dim)
+        index = self.scoring_index
 
         def search(records: DataFrame) -> DataFrame:
             vectors = vec.record_vectors(records, self.units, self.dim)
             return sc.top_k(records, self.postings, vectors, self.item_vectors, self.items, k=k or self.k, dim=self.dim, index=index)
 
         return search
+
+
+# Prepared plans per session and input folder, reused while the inputs are
+# unchanged, so that jobs run one after another share one materialisation.
+_SHARED: dict = {}
+
+
+def _inputs_signature(data_dir: str):
+    """Sizes and modification times of the input files, or None when the
+    folder is not on a local file system (then nothing is shared)."""
+    from taxomatch.sources.tables import INPUT_TABLES
+
+    stamp = []
+    for name in INPUT_TABLES:
+        path = os.path.join(data_dir, f"{name}.parquet")
+        if not os.path.exists(path):
+            return None
+        files = [path] if os.path.isfile(path) else [os.path.join(root, f) for root, _, fs in os.walk(path) for f in fs]
+        stamp.append((name, tuple(sorted((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files))))
+    return tuple(stamp)
+
+
+def shared_matching(spark: SparkSession, data_dir: str, model: str = vec.DEFAULT_MODEL, dim: int = vec.DEFAULT_DIM, k: int = 10) -> Matching:
+    """A ``Matching`` for the folder, shared by later calls in the same
+    session as long as the input files are unchanged."""
+    signature = _inputs_signature(data_dir)
+    if signature is None:
+        return Matching(spark, data_dir, model, dim, k)
+    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(data_dir), model, dim, k, signature)
+    found = _SHARED.get(key)
+    if found is None:
+        found = Matching(spark, data_dir, model, dim, k)
+        _SHARED.clear()
+        _SHARED[key] = found
+    return found
