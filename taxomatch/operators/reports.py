@@ -199,27 +199,55 @@ def catalog_quality(raw_catalog: DataFrame, catalog: DataFrame, postings: DataFr
     )
 
 
+def out_of_order_ids(rows: DataFrame) -> DataFrame:
+    """record_id and arrived_out_of_order for (record_id, src_pos, received_at) rows.
+
+    An id's rows arrived out of order exactly when two neighbours in
+    src_pos order are inverted. Rows are range-partitioned on
+    (record_id, src_pos), so one id with very many rows spreads over several
+    tasks; neighbours are compared inside each range, and the first and
+    last row of every range of an id are compared across ranges afterwards
+    (an id has at most one such entry per range).
+    """
+    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(n_parts, "record_id", "src_pos").withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part", "record_id").orderBy("src_pos")
+    inner = ranged.withColumn("_inv", F.coalesce(F.lag("received_at").over(w) > F.col("received_at"), F.lit(False)))
+    pieces = inner.groupBy("_part", "record_id").agg(
+        F.min(F.struct("src_pos", "received_at")).alias("_first"),
+        F.max(F.struct("src_pos", "received_at")).alias("_last"),
+        F.max("_inv").alias("_inv"),
+    )
+    per_id = pieces.groupBy("record_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_first.src_pos").alias("p"), F.col("_first.received_at").alias("f"), F.col("_last.received_at").alias("l")))).alias("_runs"),
+        F.max("_inv").alias("_inv"),
+    )
+    across = F.exists(
+        F.sequence(F.lit(1), F.greatest(F.size("_runs") - 1, F.lit(1))),
+        lambda i: (F.size("_runs") > 1) & (F.element_at("_runs", i)["l"] > F.element_at("_runs", i + 1)["f"]),
+    )
+    return per_id.select("record_id", (F.col("_inv") | across).alias("arrived_out_of_order"))
+
+
 def duplicate_ids(export: DataFrame) -> DataFrame:
     """Ids with two or more export rows: n_rows, n_versions, first and last
     src_pos, and whether an earlier row arrived after a later one.
 
-    Rows of one id are compared with their neighbour in source order: a
-    sequence has an inversion exactly when two neighbours are inverted.
+    Counts are aggregations that combine map-side; the arrival check is
+    ``out_of_order_ids``, which splits an id with very many rows.
     """
     rows = export.where(F.col("record_id").isNotNull() & (F.col("record_id") != ""))
     rows = rows.select(
         "record_id", "src_pos", "received_at", clean_text("title_raw").alias("title"), parse_ipc_list("ipc_raw").alias("ipc_list")
     )
-    w = Window.partitionBy("record_id").orderBy("src_pos")
-    flagged = rows.withColumn("_inv", F.coalesce(F.lag("received_at").over(w) > F.col("received_at"), F.lit(False)))
-    grouped = flagged.groupBy("record_id").agg(
+    grouped = rows.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("title", "ipc_list").alias("n_versions"),
         F.min("src_pos").alias("first_src_pos"),
         F.max("src_pos").alias("last_src_pos"),
-        F.max("_inv").alias("arrived_out_of_order"),
-    )
-    return grouped.where(F.col("n_rows") >= 2)
+    ).where(F.col("n_rows") >= 2)
+    repeated = rows.select("record_id", "src_pos", "received_at").join(grouped.select("record_id"), "record_id", "left_semi")
+    return grouped.join(out_of_order_ids(repeated), "record_id")
 
 
 def safe_name_collisions(records: DataFrame) -> DataFrame:

@@ -254,7 +254,7 @@ def request_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per record: title, codes, prefixes and candidate count."""
     m = shared_matching(spark, data_dir)
-    return reports.search_diagnostics(m.mapped, cand.candidate_counts(m.mapped, m.postings))
+    return reports.search_diagnostics(m.mapped, m.candidate_counts)
 
 
 def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def approx_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and pairs per decade bucket of candidate count."""
     m = shared_matching(spark, data_dir)
-    return reports.candidate_histogram(cand.candidate_counts(m.mapped, m.postings))
+    return reports.candidate_histogram(m.candidate_counts)
 
 
 def candidate_sets_by_signature(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,7 +158,16 @@ class Matching:
 
     @cached_property
     def top10(self) -> DataFrame:
-        return self.top()
+        """Every record's best k goods, materialised once: the reports that
+        read the results all start from it."""
+        shared_dir(self.spark)
+        return self.top().checkpoint(eager=True)
+
+    @cached_property
+    def candidate_counts(self) -> DataFrame:
+        """record_id, n_candidates for every prepared record."""
+        shared_dir(self.spark)
+        return cand.candidate_counts(self.mapped, self.postings).checkpoint(eager=True)
 
     def searcher(self, k: int | None = None):
         """A function ranking given mapped records against the static catalog.

@@ -97,3 +97,27 @@ def test_search_one_record_checks_its_arguments(spark, small_dir):
 def test_every_result_is_a_candidate(spark, small_dir):
     m = Matching(spark, small_dir)
     assert m.top10.join(m.candidates, ["record_id", "item_id"], "left_anti").count() == 0
+
+
+def test_out_of_order_check_splits_a_hot_id(spark):
+    import datetime as dt
+
+    from taxomatch.operators.reports import out_of_order_ids
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("HOT", i, t0 + dt.timedelta(minutes=i)) for i in range(300)]
+    rows[150] = ("HOT", 150, t0 + dt.timedelta(minutes=151, seconds=30))
+    rows += [("CALM", 1000 + i, t0 + dt.timedelta(minutes=i)) for i in range(5)]
+    rows += [("EDGE", 2000, t0 + dt.timedelta(minutes=2)), ("EDGE", 2001, t0 + dt.timedelta(minutes=1))]
+    df = spark.createDataFrame(rows, "record_id string, src_pos long, received_at timestamp")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = {r.record_id: r.arrived_out_of_order for r in out_of_order_ids(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    brute = {}
+    for rid in {r[0] for r in rows}:
+        mine = sorted((p, t) for r, p, t in rows if r == rid)
+        brute[rid] = any(a[1] > b[1] for a in mine for b in mine if a[0] < b[0])
+    assert got == brute == {"HOT": True, "CALM": False, "EDGE": True}
