@@ -153,7 +153,7 @@ class Benchmark:
                         places.update((int(m), int(start[i]) // length) for m in members[low[i] : high[i]])
             for member, part in places:
                 # The part may touch two texts.
-                for text in range(np.searchsorted(first, part * length, "right") - 1, np.searchsorted(first, (part + 1) * length, "left")):
+                for text in range(np.searchsorted(first, part * length, "right") - 1, min(len(texts), np.searchsorted(first, (part + 1) * length, "left"))):
                     begin, end = max(first[text], part * length - edits), min(first[text + 1] - 1, (part + 2) * length + edits)
                     own = self.own_trigrams[member]
                     near = grams[begin : max(begin, end - 2)]
