@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from taxomatch.llm.tables import stored
 
 #: Counters of the word frequencies. Words that share one count as common, which costs time but no match.
-COUNTERS = 1 << 14
+COUNTERS = 1 << 16
 #: Bits of a word's hash that follow its frequency class in the sort key.
 HASH_BITS = 58
 
@@ -32,8 +32,9 @@ def _ordered(words: Column, classes: Column) -> Column:
     return F.array_sort(F.transform(words, lambda h: F.shiftleft(F.get(classes, h.bitwiseAND(COUNTERS - 1).cast("int")).cast("bigint"), HASH_BITS).bitwiseOR(h.bitwiseAND(mask))))
 
 
-def _frequency_classes(lines: DataFrame) -> Column:
-    """A constant array with the binary logarithm of each counter, up to 31."""
+def _frequency_classes(texts: DataFrame) -> Column:
+    """A constant array with the binary logarithm of each counter, up to 31, counted over the lines of ``texts``."""
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
     counts = lines.select(F.explode(_words(F.col("line"))).alias("h")).groupBy(F.col("h").bitwiseAND(COUNTERS - 1).alias("counter")).count().collect()
     classes = ["0"] * COUNTERS
     for counter, n in counts:
@@ -41,28 +42,37 @@ def _frequency_classes(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(classes)), ",").cast("array<int>")
 
 
-def later_matches(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+def _parities(words: Column) -> Column:
+    """64 bits: whether the number of words of each hash class is odd. Sets differ in at least as many words as bits."""
+    one = F.lit(1).cast("bigint")
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))))
+
+
+def later_matches(lines: DataFrame, classes: Column, threshold: float = 0.8) -> DataFrame:
     """Keys of the lines (key, place, line) that reach the threshold with a line of earlier place, as (key).
 
-    ``key`` names a distinct line and ``place`` is where it first occurs.
+    ``key`` names a distinct line, ``place`` is where it first occurs, and
+    ``classes`` are the frequency classes of the words.
     """
-    classes = _frequency_classes(lines)
-    ordered = lines.select("key", "place", _ordered(_words(F.col("line")), classes).alias("words")).withColumn("n", F.size("words"))
+    ordered = lines.select("key", _ordered(_words(F.col("line")), classes).alias("words"))
+    ordered = ordered.select("key", "words", F.size("words").alias("n"), _parities(F.col("words")).alias("parities"))
     first = F.slice("words", 1, F.col("n") - F.ceil(threshold * F.col("n") - 1e-9).cast("int") + 1)
-    prefixes = ordered.select("key", "place", "n", F.posexplode(first).alias("i", "word"))
+    prefixes = ordered.select("key", "n", "parities", F.posexplode(first).alias("i", "word"))
 
     a, b = prefixes.alias("a"), prefixes.alias("b")
-    overlap = threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n"))
-    most = F.least("a.i", "b.i") + 1 + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i")) - 1
-    close = (F.col("a.n") >= threshold * F.col("b.n") - 1e-9) & (F.col("b.n") >= threshold * F.col("a.n") - 1e-9)
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place")) & close & (most >= overlap - 1e-9))
-    pairs = stored(pairs.select(F.col("a.key").alias("earlier"), F.col("b.key").alias("later")).distinct(), "line-pairs")
+    needed = threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - 1e-9
+    # The shared word is at most the min(i) + 1st that both have, and min(n - i) - 1 can follow it.
+    most = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
+    differing = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key")) & (most >= needed) & (differing <= F.col("a.n") + F.col("b.n") - 2 * needed))
+    pairs = stored(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), "line-pairs")
 
-    used = pairs.select(F.explode(F.array("earlier", "later")).alias("key")).distinct()
-    sets = stored(lines.join(used, "key", "left_semi").select("key", _words(F.col("line")).alias("words")), "line-words")
-    both = pairs.join(sets.select(F.col("key").alias("earlier"), F.col("words").alias("x")), "earlier").join(sets.select(F.col("key").alias("later"), F.col("words").alias("y")), "later")
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= threshold * (F.size("x") + F.size("y") - shared) - 1e-9).select(F.col("later").alias("key")).distinct()
+    used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = stored(lines.join(used, "key", "left_semi").select("key", "place", _words(F.col("line")).alias("words")), "line-words")
+    x, y = (sets.select(F.col("key").alias(k), F.struct("place", "words").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    shared = F.size(F.array_intersect("x.words", "y.words"))
+    similar = pairs.join(x, "a").join(y, "b").where(shared >= threshold * (F.size("x.words") + F.size("y.words") - shared) - 1e-9)
+    return similar.select(F.when(F.col("x.place") < F.col("y.place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
@@ -79,7 +89,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int =
     place = F.struct("doc_id", "line_no")
     first = stored(lines.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")), "lines")
     distinct = lines.withColumn("place", place).join(first.select("key", "place"), ["key", "place"]).select("key", "place", "line")
-    matched = later_matches(distinct, threshold).withColumn("matched", F.lit(True))
+    matched = later_matches(distinct, _frequency_classes(docs), threshold).withColumn("matched", F.lit(True))
     gone = first.join(matched, "key", "left").where("n > 1 or matched")
     removed = (
         lines.drop("line").join(gone, "key").where(F.col("matched") | (F.struct("doc_id", "line_no") > F.col("place")))
