@@ -18,6 +18,8 @@ from taxomatch.llm.tables import stored
 COUNTERS = 1 << 16
 #: Bits of a word's hash that follow its frequency class in the sort key.
 HASH_BITS = 58
+#: Most numbers in a table that is sent to every task, about 100 MB.
+BROADCAST_NUMBERS = 4_000_000
 
 
 def _words(line: Column) -> Column:
@@ -29,7 +31,7 @@ def _words(line: Column) -> Column:
 def _ordered(words: Column, classes: Column) -> Column:
     """Words from rare to common, each as its frequency class and hash in one number."""
     mask = (1 << HASH_BITS) - 1
-    return F.array_sort(F.transform(words, lambda h: F.shiftleft(F.get(classes, h.bitwiseAND(COUNTERS - 1).cast("int")).cast("bigint"), HASH_BITS).bitwiseOR(h.bitwiseAND(mask))))
+    return F.sort_array(F.transform(words, lambda h: F.shiftleft(F.get(classes, h.bitwiseAND(COUNTERS - 1).cast("int")).cast("bigint"), HASH_BITS).bitwiseOR(h.bitwiseAND(mask))))
 
 
 def _frequency_classes(texts: DataFrame) -> Column:
@@ -48,16 +50,23 @@ def _parities(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))))
 
 
-def later_matches(lines: DataFrame, classes: Column, threshold: float = 0.8) -> DataFrame:
-    """Keys of the lines (key, place, line) that reach the threshold with a line of earlier place, as (key).
+def _joined_to_few(rows: DataFrame, few: DataFrame, on: str, how: str, weight: int) -> DataFrame:
+    """Join that sends ``few`` to every task if its ``weight`` in numbers is bounded, so that the texts in ``rows`` stay where they are."""
+    return rows.join(F.broadcast(few) if weight <= BROADCAST_NUMBERS else few, on, how)
 
-    ``key`` names a distinct line, ``place`` is where it first occurs, and
-    ``classes`` are the frequency classes of the words.
+
+def later_matches(lines: DataFrame, places: DataFrame, classes: Column, threshold: float = 0.8) -> DataFrame:
+    """Keys of the lines (key, line) that reach the threshold with a line of earlier place, as (key).
+
+    ``places`` (key, place) tells where each line first occurs and ``classes``
+    are the frequency classes of the words. Lines may repeat.
     """
     ordered = lines.select("key", _ordered(_words(F.col("line")), classes).alias("words"))
     ordered = ordered.select("key", "words", F.size("words").alias("n"), _parities(F.col("words")).alias("parities"))
     first = F.slice("words", 1, F.col("n") - F.ceil(threshold * F.col("n") - 1e-9).cast("int") + 1)
     prefixes = ordered.select("key", "n", "parities", F.posexplode(first).alias("i", "word"))
+    # Copies of a line go with their word to one partition, where the join needs them too.
+    prefixes = prefixes.repartition("word").distinct()
 
     a, b = prefixes.alias("a"), prefixes.alias("b")
     needed = threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - 1e-9
@@ -67,8 +76,9 @@ def later_matches(lines: DataFrame, classes: Column, threshold: float = 0.8) ->
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key")) & (most >= needed) & (differing <= F.col("a.n") + F.col("b.n") - 2 * needed))
     pairs = stored(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), "line-pairs")
 
-    used = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = stored(lines.join(used, "key", "left_semi").select("key", "place", _words(F.col("line")).alias("words")), "line-words")
+    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "matched-lines")
+    sets = _joined_to_few(lines, used, "key", "left_semi", used.count()).select("key", _words(F.col("line")).alias("words")).dropDuplicates(["key"])
+    sets = stored(sets.join(places, "key"), "line-words")
     x, y = (sets.select(F.col("key").alias(k), F.struct("place", "words").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similar = pairs.join(x, "a").join(y, "b").where(shared >= threshold * (F.size("x.words") + F.size("y.words") - shared) - 1e-9)
@@ -88,14 +98,16 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int =
     lines = lines.where(F.size(F.split(F.trim("line"), r"\s+", min_words)) >= min_words)
     place = F.struct("doc_id", "line_no")
     first = stored(lines.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")), "lines")
-    distinct = lines.withColumn("place", place).join(first.select("key", "place"), ["key", "place"]).select("key", "place", "line")
-    matched = later_matches(distinct, _frequency_classes(docs), threshold).withColumn("matched", F.lit(True))
-    gone = first.join(matched, "key", "left").where("n > 1 or matched")
+    matched = later_matches(lines.select("key", "line"), first.select("key", "place"), _frequency_classes(docs), threshold).withColumn("matched", F.lit(True))
+    gone = stored(first.join(matched, "key", "left").where("n > 1 or matched"), "repeated-lines")
     removed = (
-        lines.drop("line").join(gone, "key").where(F.col("matched") | (F.struct("doc_id", "line_no") > F.col("place")))
+        _joined_to_few(lines.drop("line"), gone, "key", "inner", 4 * gone.count())
+        .where(F.col("matched") | (place > F.col("place")))
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
     )
+    removed = stored(removed, "removed-lines")
+    weight = removed.agg(F.sum(F.size("removed") + 1)).first()[0] or 0
     none = F.array().cast("array<int>")
-    marked = docs.select("doc_id", "text").join(removed, "doc_id", "left").withColumn("removed", F.coalesce("removed", none))
+    marked = _joined_to_few(docs.select("doc_id", "text"), removed, "doc_id", "left", weight).withColumn("removed", F.coalesce("removed", none))
     kept = F.filter(split, lambda x, i: ~F.array_contains("removed", i))
     return marked.select("doc_id", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.size("removed").alias("n_removed"))
