@@ -45,9 +45,14 @@ def _frequency_classes(texts: DataFrame) -> Column:
 
 
 def _parities(words: Column) -> Column:
-    """64 bits: whether the number of words of each hash class is odd. Sets differ in at least as many words as bits."""
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))))
+    """128 bits: whether the number of words of each hash class is odd. Sets differ in at least as many words as bits."""
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+
+    def half(odd: int) -> Column:
+        mine = F.filter(words, lambda h: h.bitwiseAND(64) == 64 * odd)
+        return F.aggregate(mine, zero, lambda bits, h: bits.bitwiseXOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))))
+
+    return F.struct(half(0).alias("low"), half(1).alias("high"))
 
 
 def _joined_to_few(rows: DataFrame, few: DataFrame, on: str, how: str, weight: int) -> DataFrame:
@@ -64,7 +69,7 @@ def later_matches(lines: DataFrame, places: DataFrame, classes: Column, threshol
     ordered = lines.select("key", _ordered(_words(F.col("line")), classes).alias("words"))
     ordered = ordered.select("key", "words", F.size("words").alias("n"), _parities(F.col("words")).alias("parities"))
     first = F.slice("words", 1, F.col("n") - F.ceil(threshold * F.col("n") - 1e-9).cast("int") + 1)
-    prefixes = ordered.select("key", "n", "parities", F.posexplode(first).alias("i", "word"))
+    prefixes = ordered.select("key", "n", "parities.*", F.posexplode(first).alias("i", "word"))
     # Copies of a line go with their word to one partition, where the join needs them too.
     prefixes = prefixes.repartition("word").distinct()
 
@@ -72,7 +77,7 @@ def later_matches(lines: DataFrame, places: DataFrame, classes: Column, threshol
     needed = threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - 1e-9
     # The shared word is at most the min(i) + 1st that both have, and min(n - i) - 1 can follow it.
     most = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
-    differing = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
+    differing = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
     pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key")) & (most >= needed) & (differing <= F.col("a.n") + F.col("b.n") - 2 * needed))
     pairs = stored(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), "line-pairs")
 
