@@ -70,13 +70,33 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 4, keys: Col
     for turn in range(rounds):
         labels = _propagated(links, labels, shards, n, turn)
 
-    # Within a shard the linked documents lie between unlinked ones, which the cut may move at no cost.
+    # Linked documents keep their shard as far as it has room. The rest of them
+    # and the unlinked ones, which are at home anywhere, fill up the shards.
     linked = links.select("row").distinct().withColumn("linked", F.lit(True))
-    zone = F.when(F.col("linked"), 1).when(F.col("text_key") % 2 == 0, 0).otherwise(2)
-    place = F.struct("shard", zone, "text_key", "row").alias("place")
-    placed = labels.join(linked, "row", "left").select("row", place).join(base.drop("keys", "text_key"), "row")
+    home = F.when(F.col("linked"), F.col("shard")).otherwise(shards)
+    placed = labels.join(linked, "row", "left").select("row", F.struct(home.alias("home"), "text_key", "row").alias("place")).join(base.drop("keys", "text_key"), "row")
     ranked = dense_number(placed, "place", "rank")
-    # In whole numbers, as a quotient could round across a boundary.
-    shard = F.expr(f"cast((rank * {shards}) div {max(n, 1)} as int)")
-    first = F.expr(f"(shard * {n}L + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard).select("doc_id", "size", "text_crc32", "shard", (F.col("rank") - first).cast("bigint").alias("slot"))
+    settled = dict(ranked.groupBy("place.home").count().collect())  # at most shards + 1 rows
+    room = [n // shards + (s < n % shards) for s in range(shards)]
+    kept = [min(room[s], settled.get(s, 0)) for s in range(shards)]
+
+    # Ranges of ranks and where each begins: shard, first rank, first slot. First the settled ones, then by order the pool of the others.
+    ranges, pool, before = [], [], 0
+    for s in range(shards + 1):
+        stays = kept[s] if s < shards else 0
+        if stays:
+            ranges.append((before, s, 0))
+        if settled.get(s, 0) > stays:
+            pool.append((before + stays, settled[s] - stays))
+        before += settled.get(s, 0)
+    filled = list(kept)
+    for start, left in pool:
+        for s in range(shards):
+            taken = min(left, room[s] - filled[s])
+            if taken:
+                ranges.append((start, s, filled[s]))
+                filled[s], start, left = filled[s] + taken, start + taken, left - taken
+    target = F.struct(F.lit(0).alias("shard"), F.col("rank").alias("slot"))
+    for start, s, slot in sorted(ranges):
+        target = F.when(F.col("rank") >= start, F.struct(F.lit(s).alias("shard"), (F.col("rank") - start + slot).alias("slot"))).otherwise(target)
+    return ranked.withColumn("target", target).select("doc_id", "size", "text_crc32", "target.shard", "target.slot")

@@ -161,8 +161,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Features, np.ndarray]:
         x[i, hits] = 1
     votes = np.stack([x[:, features.voter == k].any(axis=1) for k in range(features.voter.max() + 1)], axis=1)
     y = label_model(votes, rows["toxic"].to_numpy()) if len(rows) else np.zeros(0)
-    # A made-up text for each feature and an empty one say what holds before any label is seen.
-    return features, linear_classifier(np.vstack([x, np.eye(n), np.zeros((1, n))]), np.concatenate([y, np.full(n, 0.95), [0.02]]))
+    # One row with each feature and as many without any say what holds before a label is seen.
+    return features, linear_classifier(np.vstack([x, np.eye(n), np.zeros((n, n))]), np.concatenate([y, np.full(n, 0.95), np.full(n, 0.02)]))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
