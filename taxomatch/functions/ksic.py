@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from taxomatch.functions.text import WS, _col, is_missing_code_cell, strip_ws
 
-# Largest number of codes one range token may expand to; a larger range is a
-# data error rather than something to materialise.
-MAX_RANGE = 100_000
+# Codes that one row can hold as an array. A wider range fails the job by name;
+# without this check it would take the executor's memory and end it.
+ROW_CAPACITY = 4_000_000
 
 
 def pattern_to_prefix(c) -> Column:
@@ -37,7 +37,7 @@ def token_range(t: Column):
     return a, b, digits
 
 
-def expand_token(t: Column, max_range: int = MAX_RANGE) -> Column:
+def expand_token(t: Column) -> Column:
     """Expand one KSIC token into its codes.
 
     ``a~b`` with both ends ASCII digits gives every integer from a to b,
@@ -48,20 +48,16 @@ def expand_token(t: Column, max_range: int = MAX_RANGE) -> Column:
     width = F.greatest(F.length(a), F.length(b))
     lo = F.when(digits, a.cast("decimal(38,0)"))
     hi = F.when(digits, b.cast("decimal(38,0)"))
-    too_big = (hi - lo + 1) > F.lit(max_range)
     seq = F.sequence(lo.cast("bigint"), hi.cast("bigint"))
     padded = F.transform(seq, lambda x: F.lpad(x.cast("string"), width, "0"))
-    expanded = (
-        F.when(lo > hi, F.array().cast("array<string>"))
-        .when(too_big, F.raise_error(F.concat(F.lit("KSIC range too large: "), t)).cast("array<string>"))
-        .otherwise(padded)
-    )
+    too_wide = F.raise_error(F.concat(F.lit("KSIC range does not fit in a row: "), t)).cast("array<string>")
+    expanded = F.when(lo > hi, F.array().cast("array<string>")).when(hi - lo >= ROW_CAPACITY, too_wide).otherwise(padded)
     return F.when(digits, expanded).otherwise(F.array(t))
 
 
-def expand_ksic_cell(c, max_range: int = MAX_RANGE) -> Column:
+def expand_ksic_cell(c) -> Column:
     """Sorted, distinct KSIC prefixes of a cell of values, lists and ranges."""
-    sets = F.transform(split_cell_tokens(c), lambda t: expand_token(t, max_range))
+    sets = F.transform(split_cell_tokens(c), expand_token)
     return F.array_sort(F.array_distinct(F.flatten(sets)))
 
 

@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import itertools
 import math
 import os
 import sys
 import time
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -85,6 +87,8 @@ def call_with_retries(embed, texts: list[str], max_attempts: int, sleep=time.sle
             out = np.asarray(embed(texts), dtype=np.float32)
             if out.shape[0] != len(texts):
                 raise ValueError(f"provider returned {out.shape[0]} vectors for {len(texts)} texts")
+            if not np.isfinite(out).all():
+                raise ValueError("provider returned a vector with a value that is not a number")
             return out
         except Exception as err:
             last = err
@@ -186,12 +190,12 @@ def refresh_store(
     n_todo = todo.count()
     n_chunks = max(1, math.ceil(n_todo / chunk_rows)) if n_todo else 0
     run = StoreRun(run_id=f"run-{int(time.time() * 1000)}")
-    base_id = commits.agg(F.coalesce(F.max("chunk_id"), F.lit(0))).first()[0] + 1
     chunked = todo.withColumn("_chunk", F.pmod(F.xxhash64("text_sha256"), F.lit(max(n_chunks, 1))))
     for c in range(n_chunks):
         if fail_after_chunks is not None and c >= fail_after_chunks:
             raise RuntimeError(f"run stopped after {c} chunks")
-        chunk_id = base_id + c
+        # Never used before, so rows that an interrupted run left behind stay uncommitted.
+        chunk_id = uuid.uuid4().int >> 65
         started = F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp")
         part = chunked.where(F.col("_chunk") == c).select("text_sha256", "text")
         vectors = embed_texts(part, provider, settings).select(
@@ -234,17 +238,17 @@ def embed_until_complete(
     texts: DataFrame,
     provider,
     settings: EmbeddingSettings = EmbeddingSettings(),
-    max_passes: int = 10,
 ) -> DataFrame:
     """Repeat refresh passes until no text lacks a usable vector, or until a
-    batch fails after its last attempt. Returns one row per pass: pass,
+    batch fails after its last attempt; a pass after which as many texts
+    are missing as before counts as failed. Returns one row per pass: pass,
     n_sent, n_missing (texts still without a vector after the pass) and
     error (null when the pass finished)."""
     from taxomatch.operators.vectors import usable_vectors
 
     keys = texts.where(F.col("text") != "").select("text_sha256").distinct()
     passes = []
-    for number in range(1, max_passes + 1):
+    for number in itertools.count(1):
         error = None
         sent = 0
         try:
@@ -255,6 +259,8 @@ def embed_until_complete(
         store, commits = read_store(spark, root)
         usable = usable_vectors(store, commits, settings.model, settings.dim).select("text_sha256")
         missing = keys.join(usable, "text_sha256", "left_anti").count()
+        if error is None and passes and missing and missing >= passes[-1][2]:
+            error = "the provider's vectors for the missing texts are unusable"
         passes.append((number, sent, missing, error))
         if missing == 0 or error is not None:
             break

@@ -16,10 +16,15 @@ from taxomatch.operators.joins import broadcast_if_bounded
 from taxomatch.operators.records import late_rows
 
 
+def half_up(n: Column, d: Column) -> Column:
+    """n / d for whole numbers, rounded once to a whole number, halves away from zero; null when d is 0."""
+    n, d = n.cast("decimal(38,0)"), F.nullif(d.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    return F.signum(n).cast("bigint") * F.call_function("div", 2 * F.abs(n) + d, 2 * d)
+
+
 def percent(n: Column, d: Column) -> Column:
     """100 * n / d rounded half up to one decimal; null when d is 0."""
-    exact = F.try_divide((F.lit(100) * n).cast("decimal(38,6)"), d.cast("decimal(38,0)"))
-    return F.when(d == 0, F.lit(None).cast("double")).otherwise(F.round(exact, 1).cast("double"))
+    return half_up(1000 * n.cast("bigint"), d) / 10
 
 
 def merge_single_rows(*rows: DataFrame) -> DataFrame:
@@ -126,7 +131,9 @@ def explain_matches(top: DataFrame, mapped: DataFrame, postings: DataFrame) -> D
 
 def item_frequency(top: DataFrame) -> DataFrame:
     """Per item in the results: n_records, n_rank1, mean_similarity (6 places)."""
-    mean = F.round(F.avg(F.col("similarity").cast("decimal(20,6)")), 6).cast("double")
+    # Similarities have six decimals, so they sum up exactly as whole millionths.
+    millionths = F.sum(F.round(F.col("similarity") * 1_000_000).cast("bigint"))
+    mean = half_up(millionths, F.count("similarity")) / 1_000_000
     return top.groupBy("item_id", "item_text").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(F.col("rank") == 1).alias("n_rank1"),

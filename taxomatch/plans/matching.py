@@ -7,7 +7,6 @@ lazy plans. Nothing is computed until a job's result is written or read.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,28 +188,24 @@ class Matching:
 _SHARED: dict = {}
 
 
-def _inputs_signature(data_dir: str):
-    """Sizes and modification times of the input files, or None when the
-    folder is not on a local file system (then nothing is shared)."""
+def _inputs_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """Paths, sizes and modification times of the input files, on any file system that Spark reads."""
     from taxomatch.sources.tables import INPUT_TABLES
 
     stamp = []
     for name in INPUT_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if not os.path.exists(path):
-            return None
-        files = [path] if os.path.isfile(path) else [os.path.join(root, f) for root, _, fs in os.walk(path) for f in fs]
-        stamp.append((name, tuple(sorted((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files))))
-    return tuple(stamp)
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            stamp.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(stamp))
 
 
 def shared_matching(spark: SparkSession, data_dir: str, model: str = vec.DEFAULT_MODEL, dim: int = vec.DEFAULT_DIM, k: int = 10) -> Matching:
     """A ``Matching`` for the folder, shared by later calls in the same
     session as long as the input files are unchanged."""
-    signature = _inputs_signature(data_dir)
-    if signature is None:
-        return Matching(spark, data_dir, model, dim, k)
-    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(data_dir), model, dim, k, signature)
+    key = (id(spark), spark.sparkContext.applicationId, data_dir, model, dim, k, _inputs_signature(spark, data_dir))
     found = _SHARED.get(key)
     if found is None:
         found = Matching(spark, data_dir, model, dim, k)

@@ -25,16 +25,23 @@ EXPORT_OTHER = ("출원인",)
 RULE_COLUMNS = {"ipc_pattern": "특허코드(IPC)", "ksic_cell": "KSIC(제11차)"}
 GOODS_COLUMNS = {"ksic_code": "ksic 세세분류(11차)", "item_raw": "지정상품(국문)"}
 
-# Widest row the readers accept; further columns are ignored.
-MAX_COLUMNS = 64
-
 # A null marker no real cell holds, so that an unquoted empty field reads
 # as null while a quoted empty string reads as ''.
 _NULL_MARK = "\u0001"
 
 
-def _raw_rows(spark: SparkSession, path: str) -> DataFrame:
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_COLUMNS))
+def _width(spark: SparkSession, path: str, names: tuple[str, ...]) -> int:
+    """Columns of the widest header: one more than the commas of the lines that hold a header name."""
+    commas = F.regexp_count("value", F.lit(","))
+    named = F.lit(False)
+    for name in names:
+        named = named | F.contains("value", F.lit(name))
+    return 1 + (spark.read.text(path).where(named).agg(F.max(commas)).first()[0] or 0)
+
+
+def _raw_rows(spark: SparkSession, path: str, names: tuple[str, ...]) -> DataFrame:
+    width = _width(spark, path, names)
+    schema = ", ".join(f"_c{i} string" for i in range(width))
     rows = (
         spark.read.schema(schema)
         .option("multiLine", "true")
@@ -44,7 +51,7 @@ def _raw_rows(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)])
+    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
     return rows.select(
         F.col("_metadata.file_name").alias("_file"),
         F.monotonically_increasing_id().alias("_row"),
@@ -94,8 +101,9 @@ def read_record_export(spark: SparkSession, path: str, with_line_no: bool = Fals
     gives each row's place after its file's header, the source order that
     first-row-wins de-duplication needs.
     """
-    rows = _raw_rows(spark, path)
-    headers = _headers(rows, tuple(EXPORT_COLUMNS.values()) + EXPORT_OTHER)
+    names = tuple(EXPORT_COLUMNS.values()) + EXPORT_OTHER
+    rows = _raw_rows(spark, path, names)
+    headers = _headers(rows, names)
     _check_headers(headers, rows, EXPORT_COLUMNS)
     data = _pick(rows, headers, EXPORT_COLUMNS)
     cols = [F.col("_file").alias("export_file")] + [F.coalesce(c, F.lit("")).alias(c) for c in EXPORT_COLUMNS]
@@ -111,13 +119,13 @@ def read_crosswalk_sheets(spark: SparkSession, rules_path: str, goods_path: str)
     null and quoted empty strings as ''. Catalog codes must parse as
     numbers; a non-numeric code fails the job, naming the value.
     """
-    rules = _raw_rows(spark, rules_path)
+    rules = _raw_rows(spark, rules_path, tuple(RULE_COLUMNS.values()))
     rule_heads = _headers(rules, tuple(RULE_COLUMNS.values()))
     _check_headers(rule_heads, rules, RULE_COLUMNS)
     rule_rows = _pick(rules, rule_heads, RULE_COLUMNS).select(
         F.lit("rules").alias("sheet"), F.col("line_no").alias("src_pos"), F.col("ipc_pattern").alias("pattern_or_code"), F.col("ksic_cell").alias("cell_or_item")
     )
-    goods = _raw_rows(spark, goods_path)
+    goods = _raw_rows(spark, goods_path, tuple(GOODS_COLUMNS.values()))
     goods_heads = _headers(goods, tuple(GOODS_COLUMNS.values()))
     _check_headers(goods_heads, goods, GOODS_COLUMNS)
     code = F.col("ksic_code")

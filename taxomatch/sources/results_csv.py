@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import sys
+import uuid
 
 import pandas as pd
+import pyarrow.fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxomatch.functions import safe_name
 from taxomatch.operators.workers import ship_by_value
+from taxomatch.sources.storage import shared_dir
 
 RESULT_COLUMNS = (("record_id", "string"), ("rank", "int"), ("item_id", "bigint"), ("item_text", "string"), ("similarity", "double"))
 
@@ -56,13 +59,18 @@ def _bom_csv(pdf: pd.DataFrame) -> str:
 
 
 def _file_writer(folder: str):
+    """Writer of one request's file to a folder on any file system, under another name until it is whole."""
+
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        system, base = pa_fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
         pdf = pdf.sort_values("rank")
         batch, name = pdf["batch_id"].iloc[0], pdf["file_name"].iloc[0]
-        target = os.path.join(folder, str(batch))
-        os.makedirs(target, exist_ok=True)
-        with open(os.path.join(target, name), "w", encoding="utf-8", newline="") as f:
-            f.write(_bom_csv(pdf))
+        target = f"{base}/{batch}"
+        system.create_dir(target)
+        partial = f"{target}/.{name}.{uuid.uuid4().hex}"
+        with system.open_output_stream(partial) as f:
+            f.write(_bom_csv(pdf).encode("utf-8"))
+        system.move(partial, f"{target}/{name}")
         return pd.DataFrame({"batch_id": [batch], "record_id": [pdf["record_id"].iloc[0]], "file_name": [name], "n_rows": [len(pdf)]})
 
     return write
@@ -76,7 +84,8 @@ def write_result_files(served: DataFrame, folder: str) -> DataFrame:
     rank,similarity,item_text and the rows in rank order. Batches where two
     ids share a file name write nothing (see ``colliding_batches``). Each
     file is one small group of at most k rows, written by the task that
-    holds it. Returns batch_id, record_id, file_name, n_rows per file.
+    holds it, before this returns. Returns batch_id, record_id, file_name,
+    n_rows per file.
     """
     ship_by_value(sys.modules[__name__])
     named = file_names(served)
@@ -86,4 +95,5 @@ def write_result_files(served: DataFrame, folder: str) -> DataFrame:
     written = rows.groupBy("batch_id", "file_name").applyInPandas(
         _file_writer(folder), "batch_id string, record_id string, file_name string, n_rows int"
     )
-    return written
+    shared_dir(served.sparkSession)
+    return written.checkpoint(eager=True)

@@ -10,7 +10,7 @@ batch id. Re-running a batch overwrites its own folder, and the state and
 source offsets live in the checkpoint, so a stopped query restarts without
 losing or doubling rows.
 
-A second streaming query counts the rows read and the late rows per batch.
+A second streaming query logs when each row arrived, from which late rows are counted.
 
 The current tables are views over the change logs: per patent number, the
 change with the smallest src_pos, which is the latest one written.
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,30 +87,18 @@ def run_record_stream(
 
 
 def run_arrival_stream(spark: SparkSession, source: str, schema, root: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Log, per micro-batch, the rows read, the late rows and the largest src_pos.
+    """Log the source position and the arrival time of every row read.
 
-    Files arrive in received_at order, so a row is late when a row with a
-    larger src_pos came in an earlier batch, or in its own batch with an
-    earlier received_at.
+    Whether a row is late is judged when the log is read, so the count does
+    not depend on how rows are dealt to files or files to batches.
     """
     stream = export_stream(spark, source, schema, files_per_batch).select("src_pos", "received_at")
-    log = os.path.join(root, ARRIVALS)
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        prior = _read_or_none(spark, log)
-        prev_max = prior.where(F.col("batch_id") < batch_id).agg(F.max("max_src_pos")).first()[0] if prior is not None else None
-        flagged = late_rows(batch)
-        before = F.lit(prev_max).cast("bigint")
-        late = F.col("is_late") | F.coalesce(F.col("src_pos") < before, F.lit(False))
-        summary = flagged.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(late).alias("n_late"),
-            F.max("src_pos").alias("max_src_pos"),
-        )
-        _write_batch(summary, root, ARRIVALS, batch_id)
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, root, ARRIVALS, batch_id)
 
     query = (
-        stream.writeStream.foreachBatch(count)
+        stream.writeStream.foreachBatch(log)
         .option("checkpointLocation", os.path.join(checkpoint, "arrivals"))
         .trigger(availableNow=True)
         .start()
@@ -142,9 +129,9 @@ def current_results(spark: SparkSession, root: str) -> DataFrame:
 
 def current_stats(spark: SparkSession, root: str) -> DataFrame:
     """n_rows, n_late, n_records, n_unmapped, pct_unmapped of the stream so far."""
-    arrivals = spark.read.parquet(os.path.join(root, ARRIVALS)).agg(
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum("n_late"), F.lit(0)).cast("bigint").alias("n_late"),
+    arrivals = late_rows(spark.read.parquet(os.path.join(root, ARRIVALS))).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("is_late").alias("n_late"),
     )
     recs = current_records(spark, root).agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if(F.size("ksic_prefixes") == 0).alias("n_unmapped")
@@ -153,17 +140,9 @@ def current_stats(spark: SparkSession, root: str) -> DataFrame:
     return row.select("n_rows", "n_late", "n_records", "n_unmapped", reports.percent(F.col("n_unmapped"), F.col("n_records")).alias("pct_unmapped"))
 
 
-
 def current_title_misses(spark: SparkSession, root: str, usable: DataFrame) -> DataFrame:
     """Distinct non-empty titles of the current records without a usable
     vector: text_sha256, text."""
     titles = current_records(spark, root).where(F.col("title") != "").select(F.col("title").alias("text")).distinct()
     keyed = titles.select(text_key("text").alias("text_sha256"), "text")
     return keyed.join(usable.select("text_sha256"), "text_sha256", "left_anti")
-
-
-def _read_or_none(spark: SparkSession, path: str):
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None

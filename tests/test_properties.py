@@ -38,11 +38,12 @@ def test_top_k_is_prefix_of_top_k_plus_one(spark, small_dir):
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
-    base = rows(jobs.search_all_records_top10(spark, small_dir), "record_id", "rank", "item_id", "similarity")
+    # A new plan each time, as jobs of one session share theirs.
+    base = rows(Matching(spark, small_dir).top(), "record_id", "rank", "item_id", "similarity")
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        other = rows(jobs.search_all_records_top10(spark, small_dir), "record_id", "rank", "item_id", "similarity")
+        other = rows(Matching(spark, small_dir).top(), "record_id", "rank", "item_id", "similarity")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == other
