@@ -198,12 +198,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2)
         long = [i for i, h in enumerate(hashes) if len(h) >= MIN_WORDS]
         if not long:
             continue
-        held = docs.sparkSession.sparkContext.broadcast(Benchmark([rows["item_id"].iloc[i] for i in long], [hashes[i] for i in long], max_edits))
+        # Part of the function, which Spark sends to workers that lack this package too.
+        items_held = Benchmark([int(rows["item_id"].iloc[i]) for i in long], [hashes[i] for i in long], max_edits)
 
-        def search(batches: Iterator[pd.DataFrame], held=held) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pd.DataFrame], held=items_held) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for ids, texts in _chunks(batch):
-                    hits = [(ids[text], *hit) for text, *hit in held.value.search(texts)]
+                    hits = [(ids[text], *hit) for text, *hit in held.search(texts)]
                     yield pd.DataFrame(hits, columns=["doc_id", "item_id", "first_word", "end_word", "edits"])
 
         part = docs.select("doc_id", "text").mapInPandas(search, schema)
