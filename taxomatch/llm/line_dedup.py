@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from taxomatch.llm.tables import stored
 
+#: White space other than single spaces between words.
+OTHER_SPACES = r"[\s\x{A0}&&[^ ]]"
 #: Counters of the word frequencies. Words that share one count as common, which costs time but no match.
 COUNTERS = 1 << 16
 #: Bits of a word's hash that follow its frequency class in the sort key.
@@ -24,8 +26,10 @@ BROADCAST_NUMBERS = 4_000_000
 
 def _words(line: Column) -> Column:
     """Hashes of the distinct words of a line."""
-    words = F.filter(F.split(F.lower(line), r"[\s\x{A0}]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    # A split at single spaces is much faster, so only lines with other white space are rewritten first.
+    plain = F.when(line.rlike(OTHER_SPACES), F.regexp_replace(line, OTHER_SPACES, " ")).otherwise(line)
+    words = F.array_remove(F.array_distinct(F.split(F.lower(plain), " ")), "")
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def _ordered(words: Column, classes: Column) -> Column:
@@ -35,9 +39,9 @@ def _ordered(words: Column, classes: Column) -> Column:
 
 
 def _frequency_classes(texts: DataFrame) -> Column:
-    """A constant array with the binary logarithm of each counter, up to 31, counted over the lines of ``texts``."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    counts = lines.select(F.explode(_words(F.col("line"))).alias("h")).groupBy(F.col("h").bitwiseAND(COUNTERS - 1).alias("counter")).count().collect()
+    """A constant array with the binary logarithm of each counter, up to 31, counted over the words of ``texts``."""
+    words = texts.select(F.explode(F.split(F.lower("text"), "[ \n]")).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).alias("counter")).count().collect()
     classes = ["0"] * COUNTERS
     for counter, n in counts:
         classes[counter] = str(min(31, n.bit_length()))
@@ -56,38 +60,61 @@ def _parities(words: Column) -> Column:
 
 
 def _joined_to_few(rows: DataFrame, few: DataFrame, on: str, how: str, weight: int) -> DataFrame:
-    """Join that sends ``few`` to every task if its ``weight`` in numbers is bounded, so that the texts in ``rows`` stay where they are."""
+    """Join that sends ``few`` to every task if its ``weight`` in numbers is bounded, so that ``rows`` stay where they are."""
     return rows.join(F.broadcast(few) if weight <= BROADCAST_NUMBERS else few, on, how)
 
 
-def later_matches(lines: DataFrame, places: DataFrame, classes: Column, threshold: float = 0.8) -> DataFrame:
-    """Keys of the lines (key, line) that reach the threshold with a line of earlier place, as (key).
+def _sketches(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
+    """What the search needs of each line: its number of words, the rarest of them, and hashes and parities of all."""
+    hashed = lines.select("doc_id", "line_no", "key", _words(F.col("line")).alias("hashes"))
+    n = F.size("hashes")
+    rarest = F.slice(_ordered(F.col("hashes"), classes), 1, n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
+    return hashed.select("doc_id", "line_no", "key", n.alias("n"), rarest.alias("rarest"), _parities(F.col("hashes")).alias("parities"), F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"))
 
-    ``places`` (key, place) tells where each line first occurs and ``classes``
-    are the frequency classes of the words. Lines may repeat.
-    """
-    ordered = lines.select("key", _ordered(_words(F.col("line")), classes).alias("words"))
-    ordered = ordered.select("key", "words", F.size("words").alias("n"), _parities(F.col("words")).alias("parities"))
-    first = F.slice("words", 1, F.col("n") - F.ceil(threshold * F.col("n") - 1e-9).cast("int") + 1)
-    prefixes = ordered.select("key", "n", "parities.*", F.posexplode(first).alias("i", "word"))
-    # Copies of a line go with their word to one partition, where the join needs them too.
-    prefixes = prefixes.repartition("word").distinct()
 
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    needed = threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - 1e-9
-    # The shared word is at most the min(i) + 1st that both have, and min(n - i) - 1 can follow it.
-    most = F.least("a.i", "b.i") + F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
-    differing = F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low"))) + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high")))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key")) & (most >= needed) & (differing <= F.col("a.n") + F.col("b.n") - 2 * needed))
-    pairs = stored(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), "line-pairs")
-
-    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "matched-lines")
-    sets = _joined_to_few(lines, used, "key", "left_semi", used.count()).select("key", _words(F.col("line")).alias("words")).dropDuplicates(["key"])
-    sets = stored(sets.join(places, "key"), "line-words")
+def _may_match(threshold: float, shared: Column | None = None) -> Column:
+    """Whether the lines ``a`` and ``b`` can reach the threshold, by length and parities and, if given, by the most words they can share."""
+    total = F.col("a.n") + F.col("b.n")
+    needed = threshold / (1 + threshold) * total - 1e-9
+    differing = sum(F.bit_count(F.col(f"a.parities.{half}").bitwiseXOR(F.col(f"b.parities.{half}"))) for half in ("low", "high"))
+    return ((F.least("a.n", "b.n") if shared is None else shared) >= needed) & (differing <= total - 2 * needed)
+
+
+def _matched(pairs: DataFrame, lines: DataFrame, places: DataFrame, threshold: float) -> DataFrame:
+    """Keys of the later lines of those ``pairs`` (a, b) that reach the threshold on their whole word sets."""
+    pairs = stored(pairs, "line-pairs")
+    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines")
+    texts = _joined_to_few(lines.select("key", "line"), used, "key", "left_semi", used.count()).dropDuplicates(["key"])
+    sets = stored(texts.select("key", _words(F.col("line")).alias("words")).join(places, "key"), "line-words")
     x, y = (sets.select(F.col("key").alias(k), F.struct("place", "words").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similar = pairs.join(x, "a").join(y, "b").where(shared >= threshold * (F.size("x.words") + F.size("y.words") - shared) - 1e-9)
-    return similar.select(F.when(F.col("x.place") < F.col("y.place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct()
+    return stored(similar.select(F.when(F.col("x.place") < F.col("y.place"), F.col("b")).otherwise(F.col("a")).alias("key")).distinct(), "matched-lines")
+
+
+def later_matches(lines: DataFrame, sketches: DataFrame, places: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Keys of the distinct lines that reach the threshold with a line of earlier place, as (key).
+
+    ``places`` (key, place) tells where each line first occurs; ``sketches``
+    has one row per distinct line. Near copies are first compared with the
+    earliest line that has the same smallest or largest word hash. That
+    settles most lines of a large group, and the join then leaves out pairs
+    of settled lines.
+    """
+    ends = sketches.select("key", "n", "parities", F.struct("doc_id", "line_no").alias("place"), F.explode("ends").alias("end"))
+    earliest = ends.groupBy("end").agg(F.min(F.struct("place", "key", "n", "parities")).alias("first"), F.count(F.lit(1)).alias("lines"))
+    a = earliest.where("lines > 1").select("end", "first.*").alias("a")
+    near = a.join(ends.alias("b"), (F.col("a.end") == F.col("b.end")) & (F.col("a.key") != F.col("b.key")) & _may_match(threshold))
+    settled = _matched(near.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), lines, places, threshold)
+
+    marked = _joined_to_few(sketches, settled.withColumn("settled", F.lit(True)), "key", "left", 2 * settled.count())
+    prefixes = marked.select("key", "n", "parities", F.coalesce("settled", F.lit(False)).alias("settled"), F.posexplode("rarest").alias("i", "word"))
+    a, b = prefixes.alias("a"), prefixes.alias("b")
+    # Of the words that two lines share, the rarest has all others behind it in both.
+    behind = F.least(F.col("a.n") - F.col("a.i"), F.col("b.n") - F.col("b.i"))
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.key") < F.col("b.key")) & ~(F.col("a.settled") & F.col("b.settled")) & _may_match(threshold, behind))
+    found = _matched(pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b")).distinct(), lines, places, threshold)
+    return settled.union(found).distinct()
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
@@ -102,11 +129,14 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int =
     lines = docs.select("doc_id", F.posexplode(split).alias("line_no", "line")).withColumn("key", F.xxhash64(F.trim("line")))
     lines = lines.where(F.size(F.split(F.trim("line"), r"\s+", min_words)) >= min_words)
     place = F.struct("doc_id", "line_no")
-    first = stored(lines.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("n")), "lines")
-    matched = later_matches(lines.select("key", "line"), first.select("key", "place"), _frequency_classes(docs), threshold).withColumn("matched", F.lit(True))
-    gone = stored(first.join(matched, "key", "left").where("n > 1 or matched"), "repeated-lines")
+    sketches = stored(_sketches(lines, _frequency_classes(docs), threshold), "line-sketches")
+    first = stored(sketches.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies")), "lines")
+    repeated = first.where("copies > 1")
+    distinct = _joined_to_few(sketches, repeated, "key", "left", 4 * repeated.count()).where(F.col("place").isNull() | (place == F.col("place"))).drop("place", "copies")
+    matched = later_matches(lines, distinct, first.select("key", "place"), threshold).withColumn("matched", F.lit(True))
+    gone = stored(first.join(matched, "key", "left").where("copies > 1 or matched"), "repeated-lines")
     removed = (
-        _joined_to_few(lines.drop("line"), gone, "key", "inner", 4 * gone.count())
+        _joined_to_few(sketches.select("doc_id", "line_no", "key"), gone, "key", "inner", 4 * gone.count())
         .where(F.col("matched") | (place > F.col("place")))
         .groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
     )
