@@ -9,13 +9,16 @@ index of the whole sets decides.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxomatch.llm.tables import stored
 
-#: White space other than single spaces between words.
-OTHER_SPACES = r"[\s\x{A0}&&[^ ]]"
+#: White space that separates words as a space does.
+OTHER_SPACES = "\t\x0b\f\r\xa0"
 #: Counters of the word frequencies. Words that share one count as common, which costs time but no match.
 COUNTERS = 1 << 16
 #: Bits of a word's hash that follow its frequency class in the sort key.
@@ -24,12 +27,17 @@ HASH_BITS = 58
 BROADCAST_NUMBERS = 4_000_000
 
 
-def _words(line: Column) -> Column:
-    """Hashes of the distinct words of a line."""
-    # A split at single spaces is much faster, so only lines with other white space are rewritten first.
-    plain = F.when(line.rlike(OTHER_SPACES), F.regexp_replace(line, OTHER_SPACES, " ")).otherwise(line)
-    words = F.array_remove(F.array_distinct(F.split(F.lower(plain), " ")), "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+def _split(line: Column) -> Column:
+    """The lower-case words of a line."""
+    # Looking for each character is cheap, and few lines have to be rewritten.
+    other = reduce(or_, [line.contains(c) for c in OTHER_SPACES])
+    plain = F.when(other, F.translate(line, OTHER_SPACES, " " * len(OTHER_SPACES))).otherwise(line)
+    return F.array_remove(F.split(F.lower(plain), " "), "")
+
+
+def _hashes(words: Column) -> Column:
+    """Hashes of the distinct words."""
+    return F.transform(F.array_distinct(words), lambda w: F.xxhash64(w))
 
 
 def _ordered(words: Column, classes: Column) -> Column:
@@ -40,7 +48,7 @@ def _ordered(words: Column, classes: Column) -> Column:
 
 def _frequency_classes(texts: DataFrame) -> Column:
     """A constant array with the binary logarithm of each counter, up to 31, counted over the words of ``texts``."""
-    words = texts.select(F.explode(F.split(F.lower("text"), "[ \n]")).alias("word"))
+    words = texts.select(F.explode(F.split(F.lower(F.replace(F.col("text"), F.lit("\n"), F.lit(" "))), " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(COUNTERS - 1).alias("counter")).count().collect()
     classes = ["0"] * COUNTERS
     for counter, n in counts:
@@ -65,11 +73,12 @@ def _joined_to_few(rows: DataFrame, few: DataFrame, on: str, how: str, weight: i
 
 
 def _sketches(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
-    """What the search needs of each line: its number of words, the rarest of them, and hashes and parities of all."""
-    hashed = lines.select("doc_id", "line_no", "key", _words(F.col("line")).alias("hashes"))
+    """What the search needs of each line: its numbers of all and of distinct words, the rarest words, and hashes and parities of all."""
+    split = lines.select("doc_id", "line_no", "key", _split(F.col("line")).alias("words"))
+    hashed = split.select("doc_id", "line_no", "key", F.size("words").alias("n_words"), _hashes(F.col("words")).alias("hashes"))
     n = F.size("hashes")
     rarest = F.slice(_ordered(F.col("hashes"), classes), 1, n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
-    return hashed.select("doc_id", "line_no", "key", n.alias("n"), rarest.alias("rarest"), _parities(F.col("hashes")).alias("parities"), F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"))
+    return hashed.select("doc_id", "line_no", "key", "n_words", n.alias("n"), rarest.alias("rarest"), _parities(F.col("hashes")).alias("parities"), F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"))
 
 
 def _may_match(threshold: float, shared: Column | None = None) -> Column:
@@ -85,7 +94,7 @@ def _matched(pairs: DataFrame, lines: DataFrame, places: DataFrame, threshold: f
     pairs = stored(pairs, "line-pairs")
     used = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "compared-lines")
     texts = _joined_to_few(lines.select("key", "line"), used, "key", "left_semi", used.count()).dropDuplicates(["key"])
-    sets = stored(texts.select("key", _words(F.col("line")).alias("words")).join(places, "key"), "line-words")
+    sets = stored(texts.select("key", _hashes(_split(F.col("line"))).alias("words")).join(places, "key"), "line-words")
     x, y = (sets.select(F.col("key").alias(k), F.struct("place", "words").alias(v)) for k, v in (("a", "x"), ("b", "y")))
     shared = F.size(F.array_intersect("x.words", "y.words"))
     similar = pairs.join(x, "a").join(y, "b").where(shared >= threshold * (F.size("x.words") + F.size("y.words") - shared) - 1e-9)
@@ -127,9 +136,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int =
     """
     split = F.split("text", "\n")
     lines = docs.select("doc_id", F.posexplode(split).alias("line_no", "line")).withColumn("key", F.xxhash64(F.trim("line")))
-    lines = lines.where(F.size(F.split(F.trim("line"), r"\s+", min_words)) >= min_words)
     place = F.struct("doc_id", "line_no")
-    sketches = stored(_sketches(lines, _frequency_classes(docs), threshold), "line-sketches")
+    sketches = stored(_sketches(lines, _frequency_classes(docs), threshold), "line-sketches").where(F.col("n_words") >= min_words)
     first = stored(sketches.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies")), "lines")
     repeated = first.where("copies > 1")
     distinct = _joined_to_few(sketches, repeated, "key", "left", 4 * repeated.count()).where(F.col("place").isNull() | (place == F.col("place"))).drop("place", "copies")
