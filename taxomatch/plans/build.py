@@ -50,7 +50,14 @@ def record_table(export: DataFrame, raw_rules: DataFrame) -> DataFrame:
     return cw.with_ksic_prefixes(rec.prepare_records(export), cw.prepare_rules(raw_rules))
 
 
-def merge_records(spark: SparkSession, index_root: str, new_rows: DataFrame, raw_rules: DataFrame) -> DataFrame:
+def merge_records(
+    spark: SparkSession,
+    index_root: str,
+    new_rows: DataFrame,
+    raw_rules: DataFrame,
+    usable: DataFrame | None = None,
+    dim: int = vec.DEFAULT_DIM,
+) -> DataFrame:
     """Upsert newly arrived export rows into the stored records table.
 
     The first row of a patent number in source order keeps winning: a new
@@ -58,6 +65,10 @@ def merge_records(spark: SparkSession, index_root: str, new_rows: DataFrame, raw
     new rows are cleaned and mapped; stored rows are carried over. The
     merged table is committed as a new version of the records table and
     returned with action 'kept', 'inserted' or 'replaced'.
+
+    With ``usable`` vectors (see ``usable_vectors``), the same commit also
+    brings the record vectors and the list of texts without a vector up to
+    date, so that new records can be searched. Kept records keep their vector.
     """
     stored = index_store.read_index_table(spark, root=index_root, name="records")
     incoming = record_table(new_rows, raw_rules)
@@ -70,5 +81,12 @@ def merge_records(spark: SparkSession, index_root: str, new_rows: DataFrame, raw
     action = F.when(F.col("_had") == 0, "inserted").when(F.col("_w._new") == 0, "kept").otherwise("replaced")
     merged = best.select("record_id", *[F.col(f"_w.{c}").alias(c) for c in cols if c != "record_id"], action.alias("action"))
     merged = merged.select(*cols, "action").checkpoint(eager=True)
-    index_store.write_tables(spark, index_root, {"records": merged.drop("action")})
+    tables = {"records": merged.drop("action")}
+    if usable is not None:
+        index = index_store.open_index(spark, index_root)
+        changed = merged.where(F.col("action") != "kept")
+        vectors = index["record_vectors"].join(changed, "record_id", "left_anti")
+        tables["record_vectors"] = vectors.unionByName(vec.record_vectors(changed, vec.unit_vectors(usable), dim))
+        tables["misses"] = vec.embedding_misses(merged, index["items"], usable)
+    index_store.write_tables(spark, index_root, tables)
     return merged

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxomatch.operators import search
 from taxomatch.plans import build, jobs, stored
-from taxomatch.sources.tables import read_table
+from taxomatch.plans.matching import Matching
+from taxomatch.sources import index_store
+from taxomatch.sources.tables import INPUT_TABLES, read_table
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +51,20 @@ def test_requests(spark, small_dir, index_root):
     requests = read_table(spark, small_dir, "search_requests")
     want = jobs.serve_search_requests(spark, small_dir)
     assert rows(stored.serve_from_index(spark, index_root, requests).select(want.columns)) == rows(want)
+
+
+def test_merged_records_can_be_searched(spark, small_dir, index_root, tmp_path):
+    early = F.col("received_at") < F.to_timestamp(F.lit("2024-01-01 00:00:00"))
+    for name in INPUT_TABLES:
+        table = read_table(spark, small_dir, name)
+        (table.where(early) if name == "patent_export" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    root = str(tmp_path / "index")
+    build.build_match_index(spark, str(tmp_path), root).collect()
+    matching = Matching(spark, small_dir)
+    merged = build.merge_records(spark, root, matching.export.where(~early), matching.raw_rules, matching.usable)
+    assert {r["action"] for r in merged.select("action").distinct().collect()} >= {"kept", "inserted"}
+    want, got = (index_store.open_index(spark, path) for path in (index_root, root))
+    for name in ("records", "record_vectors", "misses"):
+        columns = want[name].columns
+        assert sorted(map(str, got[name].select(columns).collect())) == sorted(map(str, want[name].collect())), name
+    assert rows(stored.search_index(spark, root)) == rows(stored.search_index(spark, index_root))
