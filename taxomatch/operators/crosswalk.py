@@ -8,10 +8,11 @@ condition would need, and it returns exactly the same pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxomatch.functions import code_prefixes, expand_ksic_cell, pattern_to_prefix
+from taxomatch.operators.catalog import dense_number
 from taxomatch.operators.joins import broadcast_if_bounded
 
 
@@ -89,11 +90,11 @@ def minimal_prefixes(c) -> "F.Column":
 def order_rules_longest_first(rules: DataFrame) -> DataFrame:
     """Rules listed longest prefix first, equal lengths in sheet order.
 
-    Columns: position (1-based), src_pos, ipc_prefix, ksic_set. The rules
-    sheet is a bounded reference table, so one ordered window is fine here.
+    Columns: position (1-based), src_pos, ipc_prefix, ksic_set.
     """
-    w = Window.orderBy(F.length("ipc_prefix").desc(), F.col("src_pos"))
-    return rules.select(F.row_number().over(w).alias("position"), "src_pos", "ipc_prefix", "ksic_set")
+    ordered = rules.withColumn("_order", F.struct(-F.length("ipc_prefix"), "src_pos"))
+    numbered = dense_number(ordered, "_order", "_number")
+    return numbered.select((F.col("_number") + 1).cast("int").alias("position"), "src_pos", "ipc_prefix", "ksic_set")
 
 
 def nested_prefixes(rules: DataFrame) -> DataFrame:
