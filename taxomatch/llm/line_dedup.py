@@ -132,7 +132,8 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int =
     Earlier means a smaller doc_id or, within a document, a smaller line
     number. Lines of fewer than ``min_words`` words, such as blank ones, stay.
     Similarity is the Jaccard index of the distinct lower-case words. A null
-    text stays null, and rows that repeat a document are treated alike.
+    text stays null, and rows that repeat a document are treated alike. A row
+    without doc_id counts as the earliest and keeps its lines.
     """
     split = F.split("text", "\n")
     lines = docs.select("doc_id", F.posexplode(split).alias("line_no", "line")).withColumn("key", F.xxhash64(F.trim("line")))

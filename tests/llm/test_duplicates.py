@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Row
 
 from taxomatch.llm import decontamination, line_dedup, near_duplicates
 
@@ -58,6 +59,9 @@ def test_repeated_lines(spark):
     bases = [rng.choices(WORDS, k=rng.randrange(3, 40)) for _ in range(40)]
     texts = ["\n".join([" ".join(edited(rng, rng.choice(bases), rng.randrange(3))) for _ in range(rng.randrange(6))] + ["", "}"]) for _ in range(60)]
     texts += [None, "", texts[0], "a b c\na b c"]
+    large = rng.choices(WORDS, k=30)
+    texts += ["\n".join(" ".join(edited(rng, large, rng.randrange(6))) for _ in range(5)) for _ in range(40)]
+    texts += ["w1\tw2  w3\xa0w4 w5 w6\r", "W1 w2 w3 w4\tw5 w6", "\t\tw7 w8\r", "w9 w9 w9\n" * 3]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     seen: list[frozenset] = []
     want = {}
@@ -75,6 +79,12 @@ def test_repeated_lines(spark):
     assert {r["doc_id"]: r["text"] for r in line_dedup.deduplicate_lines(docs).collect()} == want
 
 
+def test_lines_of_rows_without_id_stay(spark):
+    docs = spark.createDataFrame([(None, "a b c d"), (5, "a b c d\ne f g"), (5, "a b c d\ne f g"), (6, "e f g")], "doc_id bigint, text string")
+    found = line_dedup.deduplicate_lines(docs).select("doc_id", "text", "n_removed").collect()
+    assert sorted(map(str, found)) == sorted(str(Row(doc_id=i, text=t, n_removed=n)) for i, t, n in [(None, "a b c d", 0), (5, "e f g", 1), (5, "e f g", 1), (6, "", 1)])
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(4)
     items = [rng.choices(WORDS, k=rng.randrange(12, 60)) for _ in range(50)]
