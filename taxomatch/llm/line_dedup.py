@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from taxomatch.llm.tables import stored
 
 #: White space that separates words as a space does.
-OTHER_SPACES = "\t\x0b\f\r\xa0"
+OTHER_SPACES = "\t\x0b\f\r\xa0\u3000"
 #: Counters of the word frequencies. Words that share one count as common, which costs time but no match.
 COUNTERS = 1 << 16
 #: Bits of a word's hash that follow its frequency class in the sort key.
@@ -110,7 +110,7 @@ def later_matches(lines: DataFrame, sketches: DataFrame, places: DataFrame, thre
     settles most lines of a large group, and the join then leaves out pairs
     of settled lines.
     """
-    ends = sketches.select("key", "n", "parities", F.struct("doc_id", "line_no").alias("place"), F.explode("ends").alias("end"))
+    ends = sketches.select("key", "n", "parities", F.struct("doc_id", "line_no").alias("place"), F.explode(F.array_distinct("ends")).alias("end"))
     earliest = ends.groupBy("end").agg(F.min(F.struct("place", "key", "n", "parities")).alias("first"), F.count(F.lit(1)).alias("lines"))
     a = earliest.where("lines > 1").select("end", "first.*").alias("a")
     near = a.join(ends.alias("b"), (F.col("a.end") == F.col("b.end")) & (F.col("a.key") != F.col("b.key")) & _may_match(threshold))
@@ -126,11 +126,12 @@ def later_matches(lines: DataFrame, sketches: DataFrame, places: DataFrame, thre
     return settled.union(found).distinct()
 
 
-def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1) -> DataFrame:
     """``docs`` (doc_id, text) without the lines that match an earlier one: doc_id, text, n_lines and n_removed.
 
     Earlier means a smaller doc_id or, within a document, a smaller line
-    number. Lines of fewer than ``min_words`` words, such as blank ones, stay.
+    number. Lines of fewer than ``min_words`` words stay, by default only blank
+    ones. A line in a script without spaces is one word, so its copies match.
     Similarity is the Jaccard index of the distinct lower-case words. A null
     text stays null, and rows that repeat a document are treated alike. A row
     without doc_id counts as the earliest and keeps its lines.

@@ -62,6 +62,7 @@ def test_repeated_lines(spark):
     large = rng.choices(WORDS, k=30)
     texts += ["\n".join(" ".join(edited(rng, large, rng.randrange(6))) for _ in range(5)) for _ in range(40)]
     texts += ["w1\tw2  w3\xa0w4 w5 w6\r", "W1 w2 w3 w4\tw5 w6", "\t\tw7 w8\r", "w9 w9 w9\n" * 3]
+    texts += ["Yes.\nw1 w2\n本サイトの内容の無断転載を禁じます。\n\u3000", "yes.\nw2 w1\nw1 w3\n本サイトの内容の無断転載を禁じます。\n\u3000"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     seen: list[frozenset] = []
     want = {}
@@ -69,7 +70,7 @@ def test_repeated_lines(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = frozenset(line.lower().split())
-            if len(line.split()) >= 3:
+            if words:
                 match = any(len(words & s) >= 0.8 * len(words | s) for s in seen)
                 seen.append(words)
                 if match:
