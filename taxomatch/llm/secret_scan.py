@@ -73,8 +73,8 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     """Findings of every row of ``versions`` (path, text): path, blob and ``findings``.
 
     ``findings`` holds (kind, start, end) by start, then by the order of the
-    rules. A null text is scanned as an empty one. Paths may repeat; each row
-    gets its findings. The ledger at ``ledger_path`` is created if missing.
+    rules. A null text is scanned as an empty one. Paths may repeat or be null;
+    each row gets its findings. The ledger at ``ledger_path`` is created if missing.
     """
     rows = versions.select("path", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
     ledger = _ledger(versions, ledger_path)
@@ -89,7 +89,9 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
         F.when(F.array_contains("todo", r.kind), F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), spans_of(F.col("text"), r).alias("spans")))
         for r in rules
     ])
-    scanned = rows.join(unseen, ["blob", "path"]).select("blob", F.explode(F.filter(scans, lambda x: x.isNotNull())).alias("x"))
+    # The path of a text may be null.
+    same = (F.col("row.blob") == F.col("new.blob")) & F.col("row.path").eqNullSafe(F.col("new.path"))
+    scanned = rows.alias("row").join(unseen.alias("new"), same).select("row.blob", F.explode(F.filter(scans, lambda x: x.isNotNull())).alias("x"))
     scanned.select("blob", "x.*").write.mode("append").parquet(ledger_path)
 
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.kind), F.lit(i))])
