@@ -15,6 +15,16 @@ from taxomatch.llm.tables import read_table, stored
 SHARDS = 8
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` for each row, as a doc_id may be null or repeat. Stored, so that all readers see the same keys."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """Keys and texts, as (doc_id, text)."""
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity score reaches 0.7."""
     scored = toxicity.score_documents(docs, read_table(spark, sf_dir, "labels"))
@@ -22,16 +32,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest doc_id in each class of near duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    kept = found.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document in each class of near duplicates: that of smallest doc_id, or one without if none has any."""
+    keyed = _keyed(docs)
+    found = near_duplicates.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("row_key"), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = found.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("class_id").agg(F.min(order).alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark passage."""
-    hits = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(hits.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    hits = decontamination.find_passages(_by_key(keyed), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(hits.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +55,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the shard of each document and its position in it."""
-    placed = sharding.shard_documents(docs, shards=SHARDS).select("doc_id", "shard", "slot")
-    return docs.join(placed, "doc_id")
+    keyed = _keyed(docs)
+    placed = sharding.shard_documents(_by_key(keyed), shards=SHARDS).select(F.col("doc_id").alias("row_key"), "shard", "slot")
+    return keyed.join(placed, "row_key").select(*docs.columns, "shard", "slot")
 
 
 STAGES = [
