@@ -48,8 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring down sources that dominate: 95 % of the tokens, dealt by size to the power 0.9, none twice."""
-    mixed = mixing.mix_sources(docs, mixing.document_form(F.col("text")), F.pow("tokens", F.lit(0.9)), budget_share=0.95, max_epochs=1.0)
+    """Bring down sources that hold more than their share by size to the power 0.9. Balanced sources lose nothing."""
+    mixed = mixing.mix_sources(docs, mixing.document_form(F.col("text")), F.pow("tokens", F.lit(0.9)), budget_share=None, max_epochs=1.0)
     return mixed.select(docs.columns)
 
 

@@ -44,12 +44,19 @@ def leaf_budgets(leaves: DataFrame, budget: float, max_epochs: float) -> DataFra
     return leaves.join(above, list(LEVELS))
 
 
-def mix_sources(docs: DataFrame, domain: Column, weight: Column, budget_share: float = 1.0, max_epochs: float = 1.0, seed: int = 7, tokens: Column | None = None) -> DataFrame:
+def _even_tokens(leaves: DataFrame, weight: Column) -> float:
+    """Tokens that sources hold within their shares by ``weight``: all of them if the sources are balanced."""
+    sources = leaves.groupBy("source").agg(F.sum("tokens").alias("tokens")).withColumn("weight", weight.cast("double"))
+    tokens, weights = sources.agg(F.sum("tokens"), F.sum("weight")).first()
+    return sources.agg(F.sum(F.least("tokens", F.col("weight") * (tokens / weights)))).first()[0] if weights else 0.0
+
+
+def mix_sources(docs: DataFrame, domain: Column, weight: Column, budget_share: float | None = 1.0, max_epochs: float = 1.0, seed: int = 7, tokens: Column | None = None) -> DataFrame:
     """Rows of ``docs`` chosen so that sources get token shares by ``weight``; adds ``mix_epoch`` (from 0).
 
     ``weight`` is a column of a source's ``tokens``; ``budget_share`` is the
-    budget as a share of all tokens and ``max_epochs`` the most passes over a
-    source. A document holds ``tokens``, by default a quarter of its UTF-8
+    budget as a share of all tokens, or None for all but those that sources hold
+    beyond their shares by weight; ``max_epochs`` is the most passes over a source. A document holds ``tokens``, by default a quarter of its UTF-8
     bytes, and counts whole: the last one is kept if more than half of it fits.
     Null languages, sources and domains form groups of their own, null texts
     hold no tokens, and repeated rows are separate documents.
@@ -60,7 +67,7 @@ def mix_sources(docs: DataFrame, domain: Column, weight: Column, budget_share: f
     keyed = docs.select(F.struct(*[docs[c] for c in columns]).alias("doc"), F.coalesce(size, F.lit(0)).cast("bigint").alias("tokens"), *[F.coalesce(c.cast("string"), F.lit("\0")).alias(k) for k, c in path.items()], F.xxhash64("doc_id").alias("key"))
     leaves = keyed.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").withColumn("weight", weight.cast("double"))
     leaves = stored(leaves, "mix-sources")
-    budget = budget_share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
+    budget = _even_tokens(leaves, weight) if budget_share is None else budget_share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
     plan = stored(
         leaf_budgets(leaves, budget, max_epochs)
         .withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))

@@ -1,8 +1,9 @@
-"""Stages of the corpus pipeline on documents whose doc_id is null or repeats."""
+"""Stages of the corpus pipeline lose no documents that they should keep, also if a doc_id is null or repeats."""
 
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from taxomatch.llm.tables import scratch_path
@@ -41,3 +42,14 @@ def test_every_document_gets_one_shard(spark):
     found = placed.collect()
     assert sorted(str((r["doc_id"], r["text"])) for r in found) == sorted(map(str, rows))
     assert len({(r["shard"], r["slot"]) for r in found}) == len(rows)
+
+
+def test_mixing_takes_only_from_sources_above_their_share(spark):
+    def left(sources):
+        docs = spark.createDataFrame([(i, "word " * (20 + 300 * (i // 2 % 3)), "en", s) for i, s in enumerate(sources)], DOCS)
+        return Counter(r["source"] for r in corpus_pipeline.mix(spark, docs, "").collect())
+
+    assert left(["a"] * 120) == {"a": 120}
+    assert left(["a", "b"] * 60) == {"a": 60, "b": 60}
+    uneven = left(["a"] * 1140 + ["b"] * 60)
+    assert uneven["b"] >= 58 and 1000 < uneven["a"] < 1140
