@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that stems, label model and classifier are fitted on, at most.
+#: Labelled documents that label model and classifier are fitted on, at most. Stems are counted over all.
 TRAINING_ROWS = 20_000
+#: Most labels that are sent to every task.
+BROADCAST_LABELS = 2_000_000
 MAX_STEMS = 1_000
 STEM_LENGTHS = range(4, 9)
 #: A stem is taken if it marks toxic documents this often more, at this log-likelihood ratio (p below 0.000001).
@@ -74,30 +76,29 @@ def _features(stems: list[str]) -> Features:
     return Features(words, places, np.array(voter + [len(LEXICONS) + STEM_VOTERS]))
 
 
-def telling_stems(sample: DataFrame) -> list[str]:
-    """Word beginnings that mark toxic documents in ``sample`` (text, toxic), none the beginning of another."""
+def telling_stems(labelled: DataFrame) -> list[str]:
+    """Word beginnings that mark toxic documents in ``labelled`` (text, toxic), none the beginning of another."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
 
     def beginnings(n: int) -> Column:
         return F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.substring(w, 1, n))
 
     starts = F.array_distinct(F.flatten(F.array(*[beginnings(n) for n in STEM_LENGTHS])))
-    stems = sample.select("toxic", F.explode(starts).alias("stem"))
-    often = stems.where("toxic = 1").groupBy("stem").agg(F.count(F.lit(1)).alias("n1")).where("n1 >= 4")
-    clean = stems.where("toxic = 0").join(often.select("stem"), "stem").groupBy("stem").agg(F.count(F.lit(1)).alias("n0"))
-    counts = sample.groupBy("toxic").count().collect()
+    stems = labelled.select("toxic", F.explode(starts).alias("stem"))
+    often = stems.groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("n1"), F.count_if(F.col("toxic") == 0).alias("n0")).where("n1 >= 4")
+    counts = labelled.groupBy("toxic").count().collect()
     total = {t: c for t, c in counts}
     t1, t0 = float(total.get(1, 0)), float(total.get(0, 0))
     if not t1 or not t0:
         return []
-    n1, n0 = F.col("n1"), F.coalesce("n0", F.lit(0))
+    n1, n0 = F.col("n1"), F.col("n0")
     rate = (n1 + n0) / (t1 + t0)
 
     def part(n: Column, expected: Column) -> Column:
         return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
 
     evidence = 2 * (part(n1, rate * t1) + part(n0, rate * t0))
-    found = often.join(clean, "stem", "left").where(n1 / t1 >= LIFT * (n0 + 0.5) / t0).select("stem", evidence.alias("evidence"))
+    found = often.where(n1 / t1 >= LIFT * (n0 + 0.5) / t0).select("stem", evidence.alias("evidence"))
     rows = found.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "stem").limit(MAX_STEMS).collect()
     known = {r["stem"] for r in rows}
     return sorted(s for s in known if not any(s[:n] in known for n in range(min(STEM_LENGTHS), len(s))))
@@ -144,10 +145,12 @@ def linear_classifier(x: np.ndarray, y: np.ndarray, ridge: float = 0.02) -> np.n
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Features, np.ndarray]:
     """Features and weights, learned from labelled documents that are not held out."""
-    toxic = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = toxic.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").select("text", "toxic").persist()
-    features = _features(telling_stems(sample))
+    toxic = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out(F.col("doc_id")))
+    texts = docs.select("doc_id", "text").where("text is not null")
+    labelled = texts.join(F.broadcast(toxic) if toxic.count() <= BROADCAST_LABELS else toxic, "doc_id").select("text", "toxic")
+    chosen = toxic.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    features = _features(telling_stems(labelled))
     n = len(features.voter)
 
     def look(batches):
@@ -155,7 +158,6 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[Features, np.ndarray]:
             yield pd.DataFrame({"toxic": batch["toxic"], "hits": [features.of(t) for t in batch["text"]]})
 
     rows = sample.mapInPandas(look, "toxic int, hits array<int>").limit(2 * TRAINING_ROWS).toPandas()
-    sample.unpersist()
     x = np.zeros((len(rows), n), np.float32)
     for i, hits in enumerate(rows["hits"]):
         x[i, hits] = 1
