@@ -41,9 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage."""
+    """Drop the documents that hold a benchmark passage of five words or more; shorter ones are common phrases."""
     keyed = _keyed(docs)
-    hits = decontamination.find_passages(_by_key(keyed), read_table(spark, sf_dir, "benchmark"))
+    hits = decontamination.find_passages(_by_key(keyed), read_table(spark, sf_dir, "benchmark")).where("end_word - first_word + edits >= 5")
     return keyed.join(hits.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 

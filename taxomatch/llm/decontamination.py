@@ -5,7 +5,8 @@ distance agree at many coordinates. Sampled coordinates are the keys of
 repeated hash tables, which propose an item for each item-sized window of a
 document, and the exact word edit distance decides. Before that, windows with
 too few word trigrams of the benchmark to be within the allowed distance of any
-item are passed over; the q-gram lemma makes that step lossless.
+item are passed over; the q-gram lemma makes that step lossless. Lengths for
+which it asks for no shared trigram skip that step.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from taxomatch.llm.words import normal_words, windows, word_hashes
 
-#: Shorter items name no passage of their own and are left out.
+#: Shorter items are only found word for word.
 MIN_WORDS = 5
 #: Coordinates in the key of a hash table, and tables that sample one embedding.
 SAMPLED, TABLES_PER_WALK = 3, 16
@@ -100,7 +101,7 @@ class Benchmark:
                 self.tables[length].append([(keys[order], members[order]) for keys, order in orders])
 
     def edits(self, length: int) -> int:
-        return int(self.max_edits * length)
+        return int(self.max_edits * length) if length >= MIN_WORDS else 0
 
     def _embeddings(self, length: int) -> int:
         """Embeddings needed for the recall, measured on random runs with the allowed number of edits."""
@@ -125,9 +126,10 @@ class Benchmark:
     def search(self, texts: list[np.ndarray]) -> Iterator[tuple]:
         """(position of the text, item id, first word, end, edits) of the best place of each item in each text."""
         gap = np.zeros(1, np.uint64)
-        words = np.concatenate([x for text in texts for x in (text, gap)])
+        # With one more gap, a trigram starts at each word.
+        words = np.concatenate([x for text in texts for x in (text, gap)] + [gap])
         first = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
-        if len(words) < MIN_WORDS:
+        if len(words) < 3:
             return
         grams = windows(words, 3)
         at = np.minimum(np.searchsorted(self.trigrams, grams), len(self.trigrams) - 1)
@@ -135,10 +137,12 @@ class Benchmark:
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
 
         def dense(start: np.ndarray, length: int, needed: int) -> np.ndarray:
+            if needed <= 0:
+                return start
             until = np.minimum(start + length + self.edits(length) - 2, len(grams))
             return start[total[until] - total[start] >= needed]
 
-        least = {length: max(1, length - 2 - 3 * self.edits(length)) for length in self.tables}
+        least = {length: max(0, length - 2 - 3 * self.edits(length)) for length in self.tables}
         near_any = dense(np.arange(len(grams)), max(least), min(least.values()))
         for length, embeddings in self.tables.items():
             edits, needed = self.edits(length), least[length]
@@ -187,7 +191,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2)
     ``max_edits`` * n word edits; each document gives the best place per item.
     Words are split at white space and compared in lower case. Null and empty
     texts hold nothing, repeated items with one text are all reported, and items
-    (item_id, text) of fewer than five words are left out.
+    (item_id, text) of fewer than five words are only found word for word.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
@@ -195,11 +199,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2)
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
         hashes = [word_hashes(normal_words(t)) for t in rows["text"]]
-        long = [i for i, h in enumerate(hashes) if len(h) >= MIN_WORDS]
-        if not long:
+        held = [i for i, h in enumerate(hashes) if len(h)]
+        if not held:
             continue
         # Part of the function, which Spark sends to workers that lack this package too.
-        items_held = Benchmark([int(rows["item_id"].iloc[i]) for i in long], [hashes[i] for i in long], max_edits)
+        items_held = Benchmark([int(rows["item_id"].iloc[i]) for i in held], [hashes[i] for i in held], max_edits)
 
         def search(batches: Iterator[pd.DataFrame], held=items_held) -> Iterator[pd.DataFrame]:
             for batch in batches:

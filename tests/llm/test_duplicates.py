@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
@@ -86,6 +87,21 @@ def test_lines_of_rows_without_id_stay(spark):
     assert sorted(map(str, found)) == sorted(str(Row(doc_id=i, text=t, n_removed=n)) for i, t, n in [(None, "a b c d", 0), (5, "e f g", 1), (5, "e f g", 1), (6, "", 1)])
 
 
+def test_short_benchmark_items(spark):
+    benchmark = spark.createDataFrame([(1, "a b c d e"), (2, "f g h i"), (3, "j k"), (4, "l"), (5, "")], "item_id bigint, text string")
+    texts = ["x x", "a b c d e", "f g h i", "x f g y i", "x j k", "j x k", "L", "l x", "x x", "", "x l"]
+    found = decontamination.find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1, 0, 5, 0), (2, 2, 0, 4, 0), (4, 3, 1, 3, 0), (6, 4, 0, 1, 0), (7, 4, 0, 1, 0), (10, 4, 1, 2, 0)]
+
+
+def test_five_words_with_the_middle_one_changed():
+    rng = np.random.default_rng(1)
+    items = list(rng.integers(1, 1 << 62, (400, 5)).astype(np.uint64))
+    texts = [np.concatenate([x[:2], [np.uint64(k + 1)], x[3:]]) for k, x in enumerate(items)]
+    found = {(text, item) for text, item, *_ in decontamination.Benchmark(list(range(400)), items, 0.2).search(texts)}
+    assert found <= {(k, k) for k in range(400)} and len(found) >= 0.9 * 400
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(4)
     items = [rng.choices(WORDS, k=rng.randrange(12, 60)) for _ in range(50)]
@@ -100,6 +116,7 @@ def test_benchmark_passages(spark):
             want |= {(i, k)} | ({(i, 92)} if k == 0 else set())
         docs.append((i, " ".join(words)))
     docs += [(200, None), (201, "")]
+    want |= {(i, 91) for i, text in docs if " w1 w2 " in f" {text} "}
     found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(benchmark, "item_id bigint, text string")).collect()
     got = {(r["doc_id"], r["item_id"]) for r in found}
     assert not got - want and len(got) >= 0.98 * len(want)
