@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxomatch.llm import decontamination, line_dedup, main_text, mixing, near_duplicates, secret_scan, sharding, topk, toxicity, warc
+from taxomatch.llm import (
+    decontamination,
+    divergence,
+    line_dedup,
+    main_text,
+    mixing,
+    near_duplicates,
+    personal_data,
+    secret_scan,
+    sharding,
+    topk,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from taxomatch.llm.tables import read_table, scratch_path, stored
 
 
@@ -73,3 +87,34 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that match an earlier line of the corpus."""
     return line_dedup.deduplicate_lines(read_table(spark, folder, "documents"))
+
+
+def audit_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of a language diverge from each other, and the 200 terms that set each apart."""
+    found = divergence.audit_sources(read_table(spark, folder, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every vector, with its error and that of all vectors with the same label."""
+    vectors = read_table(spark, folder, "embeddings")
+    whole = topk.integer_vectors(vectors, "label").withColumn("v", F.col("v").cast("array<bigint>"))
+    codes, books = vector_codes.compress(whole)
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("numbers", lambda n: F.lower(F.lpad(F.hex(n), 2, "0"))), "")
+    same = F.col("c.label").eqNullSafe(F.col("l.label"))
+    return codes.alias("c").join(by_label.alias("l"), same).select("vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans, their digest and the highest score."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    base = [d.kind for d in personal_data.DETECTORS if d.certain]
+
+    def joined(findings):
+        return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    counts = [F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in base]
+    certain = F.filter("findings", lambda x: x["kind"].isin(base))
+    return found.select("doc_id", *counts, F.sha2(joined(certain), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"), F.array_max(F.transform("findings", lambda x: x["score"])).alias("top_score"))

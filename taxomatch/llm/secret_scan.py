@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start:bigint,end:bigint>>"
+from taxomatch.llm.spans import SPANS, bound, spans
 
 
 @dataclass(frozen=True)
@@ -36,27 +36,11 @@ RULES = (
 
 
 def spans_of(text: Column, rule: Rule) -> Column:
-    """Leftmost non-overlapping matches as (start, end), in code points, end exclusive.
-
-    The text between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
-    """
-    pattern = F.lit(rule.pattern)
-    between = F.transform(F.split(text, rule.pattern, -1), F.length)
-    hits = F.arrays_zip(
-        between.alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("size"),
-        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("checked"),
-    )
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("found"))
-
-    def step(state: Column, hit: Column) -> Column:
-        begin = state["at"] + hit["gap"]
-        end = begin + F.coalesce(hit["size"], F.lit(0))
-        span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(hit["checked"] >= rule.min_length, F.concat(state["found"], span)).otherwise(state["found"]).alias("found"))
-
-    return F.when(text.rlike(rule.pattern), F.aggregate(hits, start, step)["found"]).otherwise(F.array().cast(SPANS))
+    """Leftmost non-overlapping matches as (start, end), in code points, end exclusive."""
+    hits = bound(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), lambda hits: spans(F.split(text, rule.pattern, -1), hits))
+    checked = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
+    long_enough = F.filter(F.arrays_zip(hits.alias("span"), checked.alias("checked")), lambda x: F.length(x["checked"]) >= rule.min_length)
+    return F.when(text.rlike(rule.pattern), F.transform(long_enough, lambda x: x["span"])).otherwise(F.array().cast(SPANS))
 
 
 def _ledger(versions: DataFrame, path: str) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 SVD_ROWS = 10_000
 
 
-def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """Rows (vec_id, v) with v = floor(scale * x) as whole doubles; vectors that are null or hold null or non-finite components are left out."""
+def integer_vectors(vectors: DataFrame, *others: str, scale: int = 1024) -> DataFrame:
+    """Rows (vec_id, ``others``, v) with v = floor(scale * x) as whole doubles; vectors that are null or hold null or non-finite components are left out."""
     x = F.transform("embedding", lambda c: c.cast("double"))
     bad = F.exists(x, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & ~bad).select("vec_id", F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v"))
+    return vectors.where(F.col("embedding").isNotNull() & ~bad).select("vec_id", *others, F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v"))
 
 
 def _matrix(rows: pd.Series, dim: int) -> np.ndarray:
