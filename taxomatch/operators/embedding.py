@@ -1,16 +1,18 @@
 """Embedding texts through a pluggable provider, and keeping the store current.
 
 A provider turns a list of texts into a float32 matrix. It is given to the
-jobs as a picklable object with ``client(credential)``; each Spark task
-creates its own client with the credential its partition is assigned, so
-requests spread over several credentials and the credentials themselves
-are read on the executors, never carried in a column or a plan.
-
-Requests go out in batches (256 texts by default). A failing batch is
-retried on the same credential up to ``max_attempts`` attempts in total,
-waiting ``min(60, 2 ** attempt + 0.5)`` seconds between attempts; after the
-last failure the task fails. Spark may rerun tasks, so a text can be sent
-more than once; the store resolves repeated keys when it is read.
+jobs as a picklable object with ``client(credential, settings)``; a client
+gets the model, the vector size and the timeout from the settings. Batches
+of texts are dealt over the credentials, so that all are busy at once, and
+the credentials themselves are read on the executors, never carried in a
+column or a plan.
+
+A failing batch is sent up to ``max_attempts`` times in all, on the same
+credential, with a wait of ``min(60, 2 ** attempt + 0.5)`` seconds between
+attempts. Each attempt is a job over the batches still open, and its outcomes
+are stored as rows. So a failure never makes Spark rerun a task, and a task
+that is rerun for another reason repeats one attempt, not all of them. The
+store resolves keys that were written twice when it is read.
 """
 
 from __future__ import annotations
@@ -23,15 +25,16 @@ import os
 import sys
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxomatch.operators.workers import ship_by_value
+from taxomatch.sources.storage import new_output_dir, shared_dir
 
 
 @dataclass(frozen=True)
@@ -49,17 +52,14 @@ class EmbeddingSettings:
 
 class HashingProvider:
     """A deterministic, offline provider: signed feature hashing of the
-    text's words and character trigrams into ``dim`` buckets.
+    text's words and character trigrams into the buckets of a vector.
 
     It is lexical, so it says nothing about meaning; it lets the pipeline
     run and be tested without a hosted model.
     """
 
-    def __init__(self, dim: int):
-        self.dim = dim
-
-    def client(self, credential: str):
-        dim = self.dim
+    def client(self, credential: str, settings: EmbeddingSettings):
+        dim = settings.dim
 
         def embed(texts: list[str]) -> np.ndarray:
             out = np.zeros((len(texts), dim), dtype=np.float32)
@@ -79,61 +79,95 @@ def retry_wait(attempt: int) -> float:
     return min(60.0, 2.0**attempt + 0.5)
 
 
-def call_with_retries(embed, texts: list[str], max_attempts: int, sleep=time.sleep) -> np.ndarray:
-    """Call ``embed(texts)``; retry failures, with no wait after the last one."""
-    last = None
-    for attempt in range(max_attempts):
-        try:
-            out = np.asarray(embed(texts), dtype=np.float32)
-            if out.shape[0] != len(texts):
-                raise ValueError(f"provider returned {out.shape[0]} vectors for {len(texts)} texts")
-            if not np.isfinite(out).all():
-                raise ValueError("provider returned a vector with a value that is not a number")
-            return out
-        except Exception as err:
-            last = err
-            if attempt + 1 < max_attempts:
-                sleep(retry_wait(attempt))
-    raise RuntimeError(f"embedding failed after {max_attempts} attempts: {last}")
+def checked_vectors(embed, texts: list[str], dim: int) -> np.ndarray:
+    """What ``embed`` returns for ``texts``; fails unless it is one finite vector of ``dim`` elements each."""
+    out = np.asarray(embed(texts), dtype=np.float32)
+    if out.shape != (len(texts), dim):
+        raise ValueError(f"provider returned an array of shape {out.shape} for {len(texts)} texts and {dim} elements")
+    if not np.isfinite(out).all():
+        raise ValueError("provider returned a vector with a value that is not a number")
+    return out
 
 
-def embed_batches(batches, provider, settings: EmbeddingSettings, sleep=time.sleep):
-    """mapInArrow body: (text_sha256, text) batches in, (text_sha256, embedding) out.
+# A batch is numbered by its task and its place in it.
+_TASK = 1 << 33
 
-    Empty texts get a zero vector without a request.
-    """
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx is not None else 0
-    embed = provider.client(settings.credentials[part % len(settings.credentials)])
-    for batch in batches:
-        keys = batch.column("text_sha256").to_pylist()
-        texts = batch.column("text").to_pylist()
-        vectors = np.zeros((len(texts), settings.dim), dtype=np.float32)
-        todo = [i for i, t in enumerate(texts) if t]
-        for start in range(0, len(todo), settings.batch_size):
-            idx = todo[start : start + settings.batch_size]
-            vectors[idx] = call_with_retries(embed, [texts[i] for i in idx], settings.max_attempts, sleep)
-        values = pa.array(vectors.ravel(), pa.float32())
-        offsets = pa.array(np.arange(0, len(texts) * settings.dim + 1, settings.dim, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.ListArray.from_arrays(offsets, values)], names=["text_sha256", "embedding"])
 
-
-def embed_texts(texts: DataFrame, provider, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:
-    """One vector per (text_sha256, text) row: text_sha256, embedding.
+def in_batches(texts: DataFrame, settings: EmbeddingSettings) -> DataFrame:
+    """``texts`` (text_sha256, text) with their ``batch``, stored so that every attempt sees the same batches.
 
     Rows are spread over ``settings.tasks`` tasks (default: the session's
-    shuffle partitions); each task uses one credential, chosen by its
-    partition number.
+    shuffle partitions).
     """
-    ship_by_value(sys.modules[__name__])
     spark = texts.sparkSession
+    shared_dir(spark)
     n = settings.tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.select("text_sha256", "text").repartition(n, "text_sha256")
+    placed = texts.select("text_sha256", "text").repartition(n, "text_sha256").withColumn("_at", F.monotonically_increasing_id())
+    place = F.floor(F.col("_at") % _TASK / settings.batch_size)
+    return placed.select("text_sha256", "text", (F.shiftright("_at", 33) * _TASK + place).alias("batch")).checkpoint(eager=True)
+
+
+_OUTCOMES = "batch bigint, text_sha256 string, embedding array<float>, error string"
+
+
+def _send(rows: DataFrame, provider, settings: EmbeddingSettings) -> DataFrame:
+    """One attempt for each batch of ``rows``: batch, text_sha256, and embedding or error. Empty texts get zeros without a request."""
+    ship_by_value(sys.modules[__name__])
+
+    def run(arrow: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clients = {}
+        lines = (row for part in arrow for row in zip(*(part.column(c).to_pylist() for c in ("batch", "text_sha256", "text"))))
+        for batch, group in itertools.groupby(lines, key=lambda row: row[0]):
+            _, keys, texts = zip(*group)
+            credential = settings.credentials[batch // _TASK % len(settings.credentials)]
+            vectors, error = np.zeros((len(texts), settings.dim), dtype=np.float32), None
+            todo = [i for i, t in enumerate(texts) if t]
+            try:
+                if todo:
+                    if credential not in clients:
+                        clients[credential] = provider.client(credential, settings)
+                    vectors[todo] = checked_vectors(clients[credential], [texts[i] for i in todo], settings.dim)
+            except Exception as err:
+                error = f"{type(err).__name__}: {err}"
+            found = list(vectors) if error is None else [None] * len(texts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([batch] * len(texts), pa.int64()), pa.array(keys, pa.string()), pa.array(found, pa.list_(pa.float32())), pa.array([error] * len(texts), pa.string())],
+                names=["batch", "text_sha256", "embedding", "error"],
+            )
+
+    return rows.select("batch", "text_sha256", "text").mapInArrow(run, _OUTCOMES)
+
+
+def send_until_done(rows: DataFrame, provider, settings: EmbeddingSettings, sleep=time.sleep) -> tuple[DataFrame, DataFrame]:
+    """Send the batches of ``rows``, and those that fail again, up to ``max_attempts`` times in all.
+
+    Returns the stored outcomes of the batches that worked and of those that
+    finally failed.
+    """
+    spark = rows.sparkSession
+    root = new_output_dir(spark, "embedding-attempts")
+    for attempt in range(settings.max_attempts):
+        if attempt:
+            sleep(retry_wait(attempt - 1))
+            still_open = failed.select("batch").distinct()
+            rows = rows.join(still_open, "batch", "left_semi").repartition("batch").sortWithinPartitions("batch")
+        _send(rows, provider, settings).write.parquet(f"{root}/attempt={attempt}")
+        failed = spark.read.schema(_OUTCOMES).parquet(f"{root}/attempt={attempt}").where("error is not null")
+        if failed.isEmpty():
+            break
+    return spark.read.schema(f"{_OUTCOMES}, attempt int").parquet(root).where("error is null").select("batch", "text_sha256", "embedding"), failed
 
-    def run(batches):
-        return embed_batches(batches, provider, settings)
 
-    return spread.mapInArrow(run, "text_sha256 string, embedding array<float>")
+def _fail(failed: DataFrame, settings: EmbeddingSettings) -> None:
+    for row in failed.select("error").limit(1).collect():
+        raise RuntimeError(f"embedding failed after {settings.max_attempts} attempts: {row['error']}")
+
+
+def embed_texts(texts: DataFrame, provider, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:
+    """One vector per (text_sha256, text) row: text_sha256, embedding. Fails if a batch fails after its last attempt."""
+    found, failed = send_until_done(in_batches(texts, settings), provider, settings)
+    _fail(failed, settings)
+    return found.select("text_sha256", "embedding")
 
 
 # The store -------------------------------------------------------------------
@@ -159,6 +193,15 @@ def read_store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(os.path.join(root, VECTORS)), spark.read.parquet(os.path.join(root, COMMITS))
 
 
+def commit_chunks(spark: SparkSession, root: str, run_id: str, settings: EmbeddingSettings, sizes: dict[int, int], started: datetime.datetime) -> None:
+    """Record written chunks, given as rows by chunk_id, in the commit log; all of them or none."""
+    if not sizes:
+        return
+    now = datetime.datetime.now(datetime.timezone.utc)
+    rows = [(chunk_id, run_id, settings.model, settings.dim, n, started, now) for chunk_id, n in sizes.items()]
+    spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, COMMITS))
+
+
 def refresh_store(
     spark: SparkSession,
     root: str,
@@ -167,59 +210,52 @@ def refresh_store(
     settings: EmbeddingSettings = EmbeddingSettings(),
     force: bool = False,
     chunk_rows: int = 50_000,
+    chunks_at_once: int = 16,
     fail_after_chunks: int | None = None,
 ) -> tuple[DataFrame, StoreRun]:
     """Bring the store at ``root`` up to date for ``texts`` (text_sha256, text).
 
     Keys that already have a usable vector of this model and size are
-    reused; the others are split into chunks by a hash of the key, and each
-    chunk is embedded, appended to the store and then recorded in the
-    commit log. A chunk that fails commits nothing, and a rerun sends only
-    the keys still without a usable vector. With ``force`` every key is
-    sent again. Returns text_sha256 and status ('reused' or 'embedded'),
-    plus a summary of the run. ``fail_after_chunks`` stops the run after
-    that many chunks, to rehearse an interruption.
+    reused; the others are split into chunks of whole batches. Several chunks
+    are embedded at once, appended to the store and then recorded in the
+    commit log. A chunk with a batch that finally fails commits nothing, the
+    run fails after the other chunks of its turn are committed, and a rerun
+    sends only the keys still without a usable vector. With ``force`` every
+    key is sent again. Returns text_sha256 and status ('reused' or
+    'embedded'), plus a summary of the run. ``fail_after_chunks`` stops the
+    run after that many chunks, to rehearse an interruption.
     """
     from taxomatch.operators.vectors import usable_vectors
 
     store, commits = read_store(spark, root)
     before = usable_vectors(store, commits, settings.model, settings.dim).select("text_sha256").checkpoint(eager=True)
     keys = texts.where(F.col("text") != "").select("text_sha256", "text").dropDuplicates(["text_sha256"])
-    todo = keys if force else keys.join(before, "text_sha256", "left_anti")
-    todo = todo.checkpoint(eager=True)
-    n_todo = todo.count()
-    n_chunks = max(1, math.ceil(n_todo / chunk_rows)) if n_todo else 0
+    todo = in_batches(keys if force else keys.join(before, "text_sha256", "left_anti"), settings)
+    n_chunks = math.ceil(todo.count() / chunk_rows)
     run = StoreRun(run_id=f"run-{int(time.time() * 1000)}")
-    chunked = todo.withColumn("_chunk", F.pmod(F.xxhash64("text_sha256"), F.lit(max(n_chunks, 1))))
-    for c in range(n_chunks):
-        if fail_after_chunks is not None and c >= fail_after_chunks:
-            raise RuntimeError(f"run stopped after {c} chunks")
-        # Never used before, so rows that an interrupted run left behind stay uncommitted.
-        chunk_id = uuid.uuid4().int >> 65
-        started = F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp")
-        part = chunked.where(F.col("_chunk") == c).select("text_sha256", "text")
-        vectors = embed_texts(part, provider, settings).select(
-            "text_sha256",
-            F.lit(settings.model).alias("model"),
-            F.lit(settings.dim).alias("dim"),
-            "embedding",
-            F.lit(chunk_id).cast("bigint").alias("chunk_id"),
-            F.current_timestamp().alias("written_at"),
+    # Never used before, so rows that an interrupted run left behind stay uncommitted.
+    first_id = uuid.uuid4().int >> 65
+    chunk = F.pmod(F.shiftright("batch", 33) + F.col("batch") % _TASK, F.lit(max(n_chunks, 1)))
+    done = 0
+    while done < n_chunks:
+        if fail_after_chunks is not None and done >= fail_after_chunks:
+            raise RuntimeError(f"run stopped after {done} chunks")
+        turn = min(chunks_at_once, (fail_after_chunks or n_chunks) - done, n_chunks - done)
+        started = datetime.datetime.now(datetime.timezone.utc)
+        found, failed = send_until_done(todo.where(chunk.between(done, done + turn - 1)), provider, settings)
+        found = found.withColumn("chunk_id", (chunk + first_id).cast("bigint"))
+        if not failed.isEmpty():
+            found = found.join(failed.select((chunk + first_id).cast("bigint").alias("chunk_id")).distinct(), "chunk_id", "left_anti")
+        vectors = found.select(
+            "text_sha256", F.lit(settings.model).alias("model"), F.lit(settings.dim).alias("dim"), "embedding", "chunk_id", F.current_timestamp().alias("written_at")
         )
         vectors.write.mode("append").parquet(os.path.join(root, VECTORS))
-        n_rows = spark.read.parquet(os.path.join(root, VECTORS)).where(F.col("chunk_id") == chunk_id).count()
-        commit = spark.range(1).select(
-            F.lit(chunk_id).cast("bigint").alias("chunk_id"),
-            F.lit(run.run_id).alias("run_id"),
-            F.lit(settings.model).alias("model"),
-            F.lit(settings.dim).cast("int").alias("dim"),
-            F.lit(n_rows).cast("int").alias("n_rows"),
-            started.alias("started_at"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        commit.write.mode("append").parquet(os.path.join(root, COMMITS))
-        run.chunks.append(chunk_id)
-        run.sent += n_rows
+        sizes = {r["chunk_id"]: r["count"] for r in found.groupBy("chunk_id").count().collect()}
+        commit_chunks(spark, root, run.run_id, settings, sizes, started)
+        run.chunks += sizes
+        run.sent += sum(sizes.values())
+        _fail(failed, settings)
+        done += turn
     status = F.when(F.col("_had").isNotNull() & F.lit(not force), "reused").otherwise("embedded")
     had = before.withColumn("_had", F.lit(True))
     return keys.join(had, "text_sha256", "left").select("text_sha256", status.alias("status")), run

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxomatch.operators import crosswalk as cw
+from taxomatch.operators import embedding as emb
 from taxomatch.operators import records as rec
 from taxomatch.operators import reports
 from taxomatch.operators import vectors as vec
-from taxomatch.plans.matching import Matching, shared_matching
+from taxomatch.plans.matching import FileMatching, Matching, shared_matching
 from taxomatch.sources import index_store
 from taxomatch.sources.storage import new_output_dir
 
@@ -40,6 +41,40 @@ def build_match_index(spark: SparkSession, data_dir: str, index_root: str | None
     return reports.index_stats(stored["records"], m.rules, m.catalog, stored["items"])
 
 
+def build_index_from_files(
+    spark: SparkSession,
+    export_path: str,
+    rules_path: str,
+    goods_path: str,
+    store_root: str,
+    index_root: str,
+    provider,
+    settings: emb.EmbeddingSettings = emb.EmbeddingSettings(),
+    force: bool = False,
+) -> DataFrame:
+    """Build the index straight from the raw export files and both crosswalk sheets.
+
+    The first row of a patent number wins, in the order of file names and
+    lines. Texts without a usable vector in the store are sent to
+    ``provider`` and added to it, with ``force`` all texts are; the build
+    fails, and the earlier index stays, if a batch fails after its last
+    attempt. The new index replaces the earlier one as a whole.
+
+    Returns one row per stored record and good: owner ('record' or 'item'),
+    owner_id, text and ksic, the record's KSIC prefixes or the good's codes.
+    """
+    m = FileMatching(spark, export_path, rules_path, goods_path, store_root, settings.model, settings.dim)
+    texts = vec.texts_needing_vectors(m.mapped, m.items)
+    emb.refresh_store(spark, store_root, texts, provider, settings, force=force)
+    index_store.write_tables(spark, index_root, index_tables(m))
+    stored = index_store.open_index(spark, index_root)
+    codes = stored["postings"].groupBy("item_id").agg(F.array_sort(F.collect_set("ksic5")).alias("ksic"))
+    items = stored["items"].join(codes, "item_id")
+    return stored["records"].select(F.lit("record").alias("owner"), F.col("record_id").alias("owner_id"), F.col("title").alias("text"), F.col("ksic_prefixes").alias("ksic")).unionByName(
+        items.select(F.lit("item").alias("owner"), F.col("item_id").cast("string").alias("owner_id"), F.col("item_text").alias("text"), "ksic")
+    )
+
+
 def open_index_summary(spark: SparkSession, index_root: str) -> DataFrame:
     """Open a stored index and count its records, items and vectors."""
     return index_store.index_summary(index_store.open_index(spark, index_root))

@@ -405,4 +405,4 @@ def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     hashing provider: text_sha256, embedding."""
     m = shared_matching(spark, data_dir)
     texts = vec.texts_needing_vectors(m.records, m.items)
-    return emb.embed_texts(texts, emb.HashingProvider(m.dim), emb.EmbeddingSettings(model=m.model, dim=m.dim))
+    return emb.embed_texts(texts, emb.HashingProvider(), emb.EmbeddingSettings(model=m.model, dim=m.dim))

@@ -17,6 +17,8 @@ from taxomatch.operators import crosswalk as cw
 from taxomatch.operators import records as rec
 from taxomatch.operators import scoring as sc
 from taxomatch.operators import vectors as vec
+from taxomatch.operators.embedding import read_store
+from taxomatch.sources import export_csv
 from taxomatch.sources.storage import shared_dir
 from taxomatch.sources.tables import Inputs
 
@@ -183,6 +185,43 @@ class Matching:
         return search
 
 
+class FileMatching(Matching):
+    """A ``Matching`` over raw files instead of input tables.
+
+    ``export_path`` names the export files, ``rules_path`` and ``goods_path``
+    the two crosswalk sheets, all as CSV; ``store_root`` is the folder of the
+    embedding store. Every file's header is checked at once. The export is
+    read once, when the records are prepared.
+    """
+
+    def __init__(self, spark: SparkSession, export_path: str, rules_path: str, goods_path: str, store_root: str, model: str = vec.DEFAULT_MODEL, dim: int = vec.DEFAULT_DIM, k: int = 10):
+        super().__init__(spark, "", model, dim, k)
+        self.store_root = store_root
+        self._export = export_csv.read_record_export(spark, export_path, with_src_pos=True)
+        sheets = export_csv.read_crosswalk_sheets(spark, rules_path, goods_path).checkpoint(eager=True)
+        self._rules, self._goods = export_csv.crosswalk_tables(sheets)
+
+    @property
+    def export(self) -> DataFrame:
+        return self._export
+
+    @property
+    def raw_rules(self) -> DataFrame:
+        return self._rules
+
+    @property
+    def raw_catalog(self) -> DataFrame:
+        return self._goods
+
+    @property
+    def store(self) -> DataFrame:
+        return read_store(self.spark, self.store_root)[0]
+
+    @property
+    def commits(self) -> DataFrame:
+        return read_store(self.spark, self.store_root)[1]
+
+
 # Prepared plans per session and input folder, reused while the inputs are
 # unchanged, so that jobs run one after another share one materialisation.
 _SHARED: dict = {}

@@ -6,20 +6,28 @@ breaks. Crosswalk sheets are exported with a plain header line. All values
 are read as text, with no type guessing: '10', '01~03', 'NA' and 'nan'
 stay exactly as written.
 
-A multi-line CSV file is read by one task, so parallelism comes from the
-number of files. Row order inside a file is kept with
-``monotonically_increasing_id``, which grows along each file's rows.
+Files are read in pieces by many tasks, however large one of them is. A line
+break inside a value does not end a row, and whether a piece begins inside a
+value depends on the quotes before it. So a first pass counts the quotes of
+every piece, and a second one joins lines to rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taxomatch.operators.catalog import dense_number
+from taxomatch.operators.joins import NARROW_ROWS
+from taxomatch.operators.workers import ship_by_value
+from taxomatch.sources.storage import shared_dir
+
 # Header names of the patent export columns matching needs, by our name.
 EXPORT_COLUMNS = {"record_id": "번호", "title_raw": "명칭(원문)", "ipc_raw": "국제특허분류"}
-# Other header names an export file may carry.
-EXPORT_OTHER = ("출원인",)
 
 # Header names of the two crosswalk sheets, by our name.
 RULE_COLUMNS = {"ipc_pattern": "특허코드(IPC)", "ksic_cell": "KSIC(제11차)"}
@@ -29,87 +37,144 @@ GOODS_COLUMNS = {"ksic_code": "ksic 세세분류(11차)", "item_raw": "지정상
 # as null while a quoted empty string reads as ''.
 _NULL_MARK = "\u0001"
 
+# Lines of a piece are numbered below this, so piece and line make one number.
+_PIECE_LINES = 1 << 33
 
-def _width(spark: SparkSession, path: str, names: tuple[str, ...]) -> int:
-    """Columns of the widest header: one more than the commas of the lines that hold a header name."""
-    commas = F.regexp_count("value", F.lit(","))
-    named = F.lit(False)
-    for name in names:
-        named = named | F.contains("value", F.lit(name))
-    return 1 + (spark.read.text(path).where(named).agg(F.max(commas)).first()[0] or 0)
-
-
-def _raw_rows(spark: SparkSession, path: str, names: tuple[str, ...]) -> DataFrame:
-    width = _width(spark, path, names)
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    rows = (
-        spark.read.schema(schema)
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _NULL_MARK)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    return rows.select(
-        F.col("_metadata.file_name").alias("_file"),
-        F.monotonically_increasing_id().alias("_row"),
-        cells.alias("_cells"),
+_ROWS_SCHEMA = "piece bigint, line bigint, text string, begins boolean, ends boolean"
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their file and the start of the piece they were read with, in order within a piece."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+        "value",
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("odd"),
     )
 
 
-def _headers(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """Per file, the first row that holds one of ``names``: _file, _hrow, _hcells."""
-    is_header = F.exists("_cells", lambda c: c.isin(*names))
-    first = rows.where(is_header).groupBy("_file").agg(F.min(F.struct("_row", "_cells")).alias("_h"))
-    return first.select("_file", F.col("_h._row").alias("_hrow"), F.col("_h._cells").alias("_hcells"))
+def _header_cells(line: Column) -> Column:
+    return F.transform(F.split(line, ","), lambda c: F.regexp_replace(c, '^\ufeff?"?|"?\r?$', ""))
 
 
-def _check_headers(headers: DataFrame, rows: DataFrame, required: dict[str, str]) -> None:
-    """Fail, naming the column, when some file's header lacks a required one.
+def _pieces(lines: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """One row per piece, numbered by file name, path and place in the file.
 
-    Only one header row per file reaches the driver.
+    ``inside`` tells whether the piece begins inside a quoted value.
+    ``head`` is where the file's header stands, (piece, line), and
+    ``cells`` holds its names; both are null if no line names a column.
     """
-    files = rows.select("_file").distinct()
-    missing_header = files.join(headers, "_file", "left_anti").limit(1).collect()
-    if missing_header:
-        raise ValueError(f"{missing_header[0]['_file']}: no header naming {', '.join(required.values())}")
-    for name in required.values():
-        bad = headers.where(F.array_position("_hcells", name) == 0).select("_file").limit(1).collect()
-        if bad:
-            raise ValueError(f"{bad[0]['_file']}: header lacks required column {name!r}")
-
-
-def _pick(rows: DataFrame, headers: DataFrame, required: dict[str, str]) -> DataFrame:
-    """Data rows after each file's header, with the required columns by name."""
-    positions = [F.array_position("_hcells", name).cast("int").alias(f"_p_{ours}") for ours, name in required.items()]
-    heads = F.broadcast(headers.select("_file", "_hrow", *positions))
-    data = rows.join(heads, "_file").where(F.col("_row") > F.col("_hrow"))
-    return data.select(
-        "_file",
-        (F.col("_row") - F.col("_hrow")).alias("line_no"),
-        *[F.element_at("_cells", F.col(f"_p_{ours}")).alias(ours) for ours in required],
+    named = F.exists(_header_cells(F.col("value")), lambda c: c.isin(*names))
+    found = lines.groupBy("path", "file", "block").agg(
+        F.count_if("odd").alias("odd"), F.min("seq").alias("first"), F.min(F.when(named, F.struct("seq", "value"))).alias("header")
+    )
+    before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per piece is all that meets in one task.
+    numbered = found.withColumns({
+        "piece": F.row_number().over(Window.orderBy("file", "path", "block")).cast("bigint"),
+        "inside": F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2 == 1,
+    })
+    header = F.when(F.col("header").isNotNull(), F.struct(F.struct("piece", (F.col("header.seq") - F.col("first")).alias("line")).alias("head"), _header_cells(F.col("header.value")).alias("cells")))
+    whole_file = Window.partitionBy("path")
+    return numbered.withColumn("header", F.min(header).over(whole_file)).select("path", "file", "block", "piece", "inside", "header.head", "header.cells")
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the text from its lines (piece, inside, odd, value), piece after piece.
+
+    A row that goes over the border of a piece comes out in parts, which
+    lack their beginning or their end.
+    """
+    piece, line, first, held, inside, begins = None, 0, 0, [], False, True
+    for batch in batches:
+        out = []
+        for p, starts_inside, odd, value in zip(*(batch.column(c).to_pylist() for c in ("piece", "inside", "odd", "value"))):
+            if p != piece:
+                if held:
+                    out.append((piece, first, "\n".join(held), begins, False))
+                piece, line, held, inside, begins = p, 0, [], starts_inside, not starts_inside
+            if not held:
+                first = line
+            held.append(value)
+            line += 1
+            inside ^= odd
+            if not inside:
+                out.append((piece, first, "\n".join(held), begins, True))
+                held, begins = [], True
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["piece", "line", "text", "begins", "ends"])
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (piece, first, "\n".join(held), begins, False)], ["piece", "line", "text", "begins", "ends"])
+
+
+def _rows(lines: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Whole rows as text: piece and line where they begin, text."""
+    ship_by_value(sys.modules[__name__])
+    starts = pieces.select("path", "block", "piece", "inside")
+    if pieces.limit(NARROW_ROWS + 1).count() <= NARROW_ROWS:
+        placed = lines.join(F.broadcast(starts), ["path", "block"])
+    else:
+        placed = lines.join(starts, ["path", "block"]).sortWithinPartitions("piece", "seq")
+    rows = placed.select("piece", "inside", "odd", "value").mapInArrow(_join_lines, _ROWS_SCHEMA)
+    whole = rows.where("begins and ends").select("piece", "line", "text")
+    if pieces.where("inside").isEmpty():
+        return rows.where("begins").select("piece", "line", "text")
+    # At most two parts per piece: each row's parts follow the one it begins with.
+    parts = rows.where("not (begins and ends)").join(pieces.select("piece", "path"), "piece")
+    so_far = Window.partitionBy("path").orderBy("piece", "line")
+    parts = parts.withColumn("row", F.count_if("begins").over(so_far)).groupBy("path", "row")
+    joined = parts.agg(F.array_sort(F.collect_list(F.struct("piece", "line", "text"))).alias("parts"))
+    return whole.unionByName(joined.select("parts.piece", "parts.line", "parts.text").select(F.col("piece")[0].alias("piece"), F.col("line")[0].alias("line"), F.array_join("text", "\n").alias("text")))
+
+
+def read_csv_rows(spark: SparkSession, path: str, required: dict[str, str]) -> DataFrame:
+    """Data rows of CSV files: export_file, src_pos and the ``required`` columns by our name.
+
+    ``required`` maps our names to header names. Each file's first line that
+    names one of them is its header, and what stands before it is dropped.
+    Fails, naming the column, when a file's header lacks one. ``src_pos``
+    grows over all files in code-point order of their names, then in file
+    order; it has gaps. Blank lines between rows are dropped.
+    """
+    shared_dir(spark)
+    lines = _lines(spark, path)
+    pieces = _pieces(lines, tuple(required.values())).checkpoint(eager=True)
+    lacking = F.filter(F.array(*[F.lit(n) for n in required.values()]), lambda n: ~F.array_contains("cells", n))
+    for bad in pieces.where(F.col("cells").isNull() | (F.size(lacking) > 0)).select("path", lacking.alias("lacking")).limit(1).collect():
+        raise ValueError(f"{bad['path']}: header lacks required column {bad['lacking'][0]!r}" if bad["lacking"] else f"{bad['path']}: no header naming {', '.join(required.values())}")
+    width = pieces.agg(F.max(F.size("cells"))).first()[0] or 1
+
+    options = {"quote": '"', "escape": '"', "nullValue": _NULL_MARK, "multiLine": "true"}
+    text = F.regexp_replace("text", "\r$", "")
+    heads = pieces.select("piece", "file", "head", *[F.array_position("cells", n).cast("int").alias(f"at_{ours}") for ours, n in required.items()])
+    rows = _rows(lines, pieces).withColumn("text", text).where("text != ''").join(F.broadcast(heads) if heads.limit(NARROW_ROWS + 1).count() <= NARROW_ROWS else heads, "piece")
+    rows = rows.where(F.struct("piece", "line") > F.col("head"))
+    parsed = rows.withColumn("row", F.from_csv("text", F.lit(", ".join(f"c{i} string" for i in range(width))), options))
+    cells = parsed.withColumn("values", F.array(*[F.col(f"row.c{i}") for i in range(width)]))
+    return cells.select(
+        F.col("file").alias("export_file"), (F.col("piece") * _PIECE_LINES + F.col("line")).alias("src_pos"), *[F.element_at("values", F.col(f"at_{ours}")).alias(ours) for ours in required]
     )
 
 
-def read_record_export(spark: SparkSession, path: str, with_line_no: bool = False) -> DataFrame:
+def read_record_export(spark: SparkSession, path: str, with_src_pos: bool = False) -> DataFrame:
     """Read patent export CSV files into export_file, record_id, title_raw, ipc_raw.
 
     Every file's header is validated, and its preamble dropped. Values are
-    exact text; empty fields read as ''. With ``with_line_no``, line_no
-    gives each row's place after its file's header, the source order that
+    exact text; empty fields read as ''. With ``with_src_pos``, src_pos
+    gives the order over all files, by file name and then by line, that
     first-row-wins de-duplication needs.
     """
-    names = tuple(EXPORT_COLUMNS.values()) + EXPORT_OTHER
-    rows = _raw_rows(spark, path, names)
-    headers = _headers(rows, names)
-    _check_headers(headers, rows, EXPORT_COLUMNS)
-    data = _pick(rows, headers, EXPORT_COLUMNS)
-    cols = [F.col("_file").alias("export_file")] + [F.coalesce(c, F.lit("")).alias(c) for c in EXPORT_COLUMNS]
-    if with_line_no:
-        cols.append("line_no")
-    return data.select(*cols)
+    rows = read_csv_rows(spark, path, EXPORT_COLUMNS)
+    order = ["src_pos"] if with_src_pos else []
+    return rows.select("export_file", *order, *[F.coalesce(c, F.lit("")).alias(c) for c in EXPORT_COLUMNS])
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with src_pos counted from 1."""
+    return dense_number(rows.withColumnRenamed("src_pos", "_at"), "_at", "_n").withColumn("src_pos", F.col("_n") + 1)
 
 
 def read_crosswalk_sheets(spark: SparkSession, rules_path: str, goods_path: str) -> DataFrame:
@@ -119,24 +184,18 @@ def read_crosswalk_sheets(spark: SparkSession, rules_path: str, goods_path: str)
     null and quoted empty strings as ''. Catalog codes must parse as
     numbers; a non-numeric code fails the job, naming the value.
     """
-    rules = _raw_rows(spark, rules_path, tuple(RULE_COLUMNS.values()))
-    rule_heads = _headers(rules, tuple(RULE_COLUMNS.values()))
-    _check_headers(rule_heads, rules, RULE_COLUMNS)
-    rule_rows = _pick(rules, rule_heads, RULE_COLUMNS).select(
-        F.lit("rules").alias("sheet"), F.col("line_no").alias("src_pos"), F.col("ipc_pattern").alias("pattern_or_code"), F.col("ksic_cell").alias("cell_or_item")
+    rules = _numbered(read_csv_rows(spark, rules_path, RULE_COLUMNS)).select(
+        F.lit("rules").alias("sheet"), "src_pos", F.col("ipc_pattern").alias("pattern_or_code"), F.col("ksic_cell").alias("cell_or_item")
     )
-    goods = _raw_rows(spark, goods_path, tuple(GOODS_COLUMNS.values()))
-    goods_heads = _headers(goods, tuple(GOODS_COLUMNS.values()))
-    _check_headers(goods_heads, goods, GOODS_COLUMNS)
     code = F.col("ksic_code")
     checked = F.when(
         code.isNotNull() & F.expr("try_cast(ksic_code AS DOUBLE)").isNull(),
         F.raise_error(F.concat(F.lit("non-numeric catalog code: "), code)),
     ).otherwise(code)
-    goods_rows = _pick(goods, goods_heads, GOODS_COLUMNS).select(
-        F.lit("goods").alias("sheet"), F.col("line_no").alias("src_pos"), checked.cast("string").alias("pattern_or_code"), F.col("item_raw").alias("cell_or_item")
+    goods = _numbered(read_csv_rows(spark, goods_path, GOODS_COLUMNS)).select(
+        F.lit("goods").alias("sheet"), "src_pos", checked.cast("string").alias("pattern_or_code"), F.col("item_raw").alias("cell_or_item")
     )
-    return rule_rows.unionByName(goods_rows)
+    return rules.unionByName(goods)
 
 
 def crosswalk_tables(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -30,7 +30,7 @@ class CountingProvider:
     def __init__(self, dim, log_path, fail=None):
         self.dim, self.log_path, self.fail = dim, log_path, fail
 
-    def client(self, credential):
+    def client(self, credential, settings):
         def embed(texts):
             with open(self.log_path, "a", encoding="utf-8") as f:
                 for t in texts:
@@ -42,27 +42,39 @@ class CountingProvider:
         return embed
 
 
-def test_retry_schedule_and_final_failure():
-    waits = []
-    calls = []
+class FlakyProvider:
+    """Made up for the test: fails the first times that it gets a text, and logs every request with its settings."""
 
-    def flaky(texts):
-        calls.append(1)
-        if len(calls) < 3:
-            raise OSError("timeout")
-        return np.ones((len(texts), 2), dtype=np.float32)
+    def __init__(self, log_path, failures):
+        self.log_path, self.failures = log_path, failures
 
-    out = emb.call_with_retries(flaky, ["a", "b"], 6, sleep=waits.append)
-    assert out.shape == (2, 2) and len(calls) == 3 and waits == [1.5, 2.5]
+    def client(self, credential, settings):
+        def embed(texts):
+            with open(self.log_path, "a+", encoding="utf-8") as f:
+                f.seek(0)
+                before = [line.split("\t")[0] for line in f]
+                f.write("".join(f"{t}\t{credential} {settings.model} {settings.dim} {settings.timeout}\n" for t in texts))
+            if any(before.count(t) < self.failures.get(t, 0) for t in texts):
+                raise OSError("timeout")
+            return np.ones((len(texts), settings.dim), dtype=np.float32)
 
-    waits.clear()
+        return embed
 
-    def down(texts):
-        raise OSError("down")
 
-    with pytest.raises(RuntimeError):
-        emb.call_with_retries(down, ["a"], 6, sleep=waits.append)
+def test_retry_schedule_and_final_failure(spark, tmp_folder):
+    waits, log = [], tmp_folder + "/requests.log"
+    settings = emb.EmbeddingSettings(model="m", dim=2, timeout=7.0, batch_size=1, tasks=3, credentials=("a", "b"))
+    texts = emb.in_batches(spark.createDataFrame([(sha(t), t) for t in ("good", "twice", "down")], "text_sha256 string, text string"), settings)
+    found, failed = emb.send_until_done(texts, FlakyProvider(log, {"twice": 2, "down": 99}), settings, sleep=waits.append)
+    assert {r.text_sha256 for r in found.collect()} == {sha("good"), sha("twice")}
+    assert [r.text_sha256 for r in failed.collect()] == [sha("down")]
     assert waits == [1.5, 2.5, 4.5, 8.5, 16.5]
+    sent = _sent(log)
+    # Six requests in all for a batch that always fails, each on its own credential.
+    assert {t: sum(line.startswith(t) for line in sent) for t in ("good", "twice", "down")} == {"good": 1, "twice": 3, "down": 6}
+    assert all(line.endswith(" m 2 7.0") for line in sent) and len({line for line in sent if line.startswith("down")}) == 1
+    with pytest.raises(RuntimeError, match="timeout"):
+        emb.embed_texts(texts, FlakyProvider(log, {"good": 99}), emb.EmbeddingSettings(dim=2, max_attempts=1))
 
 
 def test_retry_wait_is_capped():
@@ -71,9 +83,9 @@ def test_retry_wait_is_capped():
 
 def test_vectors_stay_aligned_with_keys(spark):
     texts = spark.createDataFrame([(sha(t), t) for t in ["a", "bb", "ccc", ""]], "text_sha256 string, text string")
-    provider = emb.HashingProvider(8)
+    provider = emb.HashingProvider()
     got = {r.text_sha256: list(r.embedding) for r in emb.embed_texts(texts, provider, emb.EmbeddingSettings(dim=8, batch_size=2)).collect()}
-    direct = provider.client("x")(["a", "bb", "ccc"])
+    direct = provider.client("x", emb.EmbeddingSettings(dim=8))(["a", "bb", "ccc"])
     for i, t in enumerate(["a", "bb", "ccc"]):
         assert got[sha(t)] == pytest.approx(list(direct[i]))
     assert got[sha("")] == [0.0] * 8
@@ -139,7 +151,7 @@ def test_other_model_is_not_reused(spark, tmp_folder):
     commits = spark.createDataFrame([(1, "r", "old-model", 2, 1, t0, t0)], emb.COMMIT_SCHEMA)
     root = emb.copy_store(spark, store, commits, tmp_folder + "/store")
     texts = spark.createDataFrame([(sha("x"), "x")], "text_sha256 string, text string")
-    status, _ = emb.refresh_store(spark, root, texts, emb.HashingProvider(2), emb.EmbeddingSettings(dim=2))
+    status, _ = emb.refresh_store(spark, root, texts, emb.HashingProvider(), emb.EmbeddingSettings(dim=2))
     assert [r.status for r in status.collect()] == ["embedded"]
     store, commits = emb.read_store(spark, root)
     assert usable_vectors(store, commits, "txt-embed-s", 2).where(F.col("text_sha256") == sha("x")).count() == 1

@@ -67,10 +67,10 @@ def test_rows_of_an_interrupted_write_stay_unused(spark, tmp_folder, monkeypatch
         raise InterruptedError
 
     with monkeypatch.context() as patch:
-        patch.setattr(spark.__class__, "range", stop)  # after the rows, before the commit
+        patch.setattr(emb, "commit_chunks", stop)  # after the rows, before the commit
         with pytest.raises(InterruptedError):
-            emb.refresh_store(spark, root, texts, emb.HashingProvider(8), emb.EmbeddingSettings(dim=8))
-    emb.refresh_store(spark, root, texts.where("text_sha256 = 'k1'"), emb.HashingProvider(8), emb.EmbeddingSettings(dim=8))
+            emb.refresh_store(spark, root, texts, emb.HashingProvider(), emb.EmbeddingSettings(dim=8))
+    emb.refresh_store(spark, root, texts.where("text_sha256 = 'k1'"), emb.HashingProvider(), emb.EmbeddingSettings(dim=8))
     store, commits = emb.read_store(spark, root)
     assert store.count() == 3
     assert [r["text_sha256"] for r in vec.usable_vectors(store, commits, "txt-embed-s", 8).collect()] == ["k1"]

@@ -36,6 +36,31 @@ def test_export_header_must_name_required_columns(spark, tmp_folder):
         export_csv.read_record_export(spark, os.path.join(tmp_folder, "c.csv"))
 
 
+def test_one_large_file_is_read_in_pieces(spark, tmp_folder):
+    # Made-up rows: a third of the titles hold line breaks, one is longer than several pieces.
+    titles = [f"title {i}" + ("\nsecond, \"line\"\r\n\nlast " * (i % 5) if i % 3 == 0 else "") for i in range(3000)]
+    titles[1500] = "long\n" * 20_000
+    lines = [f'KR{i},"{t.replace(chr(34), chr(34) * 2)}",G06F,x\n' for i, t in enumerate(titles)]
+    write(os.path.join(tmp_folder, "big.csv"), "\ufeff# export\n\n# rows\n# source\n" + HEADER + "".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = export_csv.read_record_export(spark, tmp_folder, with_src_pos=True).orderBy("src_pos").collect()
+        assert spark.read.text(tmp_folder).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.record_id, r.title_raw) for r in rows] == [(f"KR{i}", t) for i, t in enumerate(titles)]
+
+
+def test_files_of_one_name_keep_their_rows_and_order(spark, tmp_folder):
+    for folder, first in (("a", "KR1"), ("b", "KR2")):
+        os.mkdir(os.path.join(tmp_folder, folder))
+        write(os.path.join(tmp_folder, folder, "export.csv"), f"\ufeff# export\n{HEADER}{first},{folder},,x\nKR3,{folder},,x\n")
+    write(os.path.join(tmp_folder, "a", "earlier.csv"), f"국제특허분류,명칭(원문),번호\nA01D,first,KR3\n")
+    rows = export_csv.read_record_export(spark, os.path.join(tmp_folder, "*"), with_src_pos=True).orderBy("src_pos").collect()
+    assert [(r.record_id, r.title_raw, r.ipc_raw) for r in rows] == [("KR3", "first", "A01D"), ("KR1", "a", ""), ("KR3", "a", ""), ("KR2", "b", ""), ("KR3", "b", "")]
+
+
 def test_crosswalk_sheets(spark, tmp_folder):
     rules = os.path.join(tmp_folder, "rules.csv")
     goods = os.path.join(tmp_folder, "goods.csv")
