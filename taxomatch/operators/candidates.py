@@ -1,16 +1,14 @@
 """Candidate generation: which goods a record's KSIC prefixes allow.
 
 An item is a candidate of a record when a code posted for the item starts
-with one of the record's KSIC prefixes. The catalog is a bounded reference
-table, so the main path broadcasts a lookup from every code prefix to the
-items it reaches and builds each record's candidate list next to the
-record, without shuffling pairs.
-
-For catalogs too large to broadcast, candidates are computed once per
-distinct prefix set (a *signature*) and fanned out to the signature's
-records. A signature shared by many records is split into tiles by a hash
-of record_id and its candidates are replicated to each tile, so a hot
-signature spreads over many tasks instead of one.
+with one of the record's KSIC prefixes. Postings are numbered in code order,
+so the codes that start with a prefix are a range of numbers. Each record
+looks up the ranges of its prefixes and meets the postings in fixed blocks of
+numbers; no row ever holds all items of a prefix, and candidate pairs are not
+shuffled.
+
+Records with equal prefix sets (a *signature*) have equal candidates, so
+counts are taken once per signature.
 """
 
 from __future__ import annotations
@@ -19,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxomatch.functions import code_prefixes
+from taxomatch.operators.catalog import dense_number
 from taxomatch.operators.crosswalk import minimal_prefixes
-from taxomatch.operators.joins import broadcast_if_bounded, every_tile, signature_key, tile_of, tiles
+from taxomatch.operators.joins import broadcast_if_bounded, signature_key
 
-# Records per tile when a signature's records are fanned out to candidates.
-RECORDS_PER_TILE = 1024
+# Postings per block. A range that covers a block in part reads it whole.
+BLOCK = 64
 
 
 def code_prefix_table(postings: DataFrame) -> DataFrame:
@@ -41,48 +40,17 @@ def record_signatures(records: DataFrame) -> DataFrame:
     return mapped.select("record_id", signature_key("ksic_prefixes").alias("sig"), F.col("ksic_prefixes").alias("signature"))
 
 
-def signature_candidates(signatures: DataFrame, postings: DataFrame) -> DataFrame:
-    """Distinct (sig, item_id) for distinct signatures (columns sig, signature)."""
-    sig_prefixes = signatures.select("sig", F.explode("signature").alias("prefix")).distinct()
-    prefix_codes = broadcast_if_bounded(code_prefix_table(postings))
-    code_items = broadcast_if_bounded(postings)
-    codes = sig_prefixes.join(prefix_codes, "prefix")
-    return codes.join(code_items, "ksic5").select("sig", "item_id").distinct()
-
-
-def signature_stats(record_sigs: DataFrame, sig_cands: DataFrame, records_per_tile: int = RECORDS_PER_TILE) -> DataFrame:
-    """Per signature: n_records, n_candidates and the record tile count."""
-    n_rec = record_sigs.groupBy("sig", "signature").agg(F.count(F.lit(1)).alias("n_records"))
-    n_cand = sig_cands.groupBy("sig").agg(F.count(F.lit(1)).alias("n_candidates"))
-    stats = n_rec.join(n_cand, "sig", "left").fillna(0, subset=["n_candidates"])
-    return stats.withColumn("r_tiles", tiles(F.col("n_records"), records_per_tile))
+def in_code_order(postings: DataFrame) -> DataFrame:
+    """Postings with ``pos``, their place in the order of codes and item ids, from 0."""
+    placed = postings.select("ksic5", "item_id", F.struct("ksic5", "item_id").alias("_place"))
+    return dense_number(placed, "_place", "pos").select("pos", "ksic5", "item_id")
 
 
-def prefix_items(postings: DataFrame) -> DataFrame:
-    """Every prefix of every posted code with the items it reaches.
-
-    Columns: prefix, items (sorted distinct item ids). Its size is bounded
-    by the catalog: each posting contributes once per prefix of its code.
-    """
-    reach = code_prefix_table(postings).join(postings, "ksic5")
-    return reach.groupBy("prefix").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-
-
-def record_candidate_ids(records: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each mapped record with the sorted ids of its distinct candidates.
-
-    Columns: record_id, cands. Records with prefixes that reach nothing get
-    ``[]``; records without prefixes are absent. The prefix lookup is a
-    broadcast hash join against ``prefix_items``, and the regrouping runs
-    on record_id, on which prepared records are already partitioned, so no
-    candidate pair is ever shuffled.
-    """
-    lookup = broadcast_if_bounded(prefix_items(postings))
-    mapped = records.where(F.size("ksic_prefixes") > 0)
-    exploded = mapped.select("record_id", F.explode(minimal_prefixes("ksic_prefixes")).alias("prefix"))
-    matched = exploded.join(lookup, "prefix", "left")
-    union = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("items", F.array().cast("array<bigint>"))))))
-    return matched.groupBy("record_id").agg(union.alias("cands"))
+def prefix_ranges(ordered: DataFrame) -> DataFrame:
+    """First and last place of the codes that start with a prefix: prefix, first, last."""
+    codes = ordered.groupBy("ksic5").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    prefixes = codes.select(F.explode(code_prefixes("ksic5")).alias("prefix"), "first", "last")
+    return prefixes.groupBy("prefix").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def candidate_pairs(records: DataFrame, postings: DataFrame) -> DataFrame:
@@ -90,32 +58,35 @@ def candidate_pairs(records: DataFrame, postings: DataFrame) -> DataFrame:
 
     An item is a candidate when some code posted for it starts with some
     prefix of the record. Records without prefixes or matches have no rows.
+    An item under several codes counts where the first of them matches, so
+    the pairs need no de-duplication.
     """
-    return record_candidate_ids(records, postings).select("record_id", F.explode("cands").alias("item_id"))
+    ordered = in_code_order(postings)
+    codes = postings.groupBy("item_id").agg(F.collect_set("ksic5").alias("codes"))
+    earlier = F.filter("codes", lambda c: c < F.col("ksic5"))
+    blocks = ordered.join(codes, "item_id").select("pos", "item_id", earlier.alias("earlier"), F.floor(F.col("pos") / BLOCK).alias("block"))
+    prefixes = records.where(F.size("ksic_prefixes") > 0).select("record_id", minimal_prefixes("ksic_prefixes").alias("prefixes"))
+    ranges = prefixes.select("*", F.explode("prefixes").alias("prefix")).join(broadcast_if_bounded(prefix_ranges(ordered)), "prefix")
+    wanted = ranges.select("record_id", "prefixes", "first", "last", F.explode(F.sequence(F.floor(F.col("first") / BLOCK), F.floor(F.col("last") / BLOCK))).alias("block"))
+    met = wanted.join(broadcast_if_bounded(blocks), "block").where(F.col("pos").between(F.col("first"), F.col("last")))
+    counted = F.exists("earlier", lambda c: F.exists("prefixes", lambda p: c.startswith(p)))
+    return met.where((F.size("earlier") == 0) | ~counted).select("record_id", "item_id")
 
 
-def tiled_candidate_pairs(records: DataFrame, postings: DataFrame, records_per_tile: int = RECORDS_PER_TILE) -> DataFrame:
-    """``candidate_pairs`` for catalogs too large for the prefix lookup to be
-    broadcast: candidates are found once per distinct signature and fanned
-    out to that signature's records in tiles."""
-    rec = record_signatures(records)
-    sigs = rec.select("sig", "signature").distinct()
-    cands = signature_candidates(sigs, postings)
-    stats = signature_stats(rec, cands, records_per_tile).select("sig", "r_tiles")
-    left = rec.join(stats, "sig").select("record_id", "sig", tile_of(F.col("record_id"), F.col("r_tiles")).alias("tile"))
-    right = cands.join(stats, "sig").select("sig", "item_id", every_tile(F.col("r_tiles")).alias("tile"))
-    return left.join(right, ["sig", "tile"]).select("record_id", "item_id")
+def signature_candidates(signatures: DataFrame, postings: DataFrame) -> DataFrame:
+    """Distinct (sig, item_id) for distinct signatures (columns sig, signature)."""
+    sets = signatures.select(F.col("sig").alias("record_id"), F.col("signature").alias("ksic_prefixes"))
+    return candidate_pairs(sets, postings).withColumnRenamed("record_id", "sig")
 
 
 def candidate_counts(records: DataFrame, postings: DataFrame) -> DataFrame:
     """Exact number of distinct candidates of every record (0 when none).
 
-    Columns: record_id, n_candidates.
+    Columns: record_id, n_candidates. Counted once per distinct prefix set.
     """
-    per_record = record_candidate_ids(records, postings).select("record_id", F.size("cands").alias("n_candidates"))
-    return records.select("record_id").join(per_record, "record_id", "left").select(
-        "record_id", F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates")
-    )
+    keyed = records.select("record_id", signature_key("ksic_prefixes").alias("sig"), F.col("ksic_prefixes").alias("signature"))
+    counts = signature_candidates(keyed.select("sig", "signature").distinct(), postings).groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
+    return keyed.join(broadcast_if_bounded(counts), "sig", "left").select("record_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_candidates"))
 
 
 def approx_candidate_counts(records: DataFrame, postings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -3,42 +3,38 @@
 The score of a pair is the dot product of two unit vectors summed left to
 right in double precision, rounded half up to six decimals.
 
-The catalog of designated goods is a bounded reference table, while
-records grow without bound. So the main path keeps records partitioned and
-sends the item vectors to every worker once, as a size-checked broadcast:
-
-* the broadcast also holds, for every code prefix, the items it reaches;
-  each record carries only its minimal KSIC prefixes, so candidate pairs
-  are never built in the JVM or shuffled;
-* an Arrow-batched Python function unions each record's candidates,
-  gathers their vectors, scores a chunk of records with NumPy, and returns
-  either every scored pair or only each record's best rows plus near ties;
-* Spark rounds the scores and ranks the few remaining rows per record.
-
-When the item vectors do not fit the broadcast budget, candidates are
-instead grouped per signature (records with equal KSIC prefix sets) and
-tiled, and each (signature, record tile, item tile) group is scored as one
-matrix product in a cogroup.
+Candidate pairs are never built in the JVM or shuffled. A piece of the catalog
+holds its items in the order of their codes, so the candidates of a prefix are
+a range found by binary search. An Arrow-batched Python function unions each
+record's candidates, scores a chunk of records with NumPy, and returns either
+every scored pair or only each record's best rows plus near ties; Spark rounds
+the scores and ranks the few remaining rows per record.
+
+A catalog within the broadcast budget is one piece, sent to every worker once.
+A larger one is cut into blocks of fixed size. Each record goes to the blocks
+that its prefixes lead to, and its best rows of all blocks are ranked together.
 """
 
 from __future__ import annotations
 
 import sys
 
+from bisect import bisect_left
+from dataclasses import dataclass
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxomatch.functions import dot, round_score
-from taxomatch.operators.candidates import RECORDS_PER_TILE, prefix_items, record_signatures, signature_candidates
+from taxomatch.operators.candidates import in_code_order, prefix_ranges
 from taxomatch.operators.crosswalk import minimal_prefixes
 from taxomatch.operators.joins import NARROW_ROWS, broadcast_if_bounded, every_tile, tile_of, tiles, vector_rows
 from taxomatch.operators.workers import ship_by_value
 
-# Candidate items per tile on the item side of the tiled cogroup.
-ITEMS_PER_TILE = 4096
+# Records that are scored against a block of a large catalog in one group.
+RECORDS_PER_TILE = 20_000
 
 # Scores within this distance of a record's k-th best raw score are kept
 # for the exact ranking: rounding to six places moves a score by at most
@@ -53,6 +49,9 @@ CHUNK_ELEMENTS = 1 << 22
 APPROX_SCALE = 127.0
 APPROX_POOL = 3
 
+# Most that a product sum in single precision is off, per element of two unit vectors.
+SINGLE_ERROR = 1.2e-7
+
 SCORED_SCHEMA = "record_id string, item_id bigint, raw double"
 
 
@@ -100,11 +99,13 @@ def select_rows(seg: np.ndarray, coarse: np.ndarray, n_records: int, want: np.nd
     return order[coarse[order] >= thresh[seg_s]]
 
 
-def score_chunk(units, rows, lens, ks, matrix, qmatrix, mode):
+def score_chunk(units, rows, lens, ks, catalog, mode):
     """Score one chunk of records against their candidates.
 
-    ``rows`` are candidate item ids, record after record, with ``lens`` per
-    record. Returns (record index, item id, exact raw score).
+    ``rows`` are candidate rows of the catalog, record after record, with
+    ``lens`` per record. Returns (record index, row, exact raw score).
+    Candidates are compared in single precision first, whose error is within
+    the margin; only those that may be among the best are scored exactly.
     """
     n = len(lens)
     seg = np.repeat(np.arange(n), lens)
@@ -112,36 +113,59 @@ def score_chunk(units, rows, lens, ks, matrix, qmatrix, mode):
         keep = np.arange(len(seg))
     elif mode == "approx":
         q = np.rint(units * APPROX_SCALE).astype(np.float32)
-        coarse = np.einsum("ij,ij->i", q[seg], qmatrix[rows])
+        coarse = np.einsum("ij,ij->i", q[seg], np.rint(catalog.units[rows] * APPROX_SCALE))
         keep = select_rows(seg, coarse.astype(np.float64), n, APPROX_POOL * ks, None)
     else:
-        coarse = np.einsum("ij,ij->i", units[seg], matrix[rows])
-        keep = select_rows(seg, coarse, n, ks, TIE_MARGIN)
-    raw = exact_dot(units[seg[keep]], matrix[rows[keep]])
+        coarse = np.einsum("ij,ij->i", units[seg], catalog.units[rows])
+        keep = select_rows(seg, coarse.astype(np.float64), n, ks, TIE_MARGIN + units.shape[1] * SINGLE_ERROR)
+    raw = exact_dot(units[seg[keep]].astype(np.float64), catalog.units[rows[keep]].astype(np.float64))
     return seg[keep], rows[keep], raw
 
 
-def candidate_ids(prefixes, lookup, has):
-    """Per record, the sorted distinct ids of reached items that have a vector."""
-    empty = np.zeros(0, dtype=np.int64)
-    out = []
-    for plist in prefixes:
-        hits = [lookup[p] for p in plist if p in lookup]
-        ids = np.unique(np.concatenate(hits)) if hits else empty
-        out.append(ids[has[ids]])
-    return out
-
-
-def score_batches(batches, bc, mode: str, dim: int):
-    """mapInArrow body: batches of (record_id, k, unit, prefixes) in,
-    batches of (record_id, item_id, raw) out."""
-    matrix32, has, lookup = bc.value
-    matrix = matrix32.astype(np.float64)
-    qmatrix = np.rint(matrix * APPROX_SCALE).astype(np.float32) if mode == "approx" else None
+@dataclass
+class Catalog:
+    """Items with a vector, and the rows of the items under each code, codes in order."""
+
+    item_ids: np.ndarray
+    units: np.ndarray
+    codes: list[str]
+    starts: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, item_ids: np.ndarray, units: np.ndarray, posted_codes: list[str], posted_ids: np.ndarray) -> Catalog:
+        """From vectors by item and postings; postings of items without a vector are left out."""
+        order = np.argsort(item_ids)
+        item_ids, units = item_ids[order], units[order]
+        posted = np.isin(posted_ids, item_ids)
+        pairs = sorted((c, i) for c, i, p in zip(posted_codes, posted_ids.tolist(), posted) if p)
+        codes = sorted({c for c, _ in pairs})
+        starts = np.searchsorted(np.array([c for c, _ in pairs], dtype=object), np.array(codes + ["\U0010ffff"], dtype=object)) if pairs else np.zeros(1, np.int64)
+        return cls(item_ids, units, codes, starts, np.searchsorted(item_ids, np.array([i for _, i in pairs], dtype=np.int64)))
+
+    def candidates(self, prefixes: list[str]) -> np.ndarray:
+        """Distinct rows of the items with a code that starts with one of ``prefixes``."""
+        found = []
+        for p in prefixes:
+            first, last = bisect_left(self.codes, p), bisect_left(self.codes, p + "\U0010ffff")
+            found.append(self.rows[self.starts[first] : self.starts[last]])
+        return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+
+
+def score_batches(batches, catalog: Catalog, mode: str, dim: int):
+    """Batches of (record_id, k, unit, prefixes) in, batches of (record_id, item_id, raw) out."""
+    known: dict[tuple, np.ndarray] = {}
     for batch in batches:
         rid = batch.column("record_id")
-        units = batch.column("unit").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
-        cands = candidate_ids(batch.column("prefixes").to_pylist(), lookup, has)
+        units = batch.column("unit").flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, dim)
+        cands = []
+        for prefixes in batch.column("prefixes").to_pylist():
+            key = tuple(prefixes)
+            if key not in known:
+                if len(known) >= 1000:
+                    known.clear()
+                known[key] = catalog.candidates(prefixes)
+            cands.append(known[key])
         lens = np.array([len(c) for c in cands], dtype=np.int64)
         ks = batch.column("k").to_numpy(zero_copy_only=False).astype(np.int64)
         bounds = np.concatenate([[0], np.cumsum(lens)])
@@ -149,11 +173,11 @@ def score_batches(batches, bc, mode: str, dim: int):
         while start < len(lens):
             stop = int(np.searchsorted(bounds, bounds[start] + max(1, CHUNK_ELEMENTS // dim), side="right")) - 1
             stop = max(stop, start + 1)
-            rows = np.concatenate(cands[start:stop]) if bounds[stop] > bounds[start] else np.zeros(0, dtype=np.int64)
-            seg, items, raw = score_chunk(units[start:stop], rows, lens[start:stop], ks[start:stop], matrix, qmatrix, mode)
+            rows = np.concatenate(cands[start:stop])
+            seg, found, raw = score_chunk(units[start:stop], rows, lens[start:stop], ks[start:stop], catalog, mode)
             if len(seg):
                 yield pa.RecordBatch.from_arrays(
-                    [rid.take(pa.array(seg + start)), pa.array(items, pa.int64()), pa.array(raw, pa.float64())],
+                    [rid.take(pa.array(seg + start)), pa.array(catalog.item_ids[found], pa.int64()), pa.array(raw, pa.float64())],
                     names=["record_id", "item_id", "raw"],
                 )
             start = stop
@@ -163,31 +187,20 @@ def score_batches(batches, bc, mode: str, dim: int):
 
 
 def item_index(item_vecs: DataFrame, postings: DataFrame, dim: int):
-    """Broadcast the scoring index when it fits the broadcast budget.
+    """The catalog as a broadcast when it fits the budget, else None.
 
-    The index is (float32 unit matrix indexed by item_id, mask of items that
-    have a vector, lookup from every code prefix to the ids of the items it
-    reaches). Item ids are dense, so the matrix has one row per item. Its
-    size is bounded by the catalog and checked with bounded counts before
-    anything is collected; None means it does not fit.
+    Vectors and postings are counted up to their bounds before anything is
+    collected.
     """
     max_rows = vector_rows(dim)
-    if item_vecs.limit(max_rows + 1).count() > max_rows:
-        return None
-    reach = prefix_items(postings)
-    if reach.limit(NARROW_ROWS + 1).count() > NARROW_ROWS:
+    if item_vecs.limit(max_rows + 1).count() > max_rows or postings.limit(NARROW_ROWS + 1).count() > NARROW_ROWS:
         return None
     vecs = item_vecs.select("item_id", "unit").toPandas()
-    ids = vecs["item_id"].to_numpy(dtype=np.int64)
-    size = int(ids.max()) + 1 if len(ids) else 0
-    matrix = np.zeros((size, dim), dtype=np.float32)
-    has = np.zeros(size, dtype=bool)
-    if len(ids):
-        matrix[ids] = np.stack(vecs["unit"].to_numpy())
-        has[ids] = True
-    table = reach.toPandas()
-    lookup = dict(zip(table["prefix"], (np.asarray(x, dtype=np.int64) for x in table["items"])))
-    return item_vecs.sparkSession.sparkContext.broadcast((matrix, has, lookup))
+    units = np.stack(vecs["unit"].to_numpy()).astype(np.float32) if len(vecs) else np.zeros((0, dim), np.float32)
+    table = postings.select("ksic5", "item_id").toPandas()
+    catalog = Catalog.of(vecs["item_id"].to_numpy(dtype=np.int64), units, table["ksic5"].tolist(), table["item_id"].to_numpy(dtype=np.int64))
+    ship_by_value(sys.modules[__name__])
+    return item_vecs.sparkSession.sparkContext.broadcast(catalog)
 
 
 def _record_inputs(records: DataFrame, rec_vecs: DataFrame, k_col) -> DataFrame:
@@ -208,7 +221,7 @@ def _broadcast_scores(records, rec_vecs, bc, k_col, mode: str, dim: int) -> Data
     inputs = _record_inputs(records, rec_vecs, k_col).repartition(n, "record_id")
 
     def run(batches):
-        return score_batches(batches, bc, mode, dim)
+        return score_batches(batches, bc.value, mode, dim)
 
     return inputs.mapInArrow(run, SCORED_SCHEMA)
 
@@ -220,25 +233,12 @@ def scored_candidate_pairs(records: DataFrame, postings: DataFrame, rec_vecs: Da
     """
     bc = index if index is not None else item_index(item_vecs, postings, dim)
     if bc is None:
-        return _tiled_scored_pairs(records, postings, rec_vecs, item_vecs, dim)
-    raw = _broadcast_scores(records, rec_vecs, bc, F.lit(1), "all", dim)
+        raw = blocked_scores(records, postings, rec_vecs, item_vecs, F.lit(1), "all", dim)
+    else:
+        raw = _broadcast_scores(records, rec_vecs, bc, F.lit(1), "all", dim)
     return raw.select("record_id", "item_id", round_score("raw").alias("similarity"))
 
 
-def _tiled_scored_pairs(records, postings, rec_vecs, item_vecs, dim):
-    """All scored pairs for catalogs too large to broadcast, with record
-    vectors travelling once per record to its signature tile."""
-    rec = record_signatures(records).join(rec_vecs, "record_id")
-    sigs = record_signatures(records).select("sig", "signature").distinct()
-    cands = signature_candidates(sigs, postings)
-    n_rec = rec.groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
-    stats = n_rec.select("sig", tiles(F.col("n"), RECORDS_PER_TILE).alias("r_tiles"))
-    left = rec.join(stats, "sig").select("record_id", "sig", F.col("unit").alias("_rv"), tile_of(F.col("record_id"), F.col("r_tiles")).alias("tile"))
-    right = cands.join(stats, "sig").select("sig", "item_id", every_tile(F.col("r_tiles")).alias("tile"))
-    pairs = left.join(right, ["sig", "tile"]).join(item_vecs.select("item_id", F.col("unit").alias("_iv")), "item_id")
-    return pairs.select("record_id", "item_id", round_score(dot("_rv", "_iv")).alias("similarity"))
-
-
 def top_k(
     records: DataFrame,
     postings: DataFrame,
@@ -264,10 +264,11 @@ def top_k(
     if dim is None:
         dim = len(item_vecs.select("unit").first()[0]) if item_vecs.limit(1).count() else 1
     bc = index if index is not None else item_index(item_vecs, postings, dim)
+    mode = "approx" if approx else "best"
     if bc is None:
-        best = _tiled_best(records, postings, rec_vecs, item_vecs, k_col, approx)
+        best = blocked_scores(records, postings, rec_vecs, item_vecs, k_col, mode, dim)
     else:
-        best = _broadcast_scores(records, rec_vecs, bc, k_col, "approx" if approx else "best", dim)
+        best = _broadcast_scores(records, rec_vecs, bc, k_col, mode, dim)
     literal_k = None if isinstance(k, str) else int(k)
     return rank_rows(best.withColumn("similarity", round_score("raw")), wanted, items, literal_k)
 
@@ -285,55 +286,36 @@ def rank_rows(scored: DataFrame, wanted: DataFrame, items: DataFrame, literal_k:
     return named.select("record_id", F.col("rank").cast("int").alias("rank"), "item_id", "item_text", "similarity")
 
 
-# Tiled fallback ---------------------------------------------------------------
+# Catalogs beyond the broadcast ------------------------------------------------
 
 
-def _best_in_tile(recs: pd.DataFrame, items: pd.DataFrame, approx: bool) -> pd.DataFrame:
-    """Each record's best candidates of one tile, plus near ties, exactly scored."""
-    empty = pd.DataFrame({"record_id": pd.Series([], dtype=object), "item_id": pd.Series([], dtype="int64"), "raw": pd.Series([], dtype="float64")})
-    if recs.empty or items.empty:
-        return empty
-    r = np.stack(recs["unit"].to_numpy()).astype(np.float64)
-    m = np.stack(items["unit"].to_numpy()).astype(np.float64)
-    n_r, n_m = r.shape[0], m.shape[0]
-    seg = np.repeat(np.arange(n_r), n_m)
-    cols = np.tile(np.arange(n_m), n_r)
-    ks = recs["k"].to_numpy().astype(np.int64)
-    if approx:
-        coarse = (np.rint(r * APPROX_SCALE) @ np.rint(m * APPROX_SCALE).T).ravel()
-        keep = select_rows(seg, coarse, n_r, APPROX_POOL * ks, None)
-    else:
-        keep = select_rows(seg, (r @ m.T).ravel(), n_r, ks, TIE_MARGIN)
-    raw = exact_dot(r[seg[keep]], m[cols[keep]])
-    return pd.DataFrame({"record_id": recs["record_id"].to_numpy()[seg[keep]], "item_id": items["item_id"].to_numpy()[cols[keep]].astype("int64"), "raw": raw})
-
+def blocked_scores(records, postings, rec_vecs, item_vecs, k_col, mode: str, dim: int, block_rows: int | None = None, records_per_tile: int = RECORDS_PER_TILE) -> DataFrame:
+    """record_id, item_id, raw: what a broadcast of the whole catalog would give, block by block.
 
-def _tiled_best(records, postings, rec_vecs, item_vecs, k_col, approx: bool, records_per_tile: int = RECORDS_PER_TILE, items_per_tile: int = ITEMS_PER_TILE):
-    """Best rows per record by signature tiles: every (signature, record
-    tile, item tile) group is one bounded matrix product in a cogroup."""
+    Postings are cut into blocks of ``block_rows`` in code order. A block
+    that many records need is sent to several groups, each with a tile of
+    the records, so a group's memory is bounded on both sides.
+    """
     ship_by_value(sys.modules[__name__])
-    base = records.select("record_id", "ksic_prefixes", k_col.cast("int").alias("k")).where(F.col("k") > 0)
-    rec = record_signatures(base.select("record_id", "ksic_prefixes")).join(base.select("record_id", "k"), "record_id").join(rec_vecs, "record_id")
-    sigs = rec.select("sig", "signature").distinct()
-    cands = signature_candidates(sigs, postings).join(item_vecs, "item_id")
-    n_rec = rec.groupBy("sig").agg(F.count(F.lit(1)).alias("n_rec"))
-    n_item = cands.groupBy("sig").agg(F.count(F.lit(1)).alias("n_item"))
-    stats = n_rec.join(n_item, "sig").select(
-        "sig", tiles(F.col("n_rec"), records_per_tile).alias("r_tiles"), tiles(F.col("n_item"), items_per_tile).alias("i_tiles")
-    )
-    left = rec.join(stats, "sig").select(
-        "sig", tile_of(F.col("record_id"), F.col("r_tiles")).alias("rt"), every_tile(F.col("i_tiles")).alias("it"), "record_id", "k", "unit"
-    )
-    right = cands.join(stats, "sig").select(
-        F.col("sig").alias("r_sig"),
-        every_tile(F.col("r_tiles")).alias("r_rt"),
-        tile_of(F.col("item_id"), F.col("i_tiles")).alias("r_it"),
-        "item_id",
-        "unit",
-    )
-
-    def score_tile(lf: pd.DataFrame, rf: pd.DataFrame) -> pd.DataFrame:
-        return _best_in_tile(lf, rf, approx)
-
-    grouped = left.groupBy("sig", "rt", "it").cogroup(right.groupBy("r_sig", "r_rt", "r_it"))
-    return grouped.applyInPandas(score_tile, SCORED_SCHEMA)
+    block_rows = block_rows or vector_rows(dim, 64 << 20)
+    ordered = in_code_order(postings.join(item_vecs.select("item_id"), "item_id", "left_semi"))
+    inputs = _record_inputs(records, rec_vecs, k_col)
+    ranges = inputs.select("record_id", F.explode("prefixes").alias("prefix")).join(broadcast_if_bounded(prefix_ranges(ordered)), "prefix")
+    first, last = (F.floor(F.col(c) / block_rows) for c in ("first", "last"))
+    needed = ranges.select("record_id", F.explode(F.sequence(first, last)).alias("block")).distinct()
+    counts = needed.groupBy("block").agg(F.count(F.lit(1)).alias("n")).select("block", tiles(F.col("n"), records_per_tile).alias("tiles"))
+    counts = broadcast_if_bounded(counts)
+    left = needed.join(counts, "block").join(inputs, "record_id").select("block", tile_of(F.col("record_id"), F.col("tiles")).alias("tile"), "record_id", "k", "unit", "prefixes")
+    blocks = ordered.withColumn("block", F.floor(F.col("pos") / block_rows)).join(counts, "block")
+    right = blocks.join(item_vecs, "item_id").select("block", every_tile(F.col("tiles")).alias("tile"), "ksic5", "item_id", "unit")
+
+    def score(recs: pa.Table, items: pa.Table) -> pa.Table:
+        ids, first_rows = np.unique(items.column("item_id").to_numpy(), return_index=True)
+        units = items.column("unit").combine_chunks().flatten().to_numpy().reshape(-1, dim)
+        catalog = Catalog.of(ids, units[first_rows], items.column("ksic5").to_pylist(), items.column("item_id").to_numpy())
+        found = list(score_batches(recs.to_batches(), catalog, mode, dim))
+        return pa.Table.from_batches(found, pa.schema([("record_id", pa.string()), ("item_id", pa.int64()), ("raw", pa.float64())]))
+
+    found = left.groupBy("block", "tile").cogroup(right.groupBy("block", "tile")).applyInArrow(score, SCORED_SCHEMA)
+    # An item under codes of two blocks is found in both, with the same score.
+    return found.dropDuplicates(["record_id", "item_id"])

@@ -12,7 +12,7 @@ from taxomatch.operators import reports
 from taxomatch.operators import vectors as vec
 from taxomatch.plans.matching import FileMatching, Matching, shared_matching
 from taxomatch.sources import index_store
-from taxomatch.sources.storage import new_output_dir
+from taxomatch.sources.storage import new_output_dir, shared_dir
 
 
 def index_tables(m: Matching) -> dict[str, DataFrame]:
@@ -23,7 +23,8 @@ def index_tables(m: Matching) -> dict[str, DataFrame]:
         "postings": m.postings,
         "record_vectors": m.record_vectors,
         "item_vectors": m.item_vectors,
-        "misses": vec.embedding_misses(m.records, m.items, m.usable),
+        "misses": vec.embedding_misses(m.mapped, m.items, m.usable),
+        "chunks": vec.committed_chunks(m.commits).select("chunk_id"),
     }
 
 
@@ -85,43 +86,28 @@ def record_table(export: DataFrame, raw_rules: DataFrame) -> DataFrame:
     return cw.with_ksic_prefixes(rec.prepare_records(export), cw.prepare_rules(raw_rules))
 
 
-def merge_records(
-    spark: SparkSession,
-    index_root: str,
-    new_rows: DataFrame,
-    raw_rules: DataFrame,
-    usable: DataFrame | None = None,
-    dim: int = vec.DEFAULT_DIM,
-) -> DataFrame:
-    """Upsert newly arrived export rows into the stored records table.
+def changed_records(stored: DataFrame, new_rows: DataFrame, raw_rules: DataFrame) -> DataFrame:
+    """Records that ``new_rows`` add to the ``stored`` ones or put in their place, with action 'inserted' or 'replaced'.
 
     The first row of a patent number in source order keeps winning: a new
-    row replaces the stored one only when its src_pos is smaller. Only the
-    new rows are cleaned and mapped; stored rows are carried over. The
-    merged table is committed as a new version of the records table and
-    returned with action 'kept', 'inserted' or 'replaced'.
-
-    With ``usable`` vectors (see ``usable_vectors``), the same commit also
-    brings the record vectors and the list of texts without a vector up to
-    date, so that new records can be searched. Kept records keep their vector.
+    row replaces the stored one only if its src_pos is smaller.
     """
-    stored = index_store.read_index_table(spark, root=index_root, name="records")
     incoming = record_table(new_rows, raw_rules)
-    cols = stored.columns
-    both = stored.select(*cols, F.lit(0).alias("_new")).unionByName(incoming.select(*cols, F.lit(1).alias("_new")))
-    best = both.groupBy("record_id").agg(
-        F.min(F.struct("src_pos", "_new", *[c for c in cols if c not in ("record_id", "src_pos")])).alias("_w"),
-        F.max(F.when(F.col("_new") == 0, 1).otherwise(0)).alias("_had"),
-    )
-    action = F.when(F.col("_had") == 0, "inserted").when(F.col("_w._new") == 0, "kept").otherwise("replaced")
-    merged = best.select("record_id", *[F.col(f"_w.{c}").alias(c) for c in cols if c != "record_id"], action.alias("action"))
-    merged = merged.select(*cols, "action").checkpoint(eager=True)
-    tables = {"records": merged.drop("action")}
-    if usable is not None:
-        index = index_store.open_index(spark, index_root)
-        changed = merged.where(F.col("action") != "kept")
-        vectors = index["record_vectors"].join(changed, "record_id", "left_anti")
-        tables["record_vectors"] = vectors.unionByName(vec.record_vectors(changed, vec.unit_vectors(usable), dim))
-        tables["misses"] = vec.embedding_misses(merged, index["items"], usable)
-    index_store.write_tables(spark, index_root, tables)
-    return merged
+    places = stored.select("record_id", F.col("src_pos").alias("_stored_pos"))
+    joined = incoming.join(places, "record_id", "left").where(F.col("_stored_pos").isNull() | (F.col("src_pos") < F.col("_stored_pos")))
+    action = F.when(F.col("_stored_pos").isNull(), "inserted").otherwise("replaced")
+    return joined.select(*stored.columns, action.alias("action"))
+
+
+def merge_records(spark: SparkSession, index_root: str, new_rows: DataFrame, raw_rules: DataFrame) -> DataFrame:
+    """Upsert newly arrived export rows into the stored records table.
+
+    Only the new rows are cleaned and mapped, and only the parts of the table
+    that hold a changed record are written. Returns all records with action
+    'kept', 'inserted' or 'replaced'.
+    """
+    stored = index_store.read_index_table(spark, index_root, "records")
+    shared_dir(spark)
+    changed = changed_records(stored, new_rows, raw_rules).checkpoint(eager=True)
+    index_store.update_tables(spark, index_root, {"records": (changed, changed)}, {})
+    return stored.join(changed, "record_id", "left_anti").withColumn("action", F.lit("kept")).unionByName(changed)

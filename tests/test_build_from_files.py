@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import pytest
 
 from taxomatch.operators import embedding as emb
 from taxomatch.plans import build, stored
+from taxomatch.operators.workers import ship_by_value
 from taxomatch.sources import index_store
 
+# The provider below runs in Spark's workers, which cannot import this module.
+ship_by_value(sys.modules[__name__])
+
 HEADER = "번호,명칭(원문),국제특허분류,출원인\n"
 
 

@@ -3,6 +3,7 @@ force or against each other."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,12 +50,38 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     assert base == other
 
 
-def test_tiled_path_matches_broadcast_path(spark, small_dir):
+def test_a_catalog_beyond_the_broadcast_gives_the_same_scores(spark, small_dir):
     m = Matching(spark, small_dir)
-    k = F.lit(10)
-    tiled = sc._tiled_best(m.mapped, m.postings, m.record_vectors, m.item_vectors, k, False, records_per_tile=7, items_per_tile=50)
-    ranked = sc.rank_rows(tiled.withColumn("similarity", sc.round_score("raw")), m.mapped.select("record_id", F.lit(10).alias("k")), m.items, 10)
+    wanted = m.mapped.select("record_id", F.lit(10).alias("k"))
+    best = sc.blocked_scores(m.mapped, m.postings, m.record_vectors, m.item_vectors, F.lit(10), "best", m.dim, block_rows=50, records_per_tile=7)
+    ranked = sc.rank_rows(best.withColumn("similarity", sc.round_score("raw")), wanted, m.items, 10)
     assert rows(ranked, "record_id", "rank", "item_id", "similarity") == rows(m.top10, "record_id", "rank", "item_id", "similarity")
+    every = sc.blocked_scores(m.mapped, m.postings, m.record_vectors, m.item_vectors, F.lit(1), "all", m.dim, block_rows=333)
+    assert rows(every.withColumn("similarity", sc.round_score("raw")), "record_id", "item_id", "similarity") == rows(m.scored, "record_id", "item_id", "similarity")
+
+
+def test_wide_vectors_and_a_catalog_larger_than_the_broadcast(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    dim = 1536
+
+    def vectors(n, prefix=""):
+        v = rng.normal(size=(n, dim))
+        v = (v / np.linalg.norm(v, axis=1, keepdims=True)).astype(np.float32)
+        return [(f"{prefix}{i}" if prefix else i, x.tolist()) for i, x in enumerate(v)]
+
+    items = spark.createDataFrame(vectors(400), "item_id bigint, unit array<float>")
+    texts = items.select("item_id", F.col("item_id").cast("string").alias("item_text"))
+    postings = spark.createDataFrame([(f"{c:05d}", i) for i in range(400) for c in {i * 37 % 90, i * 11 % 70}], "ksic5 string, item_id bigint")
+    rec_vecs = spark.createDataFrame(vectors(60, "R"), "record_id string, unit array<float>")
+    records = spark.createDataFrame([(f"R{i}", [["0"], ["0001", "00012"], ["0004", "0007"], ["9"], []][i % 5]) for i in range(60)], "record_id string, ksic_prefixes array<string>")
+
+    def top():
+        return rows(sc.top_k(records, postings, rec_vecs, items, texts, dim=dim), "record_id", "rank", "item_id", "similarity")
+
+    whole = top()
+    monkeypatch.setattr(sc, "vector_rows", lambda dim, budget=0: 100)
+    assert sc.item_index(items, postings, dim) is None
+    assert top() == whole and len(whole) == 36 * 10
 
 
 def test_scores_agree_with_jvm_expression(spark, small_dir):
