@@ -13,16 +13,18 @@ counts are taken once per signature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxomatch.functions import code_prefixes
 from taxomatch.operators.catalog import dense_number
 from taxomatch.operators.crosswalk import minimal_prefixes
-from taxomatch.operators.joins import broadcast_if_bounded, signature_key
+from taxomatch.operators.joins import broadcast_if_bounded, signature_key, spread
 
 # Postings per block. A range that covers a block in part reads it whole.
 BLOCK = 64
+# Bitmaps of 4 KiB that are broadcast at most.
+BITMAP_ROWS = 50_000
 
 
 def code_prefix_table(postings: DataFrame) -> DataFrame:
@@ -64,13 +66,18 @@ def candidate_pairs(records: DataFrame, postings: DataFrame) -> DataFrame:
     ordered = in_code_order(postings)
     codes = postings.groupBy("item_id").agg(F.collect_set("ksic5").alias("codes"))
     earlier = F.filter("codes", lambda c: c < F.col("ksic5"))
-    blocks = ordered.join(codes, "item_id").select("pos", "item_id", earlier.alias("earlier"), F.floor(F.col("pos") / BLOCK).alias("block"))
-    prefixes = records.where(F.size("ksic_prefixes") > 0).select("record_id", minimal_prefixes("ksic_prefixes").alias("prefixes"))
+    placed = ordered.join(codes, "item_id").select(F.floor(F.col("pos") / BLOCK).alias("block"), F.struct("pos", "item_id", earlier.alias("earlier")).alias("entry"))
+    blocks = placed.groupBy("block").agg(F.collect_list("entry").alias("entries"))
+    prefixes = spread(records.where(F.size("ksic_prefixes") > 0), "record_id").select("record_id", minimal_prefixes("ksic_prefixes").alias("prefixes"))
     ranges = prefixes.select("*", F.explode("prefixes").alias("prefix")).join(broadcast_if_bounded(prefix_ranges(ordered)), "prefix")
     wanted = ranges.select("record_id", "prefixes", "first", "last", F.explode(F.sequence(F.floor(F.col("first") / BLOCK), F.floor(F.col("last") / BLOCK))).alias("block"))
-    met = wanted.join(broadcast_if_bounded(blocks), "block").where(F.col("pos").between(F.col("first"), F.col("last")))
-    counted = F.exists("earlier", lambda c: F.exists("prefixes", lambda p: c.startswith(p)))
-    return met.where((F.size("earlier") == 0) | ~counted).select("record_id", "item_id")
+
+    def matches(entry: Column) -> Column:
+        counted = F.exists(entry["earlier"], lambda c: F.exists("prefixes", lambda p: c.startswith(p)))
+        return entry["pos"].between(F.col("first"), F.col("last")) & ((F.size(entry["earlier"]) == 0) | ~counted)
+
+    found = F.transform(F.filter("entries", matches), lambda entry: entry["item_id"])
+    return wanted.join(broadcast_if_bounded(blocks), "block").select("record_id", F.explode(found).alias("item_id"))
 
 
 def signature_candidates(signatures: DataFrame, postings: DataFrame) -> DataFrame:
@@ -79,14 +86,23 @@ def signature_candidates(signatures: DataFrame, postings: DataFrame) -> DataFram
     return candidate_pairs(sets, postings).withColumnRenamed("record_id", "sig")
 
 
+def prefix_bitmaps(postings: DataFrame) -> DataFrame:
+    """Items that each prefix leads to, as bitmaps of up to 32,768 item ids: prefix, bucket, bits."""
+    reached = postings.select(F.explode(code_prefixes("ksic5")).alias("prefix"), "item_id")
+    return reached.groupBy("prefix", F.bitmap_bucket_number("item_id").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("item_id")).alias("bits"))
+
+
 def candidate_counts(records: DataFrame, postings: DataFrame) -> DataFrame:
     """Exact number of distinct candidates of every record (0 when none).
 
-    Columns: record_id, n_candidates. Counted once per distinct prefix set.
+    Columns: record_id, n_candidates. The bitmaps of a record's prefixes are
+    united once per distinct prefix set, so no list of items is built.
     """
-    keyed = records.select("record_id", signature_key("ksic_prefixes").alias("sig"), F.col("ksic_prefixes").alias("signature"))
-    counts = signature_candidates(keyed.select("sig", "signature").distinct(), postings).groupBy("sig").agg(F.count(F.lit(1)).alias("n"))
-    return keyed.join(broadcast_if_bounded(counts), "sig", "left").select("record_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_candidates"))
+    keyed = records.select("record_id", signature_key("ksic_prefixes").alias("sig"), "ksic_prefixes")
+    sets = spread(keyed.dropDuplicates(["sig"]), "sig").select("sig", F.explode(minimal_prefixes("ksic_prefixes")).alias("prefix"))
+    united = sets.join(broadcast_if_bounded(prefix_bitmaps(postings), BITMAP_ROWS), "prefix").groupBy("sig", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    counts = united.groupBy("sig").agg(F.sum(F.bitmap_count("bits")).alias("n"))
+    return keyed.join(counts, "sig", "left").select("record_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_candidates"))
 
 
 def approx_candidate_counts(records: DataFrame, postings: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -44,3 +44,13 @@ def tile_of(key: Column, n_tiles: Column) -> Column:
 def every_tile(n_tiles: Column) -> Column:
     """All tile numbers ``0 .. n_tiles - 1``, to replicate a row to each."""
     return F.explode(F.sequence(F.lit(0), n_tiles - 1))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` over a fixed number of tasks that adaptive execution will not merge.
+
+    For rows that are small themselves but stand for much work.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, key)

@@ -92,11 +92,48 @@ def search_diagnostics(mapped: DataFrame, counts: DataFrame) -> DataFrame:
 CANDIDATE_BUCKETS = (("0", 0), ("1-9", 1), ("10-99", 10), ("100-999", 100), ("1000-9999", 1000), ("10000+", 10000))
 
 
+def candidate_bucket() -> Column:
+    """The bucket of ``n_candidates``."""
+    return reduce(lambda acc, b: F.when(F.col("n_candidates") >= b[1], F.lit(b[0])).otherwise(acc), CANDIDATE_BUCKETS[1:], F.lit("0"))
+
+
+def search_recall(exact: DataFrame, approximate: DataFrame, counts: DataFrame) -> DataFrame:
+    """Recall of an approximate search per bucket of candidate count; all buckets present.
+
+    A record's recall is the share of its exact goods that the approximate
+    search returned at any rank. Columns: bucket, n_records, n_complete (those
+    with recall 1) and recall, their mean, null for an empty bucket.
+    """
+    hit = approximate.select("record_id", "item_id", F.lit(1).alias("_hit"))
+    per_record = exact.select("record_id", "item_id").join(hit, ["record_id", "item_id"], "left").groupBy("record_id")
+    recall = per_record.agg((F.count("_hit") / F.count(F.lit(1))).alias("recall")).join(counts, "record_id")
+    per_bucket = recall.groupBy(candidate_bucket().alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("recall") == 1).alias("n_complete"), F.avg("recall").alias("recall")
+    )
+    buckets = counts.sparkSession.createDataFrame([(b,) for b, _ in CANDIDATE_BUCKETS], "bucket string")
+    return buckets.join(F.broadcast(per_bucket), "bucket", "left").na.fill(0, ["n_records", "n_complete"])
+
+
+def vector_coverage(rules: DataFrame, postings: DataFrame, item_vecs: DataFrame) -> DataFrame:
+    """Per KSIC prefix of the rules, the goods it reaches and those that lack a vector.
+
+    Columns: prefix, n_items, n_without_vector, pct_without_vector (one
+    decimal, null if the prefix reaches nothing).
+    """
+    prefixes = rules.select(F.explode("ksic_set").alias("prefix")).distinct()
+    lacking = postings.join(item_vecs.select("item_id", F.lit(0).alias("_lacks")), "item_id", "left")
+    reach = lacking.select(F.explode(code_prefixes("ksic5")).alias("prefix"), "item_id", F.coalesce("_lacks", F.lit(1)).alias("_lacks")).distinct()
+    counts = reach.groupBy("prefix").agg(F.count(F.lit(1)).alias("n_items"), F.sum("_lacks").alias("n_without_vector"))
+    out = prefixes.join(broadcast_if_bounded(counts), "prefix", "left").na.fill(0, ["n_items", "n_without_vector"])
+    # Tenths of a percent in whole numbers, so that the quotient is rounded once.
+    tenths = F.expr("(2000 * n_without_vector + n_items) div nullif(2 * n_items, 0)")
+    return out.select("prefix", "n_items", "n_without_vector", (tenths / 10).alias("pct_without_vector"))
+
+
 def candidate_histogram(counts: DataFrame) -> DataFrame:
     """Records and pairs per bucket of candidate count; all buckets present."""
     n = F.col("n_candidates")
-    bucket = reduce(lambda acc, b: F.when(n >= b[1], F.lit(b[0])).otherwise(acc), CANDIDATE_BUCKETS[1:], F.lit("0"))
-    per_bucket = counts.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n_records"), F.sum(n).alias("n_pairs"))
+    per_bucket = counts.groupBy(candidate_bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("n_records"), F.sum(n).alias("n_pairs"))
     spark = counts.sparkSession
     buckets = spark.createDataFrame([(b,) for b, _ in CANDIDATE_BUCKETS], "bucket string")
     out = buckets.join(F.broadcast(per_bucket), "bucket", "left")

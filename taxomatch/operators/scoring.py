@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from taxomatch.functions import dot, round_score
 from taxomatch.operators.candidates import in_code_order, prefix_ranges
 from taxomatch.operators.crosswalk import minimal_prefixes
-from taxomatch.operators.joins import NARROW_ROWS, broadcast_if_bounded, every_tile, tile_of, tiles, vector_rows
+from taxomatch.operators.joins import NARROW_ROWS, broadcast_if_bounded, every_tile, spread, tile_of, tiles, vector_rows
 from taxomatch.operators.workers import ship_by_value
 
 # Records that are scored against a block of a large catalog in one group.
@@ -213,12 +213,7 @@ def _record_inputs(records: DataFrame, rec_vecs: DataFrame, k_col) -> DataFrame:
 
 def _broadcast_scores(records, rec_vecs, bc, k_col, mode: str, dim: int) -> DataFrame:
     ship_by_value(sys.modules[__name__])
-    # The per-record work is far heavier than the record rows are large, so
-    # the rows are spread over a fixed number of tasks that adaptive
-    # execution will not merge.
-    spark = records.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    inputs = _record_inputs(records, rec_vecs, k_col).repartition(n, "record_id")
+    inputs = spread(_record_inputs(records, rec_vecs, k_col), "record_id")
 
     def run(batches):
         return score_batches(batches, bc.value, mode, dim)

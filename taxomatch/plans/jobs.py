@@ -269,6 +269,18 @@ def candidate_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.candidate_histogram(m.candidate_counts)
 
 
+def approx_top10_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall of the approximate top-10 search against the exact one, per bucket of candidate count."""
+    m = shared_matching(spark, data_dir)
+    return reports.search_recall(m.top10, m.top(approx=True), m.candidate_counts)
+
+
+def item_vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per KSIC prefix of the crosswalk, the share of goods it reaches that still lack a vector."""
+    m = shared_matching(spark, data_dir)
+    return reports.vector_coverage(m.rules, m.postings, m.item_vectors)
+
+
 def candidate_sets_by_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, candidates and pairs per distinct KSIC prefix set."""
     m = shared_matching(spark, data_dir)

@@ -511,6 +511,12 @@ FROM (SELECT prefix, count(*) AS n_rules FROM (SELECT DISTINCT src_pos, unnest(k
 LEFT JOIN postings p ON starts_with(p.ksic5, x.prefix) GROUP BY x.prefix, x.n_rules"""
 )
 
+ITEM_VECTOR_COVERAGE_SQL = with_views(
+    f"""SELECT prefix, n_items, n_without_vector, {_pct('n_without_vector', 'n_items')} AS pct_without_vector FROM (
+  SELECT x.prefix, count(DISTINCT p.item_id) AS n_items, count(DISTINCT p.item_id) FILTER (WHERE p.item_id NOT IN (SELECT item_id FROM item_vecs)) AS n_without_vector
+  FROM (SELECT DISTINCT unnest(ksic_set) AS prefix FROM rules) x LEFT JOIN postings p ON starts_with(p.ksic5, x.prefix) GROUP BY x.prefix)"""
+)
+
 UNREACHABLE_CATALOG_ITEMS_SQL = with_views(
     """SELECT i.item_id, i.item_text, (SELECT list_sort(list(DISTINCT ksic5)) FROM postings p WHERE p.item_id = i.item_id) AS codes
 FROM items i WHERE i.item_id NOT IN (SELECT item_id FROM candidates)"""
@@ -625,6 +631,7 @@ ORACLES = {
     "applicant_goods_profile": APPLICANT_GOODS_PROFILE_SQL,
     "subclass_goods_profile": SUBCLASS_GOODS_PROFILE_SQL,
     "candidate_count_histogram": CANDIDATE_COUNT_HISTOGRAM_SQL,
+    "item_vector_coverage": ITEM_VECTOR_COVERAGE_SQL,
     "records_without_vectors": RECORDS_WITHOUT_VECTORS_SQL,
     "export_results_dataset": EXPORT_RESULTS_DATASET_SQL,
     "export_top_k_csv": EXPORT_TOP_K_CSV_SQL,

@@ -7,9 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxomatch.operators import candidates as cand
 from taxomatch.operators import scoring as sc
 from taxomatch.operators import search as srch
 from taxomatch.sources import index_store
+from taxomatch.sources.storage import shared_dir
 
 
 class StoredMatching:
@@ -71,3 +73,32 @@ def search_index(spark: SparkSession, index_root: str, record_ids: DataFrame | N
 def serve_from_index(spark: SparkSession, index_root: str, requests: DataFrame) -> DataFrame:
     """Each answered request's top-k goods from a stored index."""
     return srch.serve_requests(StoredMatching(spark, index_root), requests)
+
+
+def answer_requests(spark: SparkSession, index_root: str, requests: DataFrame, results_path: str) -> DataFrame:
+    """Answer request lists from a stored index and report the outcome of every request.
+
+    The answered requests' goods (batch_id, request_id, record_id, rank,
+    item_id, item_text, similarity) are written to ``results_path``. Returns
+    request_id, batch_id, outcome and item_ids, the goods best first.
+    outcome is 'unknown', 'rejected' (negative k), 'collapsed' (a later
+    request of the batch names the same id), 'no_candidates', 'no_vector' (no
+    candidate can be scored) or 'answered'. A bad request never stops others.
+    """
+    index = StoredMatching(spark, index_root)
+    shared_dir(spark)
+    judged = srch.judge_requests(requests, index.records).checkpoint(eager=True)
+    open_ = judged.where("status = 'answered'")
+    # At least one good each, which tells a request for none from one without any.
+    wanted = open_.groupBy("record_id").agg(F.greatest(F.max("k"), F.lit(1)).alias("k"))
+    targets = index.mapped.join(wanted, "record_id")
+    ranked = index.top(targets, "k").checkpoint(eager=True)
+    served = open_.select("batch_id", "request_id", "record_id", "k").join(ranked, "record_id")
+    columns = ["batch_id", "request_id", "record_id", "rank", "item_id", "item_text", "similarity"]
+    served.where("rank <= k").select(columns).write.parquet(results_path)
+
+    counts = cand.candidate_counts(targets.select("record_id", "ksic_prefixes"), index.tables["postings"])
+    lists = served.groupBy("request_id").agg(F.array_sort(F.collect_list(F.when(F.col("rank") <= F.col("k"), F.struct("rank", "item_id")))).alias("goods"))
+    told = judged.join(counts, "record_id", "left").join(lists, "request_id", "left")
+    outcome = F.when(F.col("status") != "answered", F.col("status")).when(F.col("n_candidates") == 0, "no_candidates").when(F.col("goods").isNull(), "no_vector").otherwise("answered")
+    return told.select("request_id", "batch_id", outcome.alias("outcome"), F.coalesce("goods.item_id", F.array().cast("array<bigint>")).alias("item_ids"))

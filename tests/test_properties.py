@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxomatch.operators import crosswalk as cw
+from taxomatch.operators import reports
 from taxomatch.operators import scoring as sc
 from taxomatch.plans import jobs
 from taxomatch.plans.matching import Matching
@@ -101,6 +102,14 @@ def test_approximate_search_keeps_recall(spark, small_dir):
     assert hits >= 0.9 * exact.count()
 
 
+def test_recall_report_counts_what_the_search_returned(spark):
+    exact = spark.createDataFrame([("A", 1), ("A", 2), ("B", 1), ("C", 5)], "record_id string, item_id bigint")
+    found = spark.createDataFrame([("A", 2), ("A", 9), ("B", 1), ("C", 5)], "record_id string, item_id bigint")
+    counts = spark.createDataFrame([("A", 40), ("B", 1), ("C", 99), ("D", 0)], "record_id string, n_candidates bigint")
+    got = {r[0]: tuple(r)[1:] for r in reports.search_recall(exact, found, counts).collect()}
+    assert got == {b: (0, 0, None) for b in ("0", "100-999", "1000-9999", "10000+")} | {"1-9": (1, 1, 1.0), "10-99": (2, 1, 0.75)}
+
+
 def test_approximate_counts_are_close(spark, small_dir):
     m = Matching(spark, small_dir)
     exact = jobs.search_diagnostics(spark, small_dir).where(F.col("n_prefixes") > 0).select("record_id", "n_candidates")
