@@ -9,12 +9,12 @@ boilerplate.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _MARKUP = re.compile(
@@ -43,46 +43,68 @@ CONTENT_NAMES = frozenset("article body content entry main post story text".spli
 QUALIFIERS = frozenset("no not has with without".split())
 
 #: Costs of the classifier and of the ties between blocks.
-BOILERPLATE_COST, CONTENT_COST, LINK_COST, TIE = 9.0, 3.0, 4.0, 0.6
+BOILERPLATE_COST, CONTENT_COST, PLAIN_COST, LINK_COST, TIE = 9.0, 3.0, 2.5, 4.0, 0.6
+#: A form that wraps a page has a text of at least this many characters.
+PROSE = 60
+_IDEOGRAPH = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 
 
 @dataclass
 class Element:
+    """An element with what it takes over from those around it.
+
+    ``marked`` elements are boilerplate by tag or name. ``doubtful`` ones only
+    may be: a form can wrap a whole page, and a name such as "social-science"
+    only begins like one of boilerplate. The text they hold decides.
+    """
+
     tag: str
-    cue: float = 0.0
-    in_article: bool = False
+    parent: int = 0
+    region: int = 0
+    marked: bool = False
+    doubtful: bool = False
+    article: bool = False
+    named: bool = False
+    link: bool = False
+    size: int = 0
+    article_size: int = 0
+    longest: int = 0
 
 
 @dataclass
 class Block:
+    element: int
     parent: int
-    cue: float
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    cost: float = 0.0
 
 
-def _element(tag: str, attributes: str, above: Element) -> Element:
-    """Costs add up along the ancestors, so a comment box within an article is boilerplate."""
-    cue = above.cue
-    in_article = above.in_article or tag in CONTENT_TAGS
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not above.in_article):
-        cue -= BOILERPLATE_COST
-    elif tag in CONTENT_TAGS and not above.in_article:
-        cue += CONTENT_COST
-    if attributes and tag not in ("html", "body"):
-        names = [p.lower() for value in _NAMES.findall(attributes) for p in _PARTS.findall(value)]
-        said = {n for before, n in zip([""] + names, names) if before not in QUALIFIERS}
-        if said & BOILERPLATE_NAMES and not (above.in_article and said <= {"header", "article", "entry", "post"}):
-            cue -= BOILERPLATE_COST
-        elif said & CONTENT_NAMES and not in_article:
-            cue += CONTENT_COST
-    return Element(tag, cue, in_article)
+def _element(tag: str, attributes: str, above: Element, above_id: int) -> Element:
+    new = Element(tag, above_id, marked=above.marked, article=above.article or tag in CONTENT_TAGS, named=above.named, link=above.link or tag == "a")
+    if tag == "form":
+        new.doubtful = True
+    elif tag in BOILERPLATE_TAGS or (tag == "header" and not above.article):
+        new.marked = True
+    if not attributes or tag in ("html", "body"):
+        return new
+    for name in (n for value in _NAMES.findall(attributes) for n in value.strip("\"'").split()):
+        parts = [p.lower() for p in _PARTS.findall(name)]
+        said = {p for before, p in zip([""] + parts, parts) if before not in QUALIFIERS}
+        if said & BOILERPLATE_NAMES and not (above.article and said <= {"header", "article", "entry", "post"}):
+            if said <= BOILERPLATE_NAMES and len(said) == len(set(parts)):
+                new.marked = True
+            elif tag not in CONTENT_TAGS:
+                new.doubtful = True
+        elif said & CONTENT_NAMES:
+            new.named = True
+    return new
 
 
 def blocks_of(html: str) -> list[Block]:
-    """Runs of text between block-level tags, with their white space joined."""
-    stack, ids, made = [Element("")], [0], 0
+    """Runs of text between block-level tags, with their white space joined and the cost of calling them boilerplate."""
+    elements, stack, open_tags = [Element("")], [0], Counter()
     blocks, open_block = [], None
     at = 0
 
@@ -90,16 +112,20 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal open_block
         if not text:
             return
+        top = elements[stack[-1]]
         if open_block is None:
             if text.isspace():
                 return
-            depth = max(i for i, e in enumerate(stack) if e.tag not in INLINE)
-            open_block = Block(ids[max(0, depth - 1)], stack[-1].cue)
+            open_block = Block(stack[-1], elements[top.region].parent)
             blocks.append(open_block)
         open_block.pieces.append(text)
-        if any(e.tag == "a" for e in stack):
+        if top.link:
             open_block.linked += len(text)
 
+    def close(depth: int) -> None:
+        open_tags.subtract(elements[i].tag for i in stack[depth:])
+        del stack[depth:]
+
     for mark in _MARKUP.finditer(html):
         add(unescape(html[at : mark.start()]))
         at = mark.end()
@@ -112,35 +138,80 @@ def blocks_of(html: str) -> list[Block]:
         else:
             open_block = None
         if mark["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:], ids[depth:]
-                    break
-                if tag in INLINE and stack[depth].tag not in INLINE:
-                    break
+            if open_tags[tag] > 0:
+                for depth in range(len(stack) - 1, 0, -1):
+                    found = elements[stack[depth]].tag
+                    if found == tag:
+                        close(depth)
+                        break
+                    if tag in INLINE and found not in INLINE:
+                        break
         elif tag not in VOID:
             if tag in SELF_CLOSING or tag not in INLINE:
                 closes = tag if tag in SELF_CLOSING else "p"
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth].tag == closes:
-                        del stack[depth:], ids[depth:]
+                for depth in range(len(stack) - 1, 0, -1) if open_tags[closes] > 0 else ():
+                    found = elements[stack[depth]].tag
+                    if found == closes:
+                        close(depth)
                         break
-                    if stack[depth].tag not in INLINE and stack[depth].tag != "p":
+                    if found not in INLINE and found != "p":
                         break
-            made += 1
-            stack.append(_element(tag, mark["attributes"] or "", stack[-1]))
-            ids.append(made)
+            new = _element(tag, mark["attributes"] or "", elements[stack[-1]], stack[-1])
+            new.region = elements[stack[-1]].region if tag in INLINE else len(elements)
+            stack.append(len(elements))
+            elements.append(new)
+            open_tags[tag] += 1
     add(unescape(html[at:]))
     for block in blocks:
         block.text = " ".join("".join(block.pieces).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    _judge(elements, blocks)
+    return blocks
+
 
+def _judge(elements: list[Element], blocks: list[Block]) -> None:
+    """Set the cost of each block from the elements around it.
+
+    A doubtful element is no boilerplate if it holds half of the page's
+    article, or half of all its text where no element is tagged as article.
+    """
+    for b in blocks:
+        e = elements[b.element]
+        if not e.marked:
+            e.size += len(b.text)
+            e.article_size += len(b.text) * e.article
+            e.longest = max(e.longest, len(b.text))
+    for e in reversed(elements[1:]):
+        above = elements[e.parent]
+        above.size += e.size
+        above.article_size += e.article_size
+        above.longest = max(above.longest, e.longest)
+    page = elements[0]
+    for e in elements[1:]:
+        if e.doubtful:
+            held, whole = (e.article_size, page.article_size) if page.article_size else (e.size, page.size)
+            e.doubtful = 2 * held < whole or (e.tag == "form" and e.longest < PROSE)
+        e.marked = e.marked or e.doubtful or elements[e.parent].marked
+    for b in blocks:
+        b.cost = content_cost(b, elements[b.element], page.article_size > 0)
 
-def content_cost(block: Block) -> float:
-    """How much more it costs to call a block boilerplate than to call it content."""
-    words = block.text.count(" ") + 1
-    links = min(1.0, block.linked / max(1, len(block.text)))
-    return block.cue - LINK_COST * links + (1.0 if words >= 10 else 0.3 if block.text[-1] in ".!?:;…" else -0.3)
+
+def content_cost(block: Block, element: Element, has_article: bool) -> float:
+    """How much more it costs to call a block boilerplate than to call it content.
+
+    Whatever stands in an article counts as content unless an element in it
+    is marked. On pages without one, so does all text but links.
+    """
+    if element.marked:
+        return -BOILERPLATE_COST
+    if element.article:
+        return CONTENT_COST
+    links = LINK_COST * min(1.0, block.linked / max(1, len(block.text)))
+    named = CONTENT_COST if element.named else 0.0
+    if not has_article:
+        return PLAIN_COST + named - links
+    long_text = block.text.count(" ") >= 9 or len(_IDEOGRAPH.findall(block.text)) >= 15
+    return named - links + (1.0 if long_text else 0.3 if block.text[-1] in ".!?:;…。！？：；" else -0.3)
 
 
 def minimum_cut(costs: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
@@ -202,7 +273,7 @@ def minimum_cut(costs: list[float], ties: list[tuple[int, int, float]]) -> list[
 def main_text(html: str | None) -> str:
     """Content blocks in page order, joined by two line breaks; empty if there are none."""
     blocks = blocks_of(html or "")
-    costs = [content_cost(b) for b in blocks]
+    costs = [b.cost for b in blocks]
     ties, last = [], {}
     for i, block in enumerate(blocks):
         if i:
@@ -216,11 +287,12 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """page_id, url and text of each row of ``pages`` (page_id, url, html); a null html has an empty text."""
+    """page_id, url and text of each row of ``pages`` (page_id, url, html); a null html has an empty text. Ids may repeat or be null."""
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": [main_text(h) for h in batch["html"]]})
+            texts = pa.array([main_text(h.as_py()) for h in batch.column("html")], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), texts], ["page_id", "url", "text"])
 
     kinds = dict(pages.dtypes)
-    return pages.select("page_id", "url", "html").mapInPandas(extract, f"page_id {kinds['page_id']}, url string, text string")
+    return pages.select("page_id", "url", "html").mapInArrow(extract, f"page_id {kinds['page_id']}, url string, text string")

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 TRAINING_ROWS = 20_000
 #: Most labels that are sent to every task.
 BROADCAST_LABELS = 2_000_000
-MAX_STEMS = 1_000
+#: The most telling stems have a weight each; further ones share one with others of their voter.
+OWN_WEIGHTS = 1_000
 STEM_LENGTHS = range(4, 9)
+#: Letters of scripts without spaces between words. There, any two letters in a row count like a stem.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]"
 #: A stem is taken if it marks toxic documents this often more, at this log-likelihood ratio (p below 0.000001).
 LIFT, EVIDENCE = 10, 25.0
 STEM_VOTERS = 4
@@ -35,6 +38,7 @@ LEXICONS = {
     "spanish": "idiota imbécil estúpido estúpida pendejo puta mierda cabrón basura asqueroso",
 }
 _LETTERS = re.compile(r"[^\W\d_]+")
+_UNSPACED = re.compile(UNSPACED)
 _SPELLED = re.compile(r"(?<!\w)(?:\w[ .*_-]){3,}\w(?!\w)")
 
 
@@ -51,13 +55,20 @@ class Features:
     stems: dict[str, int]
     voter: np.ndarray
 
+    def __post_init__(self):
+        self.lengths = {len(s) for s in self.stems if s[-1] != "." and len(s) >= min(STEM_LENGTHS)}
+
     def of(self, text: str | None) -> list[int]:
         """Features of a text; the last one stands for a lexicon word spelled out letter by letter."""
         text = (text or "").lower()
         words = set(_LETTERS.findall(text))
         hits = [self.words[w] for w in words & self.words.keys()]
-        for n in {len(s) for s in self.stems}:
-            hits += [self.stems[s] for s in {w[:n] for w in words} & self.stems.keys()]
+        signs = {w + "." for w in words if len(w) < min(STEM_LENGTHS)}
+        for n in self.lengths:
+            signs |= {w[:n] for w in words}
+        if _UNSPACED.search(text):
+            signs |= {w[i : i + 2] for w in words if _UNSPACED.search(w) for i in range(len(w) - 1)}
+        hits += {self.stems[s] for s in signs & self.stems.keys()}
         if any("".join(_LETTERS.findall(m)) in self.words for m in _SPELLED.findall(text)):
             hits.append(len(self.voter) - 1)
         return hits
@@ -71,19 +82,25 @@ def _features(stems: list[str]) -> Features:
             if word not in words:
                 words[word] = len(voter)
                 voter.append(k)
-    places = {s: len(voter) + i for i, s in enumerate(stems)}
-    voter += [len(LEXICONS) + i % STEM_VOTERS for i in range(len(stems))]
+    places = {s: len(voter) + (i if i < OWN_WEIGHTS else OWN_WEIGHTS + i % STEM_VOTERS) for i, s in enumerate(stems)}
+    voter += [len(LEXICONS) + i % STEM_VOTERS for i in range(min(len(stems), OWN_WEIGHTS + STEM_VOTERS))]
     return Features(words, places, np.array(voter + [len(LEXICONS) + STEM_VOTERS]))
 
 
 def telling_stems(labelled: DataFrame) -> list[str]:
-    """Word beginnings that mark toxic documents in ``labelled`` (text, toxic), none the beginning of another."""
+    """Word beginnings that mark toxic documents in ``labelled`` (text, toxic), the most telling first, none the beginning of another.
+
+    Words shorter than a stem count whole and end in a full stop here.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
 
     def beginnings(n: int) -> Column:
         return F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.substring(w, 1, n))
 
-    starts = F.array_distinct(F.flatten(F.array(*[beginnings(n) for n in STEM_LENGTHS])))
+    short = F.transform(F.filter(words, lambda w: F.length(w) < min(STEM_LENGTHS)), lambda w: F.concat(w, F.lit(".")))
+    unspaced = F.filter(words, lambda w: w.rlike(UNSPACED) & (F.length(w) > 1))
+    pairs = F.flatten(F.transform(unspaced, lambda w: F.transform(F.sequence(F.lit(1), F.length(w) - 1), lambda i: F.substring(w, i, F.lit(2)))))
+    starts = F.array_distinct(F.flatten(F.array(short, pairs, *[beginnings(n) for n in STEM_LENGTHS])))
     stems = labelled.select("toxic", F.explode(starts).alias("stem"))
     often = stems.groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("n1"), F.count_if(F.col("toxic") == 0).alias("n0")).where("n1 >= 4")
     counts = labelled.groupBy("toxic").count().collect()
@@ -99,9 +116,9 @@ def telling_stems(labelled: DataFrame) -> list[str]:
 
     evidence = 2 * (part(n1, rate * t1) + part(n0, rate * t0))
     found = often.where(n1 / t1 >= LIFT * (n0 + 0.5) / t0).select("stem", evidence.alias("evidence"))
-    rows = found.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "stem").limit(MAX_STEMS).collect()
+    rows = found.where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "stem").collect()
     known = {r["stem"] for r in rows}
-    return sorted(s for s in known if not any(s[:n] in known for n in range(min(STEM_LENGTHS), len(s))))
+    return [s for s in (r["stem"] for r in rows) if not any(s[:n] in known for n in range(min(STEM_LENGTHS), len(s)))]
 
 
 def label_model(votes: np.ndarray, annotated: np.ndarray, rounds: int = 50) -> np.ndarray:
