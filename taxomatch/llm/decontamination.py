@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,8 @@ SAMPLED, TABLES_PER_WALK = 3, 16
 RECALL = 0.95
 #: Words of documents searched at a time.
 CHUNK_WORDS = 2_000_000
-#: Items searched in one pass over the documents; a larger benchmark takes more passes.
-ITEMS_PER_PASS = 20_000
+#: Items, and characters in them, searched in one pass over the documents; a larger benchmark takes more passes.
+ITEMS_PER_PASS, CHARS_PER_PASS = 20_000, 20_000_000
 
 
 def table_keys(words: np.ndarray, starts: np.ndarray, length: int, embedding: int) -> np.ndarray:
@@ -171,11 +171,11 @@ class Benchmark:
             yield text, self.ids[member], low, high, distance
 
 
-def _chunks(batch: pd.DataFrame) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list, list[np.ndarray]]]:
     ids, texts, held = [], [], 0
-    for doc_id, text in zip(batch["doc_id"], batch["text"]):
-        ids.append(doc_id)
-        texts.append(word_hashes(normal_words(text)))
+    for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+        ids.append(doc_id.as_py())
+        texts.append(word_hashes(normal_words(text.as_py())))
         held += len(texts[-1])
         if held >= CHUNK_WORDS:
             yield ids, texts
@@ -190,27 +190,30 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.2)
     An item of n words is found where some run of words is within
     ``max_edits`` * n word edits; each document gives the best place per item.
     Words are split at white space and compared in lower case. Null and empty
-    texts hold nothing, repeated items with one text are all reported, and items
+    texts hold nothing, ids may be null or repeat, repeated items with one text are all reported, and items
     (item_id, text) of fewer than five words are only found word for word.
     """
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null")
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    n_items, n_chars = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    passes = max(1, -(-n_items // ITEMS_PER_PASS), -(-n_chars // CHARS_PER_PASS))
     schema, found = "doc_id bigint, item_id bigint, first_word int, end_word int, edits int", None
     for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
-        hashes = [word_hashes(normal_words(t)) for t in rows["text"]]
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
+        hashes = [word_hashes(normal_words(row["text"])) for row in rows]
         held = [i for i, h in enumerate(hashes) if len(h)]
         if not held:
             continue
         # Part of the function, which Spark sends to workers that lack this package too.
-        items_held = Benchmark([int(rows["item_id"].iloc[i]) for i in held], [hashes[i] for i in held], max_edits)
+        items_held = Benchmark([rows[i]["item_id"] for i in held], [hashes[i] for i in held], max_edits)
 
-        def search(batches: Iterator[pd.DataFrame], held=items_held) -> Iterator[pd.DataFrame]:
+        def search(batches: Iterator[pa.RecordBatch], held=items_held) -> Iterator[pa.RecordBatch]:
+            kinds = {"doc_id": pa.int64(), "item_id": pa.int64(), "first_word": pa.int32(), "end_word": pa.int32(), "edits": pa.int32()}
             for batch in batches:
                 for ids, texts in _chunks(batch):
-                    hits = [(ids[text], *hit) for text, *hit in held.search(texts)]
-                    yield pd.DataFrame(hits, columns=["doc_id", "item_id", "first_word", "end_word", "edits"])
+                    hits = [(ids[text], item, *map(int, place)) for text, item, *place in held.search(texts)]
+                    columns = zip(*hits) if hits else [[]] * len(kinds)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], list(kinds))
 
-        part = docs.select("doc_id", "text").mapInPandas(search, schema)
+        part = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(search, schema)
         found = part if found is None else found.unionByName(part)
     return docs.sparkSession.createDataFrame([], schema) if found is None else found

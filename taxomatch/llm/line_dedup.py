@@ -74,11 +74,11 @@ def _joined_to_few(rows: DataFrame, few: DataFrame, on: str, how: str, weight: i
 
 def _sketches(lines: DataFrame, classes: Column, threshold: float) -> DataFrame:
     """What the search needs of each line: its numbers of all and of distinct words, the rarest words, and hashes and parities of all."""
-    split = lines.select("doc_id", "line_no", "key", _split(F.col("line")).alias("words"))
-    hashed = split.select("doc_id", "line_no", "key", F.size("words").alias("n_words"), _hashes(F.col("words")).alias("hashes"))
+    split = lines.select("doc_id", "row_key", "line_no", "key", _split(F.col("line")).alias("words"))
+    hashed = split.select("doc_id", "row_key", "line_no", "key", F.size("words").alias("n_words"), _hashes(F.col("words")).alias("hashes"))
     n = F.size("hashes")
     rarest = F.slice(_ordered(F.col("hashes"), classes), 1, n - F.ceil(threshold * n - 1e-9).cast("int") + 1)
-    return hashed.select("doc_id", "line_no", "key", "n_words", n.alias("n"), rarest.alias("rarest"), _parities(F.col("hashes")).alias("parities"), F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"))
+    return hashed.select("doc_id", "row_key", "line_no", "key", "n_words", n.alias("n"), rarest.alias("rarest"), _parities(F.col("hashes")).alias("parities"), F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"))
 
 
 def _may_match(threshold: float, shared: Column | None = None) -> Column:
@@ -110,7 +110,7 @@ def later_matches(lines: DataFrame, sketches: DataFrame, places: DataFrame, thre
     settles most lines of a large group, and the join then leaves out pairs
     of settled lines.
     """
-    ends = sketches.select("key", "n", "parities", F.struct("doc_id", "line_no").alias("place"), F.explode(F.array_distinct("ends")).alias("end"))
+    ends = sketches.select("key", "n", "parities", F.struct("doc_id", "row_key", "line_no").alias("place"), F.explode(F.array_distinct("ends")).alias("end"))
     earliest = ends.groupBy("end").agg(F.min(F.struct("place", "key", "n", "parities")).alias("first"), F.count(F.lit(1)).alias("lines"))
     a = earliest.where("lines > 1").select("end", "first.*").alias("a")
     near = a.join(ends.alias("b"), (F.col("a.end") == F.col("b.end")) & (F.col("a.key") != F.col("b.key")) & _may_match(threshold))
@@ -130,15 +130,16 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int =
     """``docs`` (doc_id, text) without the lines that match an earlier one: doc_id, text, n_lines and n_removed.
 
     Earlier means a smaller doc_id or, within a document, a smaller line
-    number. Lines of fewer than ``min_words`` words stay, by default only blank
+    number. Rows without a doc_id come first. Rows that share a doc_id but not
+    their text follow each other in a fixed order, each with its own lines. Lines of fewer than ``min_words`` words stay, by default only blank
     ones. A line in a script without spaces is one word, so its copies match.
     Similarity is the Jaccard index of the distinct lower-case words. A null
-    text stays null, and rows that repeat a document are treated alike. A row
-    without doc_id counts as the earliest and keeps its lines.
+    text stays null, and rows that repeat a document are treated alike.
     """
     split = F.split("text", "\n")
-    lines = docs.select("doc_id", F.posexplode(split).alias("line_no", "line")).withColumn("key", F.xxhash64(F.trim("line")))
-    place = F.struct("doc_id", "line_no")
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    lines = docs.select("doc_id", "row_key", F.posexplode(split).alias("line_no", "line")).withColumn("key", F.xxhash64(F.trim("line")))
+    place = F.struct("doc_id", "row_key", "line_no")
     sketches = stored(_sketches(lines, _frequency_classes(docs), threshold), "line-sketches").where(F.col("n_words") >= min_words)
     first = stored(sketches.groupBy("key").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies")), "lines")
     repeated = first.where("copies > 1")
@@ -146,13 +147,13 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8, min_words: int =
     matched = later_matches(lines, distinct, first.select("key", "place"), threshold).withColumn("matched", F.lit(True))
     gone = stored(first.join(matched, "key", "left").where("copies > 1 or matched"), "repeated-lines")
     removed = (
-        _joined_to_few(sketches.select("doc_id", "line_no", "key"), gone, "key", "inner", 4 * gone.count())
+        _joined_to_few(sketches.select("doc_id", "row_key", "line_no", "key"), gone, "key", "inner", 4 * gone.count())
         .where(F.col("matched") | (place > F.col("place")))
-        .groupBy("doc_id").agg(F.collect_set("line_no").alias("removed"))
+        .groupBy("row_key").agg(F.collect_set("line_no").alias("removed"))
     )
     removed = stored(removed, "removed-lines")
     weight = removed.agg(F.sum(F.size("removed") + 1)).first()[0] or 0
     none = F.array().cast("array<int>")
-    marked = _joined_to_few(docs.select("doc_id", "text"), removed, "doc_id", "left", weight).withColumn("removed", F.coalesce("removed", none))
+    marked = _joined_to_few(docs, removed, "row_key", "left", weight).withColumn("removed", F.coalesce("removed", none))
     kept = F.filter(split, lambda x, i: ~F.array_contains("removed", i))
     return marked.select("doc_id", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"), F.size("removed").alias("n_removed"))

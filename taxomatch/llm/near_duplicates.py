@@ -5,7 +5,8 @@ Within it MinHash values are compared a few at a time: a pair is dropped once
 the posterior probability that it reaches the threshold is below a tolerance.
 The pairs that stay are verified on their whole n-gram sets. Groups are
 compared in square blocks, so a huge one is spread over many tasks and only
-per-document counts leave a block, never its pairs.
+per-document counts leave a block, never its pairs. Blocks that share no band
+are not compared.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +48,17 @@ def _minhashes(grams: np.ndarray) -> np.ndarray:
     return low
 
 
-def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """doc_id and text to doc_id, a digest of the words, and one key per band."""
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text by a digest of its words and one key per band."""
     for batch in batches:
         digests, bands = [], []
-        for text in batch["text"]:
-            normal = normal_words(text)
+        for text in batch.column("text"):
+            normal = normal_words(text.as_py())
             digests.append(hashlib.blake2b(normal.encode("utf-8", "surrogatepass"), digest_size=16).digest())
             grams = windows(word_hashes(normal), WORDS)
             bands.append(_band_keys(_minhashes(grams)) if len(grams) else np.zeros(0, np.int64))
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": digests, "bands": bands})
+        columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "digest", "bands"])
 
 
 def _band_keys(minhashes: np.ndarray) -> np.ndarray:
@@ -159,6 +162,27 @@ def _smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
         low = new
 
 
+def _cells(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """Deal ``members`` (component, id, text) to the cells in which they are compared: adds block, i and j.
+
+    A component that fits in one block is one cell. A larger one is cut along
+    the smallest band that each document shares, which keeps near copies
+    together, and a cell holds two blocks with a band in common.
+    """
+    words = F.size(F.split("text", " "))  # close enough to size the blocks
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum(words) / BLOCK_GRAMS)).cast("int").alias("parts")
+    large = members.groupBy("component").agg(parts).where("parts > 1").select("component")
+    whole = members.join(large, "component", "left_anti").select("*", *[F.lit(0).cast("bigint").alias(c) for c in ("block", "i", "j")])
+
+    cut = members.join(large, "component", "left_semi").join(bands.groupBy("id").agg(F.min("band").alias("home")), "id")
+    cut = cut.join(cut.groupBy("component", "home").agg(parts), ["component", "home"])
+    cut = cut.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts"))).drop("home", "parts")
+    meet = stored(cut.select("id", "component", "block").join(bands, "id").select("component", "band", "block").distinct(), "band-blocks")
+    pairs = meet.alias("x").join(meet.alias("y"), ["component", "band"]).where("x.block <= y.block").select("component", F.col("x.block").alias("i"), F.col("y.block").alias("j")).distinct()
+    sides = pairs.select("component", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"), "i", "j")
+    return whole.unionByName(cut.join(sides, ["component", "block"]))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, class_id, text_id and n_links.
 
@@ -168,29 +192,31 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     such links. Words are split at white space and compared in lower case; a
     text of fewer than five words is one n-gram. Null and empty texts are
     copies of each other and similar to no other text.
-    """
-    signed = stored(docs.select("doc_id", "text").mapInPandas(_signed, "doc_id bigint, digest binary, bands array<bigint>"), "signatures")
-    texts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("text_id")), "texts")
-    first = texts.join(signed, "digest").where("doc_id = text_id").dropDuplicates(["text_id"])
-    bands = first.select("text_id", F.explode("bands").alias("band"))
-    lowest = bands.groupBy("band").agg(F.min("text_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = components(bands.join(lowest, "band").select(F.col("text_id").alias("a"), "b"))
 
-    words = F.size(F.split("text", " "))  # close enough to size the blocks
-    members = docs.select(F.col("doc_id").alias("id"), "text").join(groups, "id").dropDuplicates(["id"])
-    sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum(words) / BLOCK_GRAMS)).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    sets = placed.mapInPandas(_with_sets, "component bigint, id bigint, blocks int, block int, minhashes binary, grams binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = sets.withColumn("other", other).select("*", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    Rows are told apart by their text, so those that share a doc_id are judged
+    each on its own, though their classes may have the same name. A class in
+    which no row has a doc_id has the name null.
+    """
+    keyed = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+    signed = stored(keyed.mapInArrow(_signed, f"doc_id {dict(docs.dtypes)['doc_id']}, text_key bigint, digest binary, bands array<bigint>"), "signatures")
+    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.min(F.struct("doc_id", "text_key")).alias("source"), F.any_value("bands").alias("bands"))
+    texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "texts")
+    bands = texts.select("id", F.explode("bands").alias("band"))
+    lowest = bands.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    bands = stored(bands.join(lowest, "band").select("id", "band", "b"), "shared-bands")
+    groups = components(bands.select(F.col("id").alias("a"), "b"))
+
+    sources = texts.join(groups, "id").select("id", "component", F.col("source.doc_id").alias("source_id"), F.col("source.text_key").alias("source_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("source_id")) & (F.col("text_key") == F.col("source_key"))
+    members = keyed.join(sources, same).select("component", "id", "text").dropDuplicates(["id"])
+    cells = _cells(stored(members, "compared-texts"), bands.select("id", "band"))
+    sets = cells.mapInPandas(_with_sets, "component bigint, id bigint, block bigint, i bigint, j bigint, minhashes binary, grams binary")
     least = least_matches(threshold, TOLERANCE)
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         i, j = cell["i"].iloc[0], cell["j"].iloc[0]
         left = cell[cell["block"] == i]
         right = left if i == j else cell[cell["block"] == j]
-        if not len(left) or not len(right):
-            return pd.DataFrame({"id": [], "links": [], "reached": []})
         a, b = similar_pairs(left, right, threshold, least)
         b = b if i == j else b + len(left)
         ids = (left if i == j else pd.concat([left, right]))["id"].to_numpy()
@@ -198,8 +224,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         out = pd.DataFrame({"id": ids, "links": links, "reached": _smallest_linked(ids, a, b)})
         return out[out["links"] > 0]
 
-    linked = stored(cells.groupBy("component", "i", "j").applyInPandas(compare, "id bigint, links bigint, reached bigint"), "links")
+    linked = stored(sets.groupBy("component", "i", "j").applyInPandas(compare, "id bigint, links bigint, reached bigint"), "links")
     classes = components(linked.select(F.col("id").alias("a"), F.col("reached").alias("b")))
     links = linked.groupBy("id").agg(F.sum("links").alias("n_links")).join(classes, "id")
-    found = texts.join(links.withColumnRenamed("id", "text_id"), "text_id", "left")
-    return signed.select("doc_id", "digest").join(found, "digest").select("doc_id", F.coalesce("component", "text_id").alias("class_id"), "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    links = stored(texts.select("id", "digest", "text_id").join(links, "id"), "linked-texts")
+    names = links.groupBy("component").agg(F.min("text_id").alias("class_id"))
+    found = texts.select("digest", "text_id").join(links.join(names, "component").select("digest", "class_id", "n_links"), "digest", "left")
+    class_id = F.when(F.col("n_links").isNull(), F.col("text_id")).otherwise(F.col("class_id"))
+    return signed.select("doc_id", "digest").join(found, "digest").select("doc_id", class_id.alias("class_id"), "text_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
