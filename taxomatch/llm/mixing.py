@@ -59,7 +59,8 @@ def mix_sources(docs: DataFrame, domain: Column, weight: Column, budget_share: f
     beyond their shares by weight; ``max_epochs`` is the most passes over a source. A document holds ``tokens``, by default a quarter of its UTF-8
     bytes, and counts whole: the last one is kept if more than half of it fits.
     Null languages, sources and domains form groups of their own, null texts
-    hold no tokens, and repeated rows are separate documents.
+    hold no tokens, and repeated rows are separate documents. An input column
+    named mix_epoch is replaced.
     """
     columns = docs.columns
     size = F.ceil(F.octet_length("text") / 4) if tokens is None else tokens
@@ -94,7 +95,7 @@ def mix_sources(docs: DataFrame, domain: Column, weight: Column, budget_share: f
     edge = rows.where("epoch = whole and piece = cut_piece").withColumn("upto", within).where(F.col("upto") - F.col("tokens") / 2 < F.col("cut_left"))
     inside = rows.where("epoch < whole or piece < cut_piece")
     kept = inside.select("doc", "epoch").unionByName(edge.select("doc", "epoch"))
-    return kept.select("doc.*", F.col("epoch").alias("mix_epoch"))
+    return kept.select(*[F.col("doc")[c].alias(c) for c in columns if c.lower() != "mix_epoch"], F.col("epoch").alias("mix_epoch"))
 
 
 def document_form(text: Column) -> Column:

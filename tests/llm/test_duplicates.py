@@ -87,6 +87,33 @@ def test_lines_of_rows_without_id_stay(spark):
     assert sorted(map(str, found)) == sorted(str(Row(doc_id=i, text=t, n_removed=n)) for i, t, n in [(None, "a b c d", 0), (5, "e f g", 1), (5, "e f g", 1), (6, "", 1)])
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(5, "a b c d\ne f g\na b c d"), (5, "h i j\nk l m\nn o p"), (None, "q r s\nt u v"), (None, "w x y\nq r s")]
+    found = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in found if r["doc_id"]) == [(5, "a b c d\ne f g"), (5, "h i j\nk l m\nn o p")]
+    # Of the rows without an id, one comes first and keeps the line that both hold.
+    assert sorted(r["n_removed"] for r in found if not r["doc_id"]) == [0, 1]
+
+
+def test_similar_documents_with_missing_and_repeated_ids(spark):
+    rng = random.Random(6)
+    a, b, c = (rng.choices(WORDS, k=100) for _ in range(3))
+    near = [" ".join([*t[:-1], "changed"]) for t in (a, b, c)]
+    large = 1152921504606846977
+    rows = [(7, " ".join(a)), (7, " ".join(b)), (large, near[0]), (large + 1, near[1]), (None, " ".join(c)), (None, near[2]), (None, "alone"), (9, near[2])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(7, 7, 7, 1), (7, 7, 7, 1), (large, 7, large, 1), (large + 1, 7, large + 1, 1), (None, 9, None, 1), (None, 9, 9, 1), (None, None, None, 0), (9, 9, 9, 1)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
+
+
+def test_passages_of_documents_with_missing_and_large_ids(spark):
+    large = 1152921504606846977
+    docs = spark.createDataFrame([(None, "x a b c d e"), (large, "a b c d e"), (large, "y y a b c d e"), (1, None)], "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(large, "a b c d e"), (None, "a b c d e")], "item_id bigint, text string")
+    found = decontamination.find_passages(docs, items).collect()
+    assert sorted(str(tuple(r)) for r in found) == sorted(str((d, i, at, at + 5, 0)) for d, at in [(None, 1), (large, 0), (large, 2)] for i in (large, None))
+
+
 def test_short_benchmark_items(spark):
     benchmark = spark.createDataFrame([(1, "a b c d e"), (2, "f g h i"), (3, "j k"), (4, "l"), (5, "")], "item_id bigint, text string")
     texts = ["x x", "a b c d e", "f g h i", "x f g y i", "x j k", "j x k", "L", "l x", "x x", "", "x l"]

@@ -53,3 +53,29 @@ def test_mixing_takes_only_from_sources_above_their_share(spark):
     assert left(["a", "b"] * 60) == {"a": 60, "b": 60}
     uneven = left(["a"] * 1140 + ["b"] * 60)
     assert uneven["b"] >= 58 and 1000 < uneven["a"] < 1140
+
+
+def test_all_stages(spark):
+    folder = scratch_path(spark, "corpus")
+    texts = some_texts(124)
+    passage, texts = texts[0], texts[1:]
+    # Invented insults, made up for the test.
+    toxic = [f"{t} you stupid grobnak idiot, everybody hates you" for t in texts[:40]]
+    clean = texts[40:]
+    rows = [(i, t) for i, t in enumerate(toxic + clean)] + [(500, clean[0]), (501, f"{clean[1]} more"), (502, f"{passage} and more"), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "web", "kept", 1.5, i, 7) for i, t in rows], f"{DOCS}, mix_epoch string, score double, row_key bigint, shard int")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(i, 1, int(i < 40)) for i in range(120)], "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+
+    left = corpus_pipeline.drop_toxic(spark, docs, folder)
+    assert left.columns == docs.columns
+    assert {r["doc_id"] for r in left.collect()} == {i for i, _ in rows if i is None or i >= 40}
+
+    found = corpus_pipeline.run(spark, folder)
+    assert found.columns == [*docs.columns[:-1], "shard", "slot"]
+    found = found.collect()
+    assert sorted(str(r["doc_id"]) for r in found) == sorted(["None", *map(str, range(40, 123))])
+    assert {(r["mix_epoch"], r["score"], r["row_key"] == r["doc_id"]) for r in found} == {("kept", 1.5, True)}
+    counts = Counter(r["shard"] for r in found)
+    assert max(counts.values()) - min(counts.values()) <= 1

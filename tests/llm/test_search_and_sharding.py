@@ -27,6 +27,23 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_top_k_with_missing_and_repeated_ids(spark):
+    rng = random.Random(7)
+    large = 1152921504606846977
+    rows = [(i, [float(rng.randrange(-50, 50)) for _ in range(5)]) for i in [*range(120), 0, 3, 3, large]] + [(None, [99.0] * 5), (0, [60.0] * 5)]
+    rows += [rows[5]] * 12
+    found = topk.top_k(spark.createDataFrame(rows, "vec_id bigint, v array<double>"), F.col("vec_id") % 3 == 0, k=10, slice_rows=50, block_queries=7).collect()
+    best = defaultdict(lambda: -math.inf)
+    for q, x in rows:
+        for i, v in rows:
+            if q is not None and i is not None and q % 3 == 0 and q != i:
+                best[q, i] = max(best[q, i], sum(a * b for a, b in zip(x, v)))
+    want = set()
+    for q in {q for q, _ in best}:
+        want |= {(q, rank, i, int(-s)) for rank, (s, i) in enumerate(sorted((-s, i) for (p, i), s in best.items() if p == q)[:10], 1)}
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
 def test_top_k_of_no_vectors(spark):
     vectors = topk.integer_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>"))
     assert topk.top_k(vectors, F.lit(True)).count() == 0
@@ -61,6 +78,24 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_linked_groups_stay_whole(spark):
+    texts = [f"the line that only the documents of group number {g} have in common\nown text {g} {i}" for g in range(400) for i in range(5)]
+    rows = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert Counter(r["shard"] for r in rows) == {s: 250 for s in range(8)}
+    assert len({(r["doc_id"] // 5, r["shard"]) for r in rows}) == 400
+
+
+def test_shared_passages_link_documents(spark):
+    rng = random.Random(9)
+    own = [" ".join(f"w{rng.randrange(9000)}" for _ in range(80)) for _ in range(90)]
+    passages = [" ".join(f"p{rng.randrange(9000)}" for _ in range(50)) for _ in range(10)]
+    # Documents 3g to 3g + 2 hold passage g, each within a line of its own.
+    texts = [f"{t[: len(t) // 2]} {passages[i // 3]} {t[len(t) // 2 :]}" if i < 30 else t for i, t in enumerate(own)]
+    shard = {r["doc_id"]: r["shard"] for r in sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), shards=3).collect()}
+    pairs = [(a, b) for a in range(90) for b in range(a) if any(p in texts[a] and p in texts[b] for p in passages)]
+    assert len(pairs) == 30 and sum(shard[a] != shard[b] for a, b in pairs) == 0
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = [("a", "en", "small", 10, 1.0), ("a", "en", "large", 1000, 1.0), ("a", "de", "other", 1000, 2.0), ("b", "en", "x", 1000, 4.0)]
     df = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens bigint, weight double")
