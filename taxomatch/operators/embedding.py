@@ -268,6 +268,30 @@ def copy_store(spark: SparkSession, store: DataFrame, commits: DataFrame, root:
     return root
 
 
+def compact_store(store: DataFrame, commits: DataFrame, target: str) -> DataFrame:
+    """Write to ``target``, a new folder, a store with only the rows that a search can still use.
+
+    Per text, model and size that is the one row that ``usable_vectors``
+    picks; all models stay, as a later run may return to them. The old store
+    is only read. The commit log is written last, so a copy that was
+    interrupted cannot be opened. Returns, per model and dim: n_rows before,
+    n_invalid and n_superseded, which are left out, and n_kept.
+    """
+    from taxomatch.operators.vectors import judged_rows, newest_row
+
+    spark = store.sparkSession
+    judged = judged_rows(store, commits)
+    best = judged.where("reason is null").groupBy("text_sha256", "model", "dim").agg(newest_row().alias("_b"))
+    kept = best.select("text_sha256", "model", "dim", "_b.embedding", "_b.chunk_id", "_b.written_at")
+    kept.select(store.columns).write.parquet(os.path.join(target, VECTORS))
+    commits.write.parquet(os.path.join(target, COMMITS))
+
+    before = judged.groupBy("model", "dim").agg(F.count(F.lit(1)).alias("n_rows"), F.count("reason").alias("n_invalid"))
+    after = read_store(spark, target)[0].groupBy("model", "dim").agg(F.count(F.lit(1)).alias("n_kept"))
+    counts = before.join(after, ["model", "dim"], "left").na.fill(0, ["n_kept"])
+    return counts.select("model", "dim", "n_rows", "n_invalid", (F.col("n_rows") - F.col("n_invalid") - F.col("n_kept")).alias("n_superseded"), "n_kept")
+
+
 def embed_until_complete(
     spark: SparkSession,
     root: str,

@@ -41,26 +41,30 @@ def unknown_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     return req.select("request_id", "batch_id", "record_id", reason.alias("reason"))
 
 
-def judge_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """Each request with k and a status: 'unknown', 'rejected', 'collapsed'
-    or 'answered'.
+def with_status(asked: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add k and ``status`` to requests whose column ``_known`` is null where the id names no record.
 
-    Only the greatest request_id naming an id within a batch is answered;
-    a negative k is rejected. Collapsing looks at one (batch, id) at a time,
-    so it never gathers a whole batch.
+    status is 'unknown', 'rejected', 'collapsed' or 'answered'. Only the
+    greatest request_id naming an id within a batch of ``requests`` is
+    answered; a negative k is rejected. Collapsing looks at one (batch, id)
+    at a time, so it never gathers a whole batch.
     """
-    known = records.select("record_id", F.lit(True).alias("_known"))
-    req = requests.join(known, "record_id", "left")
-    k = F.coalesce(F.col("top_k"), F.lit(DEFAULT_K))
     last = requests.where(F.col("record_id").isNotNull()).groupBy("batch_id", "record_id").agg(F.max("request_id").alias("_last"))
-    req = req.join(last, ["batch_id", "record_id"], "left")
+    asked = asked.join(last, ["batch_id", "record_id"], "left").withColumn("k", F.coalesce(F.col("top_k"), F.lit(DEFAULT_K)))
     status = (
         F.when(F.col("_known").isNull(), "unknown")
-        .when(k < 0, "rejected")
+        .when(F.col("k") < 0, "rejected")
         .when(F.col("request_id") < F.col("_last"), "collapsed")
         .otherwise("answered")
     )
-    return req.select("request_id", "batch_id", "record_id", k.alias("k"), "requested_at", status.alias("status"))
+    return asked.withColumn("status", status)
+
+
+def judge_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Each request with k and its status: request_id, batch_id, record_id, k, requested_at, status."""
+    known = records.select("record_id", F.lit(True).alias("_known"))
+    judged = with_status(requests.join(known, "record_id", "left"), requests)
+    return judged.select("request_id", "batch_id", "record_id", "k", "requested_at", "status")
 
 
 def served_rows(matching, requests: DataFrame) -> DataFrame:

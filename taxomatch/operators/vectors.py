@@ -7,7 +7,7 @@ never count. That is what lets an interrupted run restart safely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxomatch.functions import is_finite_vector, l2_normalize, text_key, zeros
@@ -22,45 +22,66 @@ def committed_chunks(commits: DataFrame) -> DataFrame:
     return commits.where(F.col("committed_at").isNotNull()).select("chunk_id", "committed_at")
 
 
-def usable_vectors(store: DataFrame, commits: DataFrame, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIM) -> DataFrame:
-    """One usable vector per text key for ``model`` and ``dim``.
-
-    Usable rows have the model and dimension asked for, belong to a
-    committed chunk and hold exactly ``dim`` finite elements. Among several,
-    the latest commit wins, then the latest write, then the greatest
-    chunk_id, then the smallest vector element-wise. The choice is a
-    ``max`` over a struct, so it is combined map-side and a key written
-    many times does not gather in one task.
+def usable_rows(store: DataFrame, commits: DataFrame, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Store rows of ``model`` and ``dim`` that may be used, with their chunk's committed_at.
 
-    Columns: text_sha256, embedding, chunk_id.
+    They belong to a committed chunk and hold exactly ``dim`` finite elements.
     """
     rows = store.where((F.col("model") == model) & (F.col("dim") == dim) & is_finite_vector("embedding", dim))
-    rows = rows.join(broadcast_if_bounded(committed_chunks(commits)), "chunk_id")
+    return rows.join(broadcast_if_bounded(committed_chunks(commits)), "chunk_id")
+
+
+def newest_row() -> Column:
+    """The row to use among several of one text, as a struct.
+
+    The latest commit wins, then the latest write, then the greatest
+    chunk_id, then the smallest vector element-wise. The choice is a ``max``
+    over a struct, so it is combined map-side and a key written many times
+    does not gather in one task.
+    """
     neg = F.transform("embedding", lambda x: -x)
-    best = rows.groupBy("text_sha256").agg(
-        F.max(F.struct("committed_at", "written_at", "chunk_id", neg.alias("neg"), "embedding")).alias("_b")
-    )
+    return F.max(F.struct("committed_at", "written_at", "chunk_id", neg.alias("neg"), "embedding"))
+
+
+def usable_vectors(store: DataFrame, commits: DataFrame, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIM) -> DataFrame:
+    """One usable vector per text key for ``model`` and ``dim``: text_sha256, embedding, chunk_id."""
+    best = usable_rows(store, commits, model, dim).groupBy("text_sha256").agg(newest_row().alias("_b"))
     return best.select("text_sha256", F.col("_b.embedding").alias("embedding"), F.col("_b.chunk_id").alias("chunk_id"))
 
 
-def invalid_store_rows(store: DataFrame, commits: DataFrame) -> DataFrame:
-    """Store rows that must never be used, each with the first failing reason.
+def vector_versions(store: DataFrame, commits: DataFrame, model: str = DEFAULT_MODEL, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Every vector that was ever the usable one of its text, and when.
 
-    Reasons in order: 'uncommitted', 'null', 'length', 'non_finite'. Rows are
-    judged against their own model and dim; repeated rows appear repeatedly.
+    Columns: text_sha256, embedding, since and until (null for the present
+    one). At a time t with since <= t < until, ``usable_vectors`` gave it.
     """
-    commit_side = broadcast_if_bounded(committed_chunks(commits).select("chunk_id", F.lit(True).alias("_ok")))
-    rows = store.join(commit_side, "chunk_id", "left")
+    best = usable_rows(store, commits, model, dim).groupBy("text_sha256", "committed_at").agg(newest_row().alias("_b"))
+    following = F.lead("committed_at").over(Window.partitionBy("text_sha256").orderBy("committed_at"))
+    return best.select("text_sha256", F.col("_b.embedding").alias("embedding"), F.col("committed_at").alias("since"), following.alias("until"))
+
+
+def judged_rows(store: DataFrame, commits: DataFrame) -> DataFrame:
+    """All store rows with their chunk's committed_at and ``reason``, the first why a row must never be used.
+
+    Reasons in order: 'uncommitted', 'null', 'length', 'non_finite'; null for
+    a usable row. Rows are judged against their own model and dim.
+    """
+    rows = store.join(broadcast_if_bounded(committed_chunks(commits)), "chunk_id", "left")
     emb = F.col("embedding")
     finite = F.forall(emb, lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     reason = (
-        F.when(F.col("_ok").isNull(), "uncommitted")
+        F.when(F.col("committed_at").isNull(), "uncommitted")
         .when(emb.isNull(), "null")
         .when(F.size(emb) != F.col("dim"), "length")
         .when(~finite, "non_finite")
     )
-    out = rows.select("text_sha256", "model", "dim", "chunk_id", "written_at", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+    return rows.withColumn("reason", reason)
+
+
+def invalid_store_rows(store: DataFrame, commits: DataFrame) -> DataFrame:
+    """Store rows that must never be used, each with its reason; repeated rows appear repeatedly."""
+    rows = judged_rows(store, commits).where(F.col("reason").isNotNull())
+    return rows.select("text_sha256", "model", "dim", "chunk_id", "written_at", "reason")
 
 
 def unit_vectors(usable: DataFrame) -> DataFrame:

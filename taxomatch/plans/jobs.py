@@ -7,6 +7,8 @@ ipc_ksic_rules, ksic_goods, vector_store, store_commits, search_requests.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +31,16 @@ from taxomatch.operators import candidates as cand
 from taxomatch.operators import catalog as cat
 from taxomatch.operators import embedding as emb
 from taxomatch.operators import crosswalk as cw
+from taxomatch.operators import history
 from taxomatch.operators import records as rec
-from taxomatch.operators import reports
+from taxomatch.operators import reports, review
+from taxomatch.operators import scoring as sc
 from taxomatch.operators import search as srch
 from taxomatch.operators import vectors as vec
 from taxomatch.operators.joins import broadcast_if_bounded
 from taxomatch.plans.matching import Matching, shared_matching
 from taxomatch.sources import results_csv
-from taxomatch.sources.storage import new_output_dir
+from taxomatch.sources.storage import new_output_dir, shared_dir
 
 # Cleaning -----------------------------------------------------------------
 
@@ -318,6 +322,46 @@ def subclass_goods_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.group_goods_profile(m.top10, groups, 10).withColumnRenamed("grp", "subclass")
 
 
+# Reviewing rules, vectors and answers -----------------------------------------
+
+
+def rule_top10_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crosswalk rule, the top-10 rows it allows and those that depend on it alone."""
+    m = shared_matching(spark, data_dir)
+    return review.rule_contribution(m.top10, m.records, m.rules, m.postings)
+
+
+def propose_missing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KSIC prefixes for the IPC subclasses that the crosswalk misses, from the goods nearest to their patents."""
+    m = shared_matching(spark, data_dir)
+    subclasses = review.uncovered_subclasses(m.records, reports.unmatched_codes(m.records, m.rules))
+    every = F.array(*[F.lit(c) for c in review.EVERY_CODE])
+    shared_dir(spark)
+    targets = subclasses.select("record_id", every.alias("ksic_prefixes")).distinct()
+    vectors = m.record_vectors.where(F.exists("unit", lambda x: x != 0))
+    nearest = sc.top_k(targets, m.postings, vectors, m.item_vectors, m.items, k=m.k, dim=m.dim, index=m.scoring_index).checkpoint(eager=True)
+    return review.rule_proposals(subclasses, nearest, m.postings)
+
+
+def shorter_vector_impact(spark: SparkSession, data_dir: str, dims: tuple[int, ...] = (16, 8)) -> DataFrame:
+    """Per shorter vector size, how far the top-10 lists agree with those of whole vectors."""
+    m = shared_matching(spark, data_dir)
+    shared_dir(spark)
+
+    def impact(dim: int) -> DataFrame:
+        cut = m.usable.select("text_sha256", F.slice("embedding", 1, dim).alias("embedding"))
+        units = vec.unit_vectors(cut).checkpoint(eager=True)
+        short = sc.top_k(m.mapped, m.postings, vec.record_vectors(m.mapped, units, dim), vec.item_vectors(m.items, units, dim), m.items, k=m.k, dim=dim)
+        return review.list_overlap(m.top10, short).select(F.lit(dim).alias("dim"), "n_records", "mean_overlap", "n_same_first")
+
+    return reduce(DataFrame.unionByName, map(impact, dims))
+
+
+def outdated_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past requests that would be answered differently today."""
+    return history.outdated_answers(shared_matching(spark, data_dir))
+
+
 # Quality and coverage reports ------------------------------------------------
 
 
@@ -418,3 +462,13 @@ def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = shared_matching(spark, data_dir)
     texts = vec.texts_needing_vectors(m.records, m.items)
     return emb.embed_texts(texts, emb.HashingProvider(), emb.EmbeddingSettings(model=m.model, dim=m.dim))
+
+
+def compact_vector_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the embedding store anew without rows that no search can use; counts per model and dimension.
+
+    Without ``target`` the new store goes to a new folder under the session's
+    shared checkpoint folder. The old store stays as it is.
+    """
+    m = shared_matching(spark, data_dir)
+    return emb.compact_store(m.store, m.commits, target or new_output_dir(spark, "store"))

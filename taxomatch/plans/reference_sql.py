@@ -576,6 +576,119 @@ GROUP BY batch_id, record_id, file_name""",
     _ANSWERED,
 )
 
+RULE_TOP10_CONTRIBUTION_SQL = with_views(
+    """SELECT u.src_pos, u.ipc_prefix, count(a.record_id) AS n_results, count(DISTINCT a.record_id) AS n_records,
+  count(*) FILTER (WHERE a.n_rules = 1) AS n_only
+FROM rules u LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY record_id, item_id) AS n_rules FROM allowed) a USING (src_pos)
+GROUP BY u.src_pos, u.ipc_prefix""",
+    """allowed AS (
+  SELECT DISTINCT t.record_id, t.item_id, x.src_pos
+  FROM top10 t JOIN code_matches m USING (record_id) JOIN postings p ON p.item_id = t.item_id
+  JOIN (SELECT src_pos, unnest(ksic_set) AS prefix FROM rules) x ON x.src_pos = m.rule_pos AND starts_with(p.ksic5, x.prefix)
+)""",
+)
+
+
+def _shorter(dim: int) -> str:
+    """Views of the vectors cut to ``dim`` elements, and of the top 10 by them."""
+    cut = f"embedding[1:{dim}]"
+    return f"""cut{dim} AS MATERIALIZED (
+  SELECT text_sha256, list_transform({cut}, lambda x: CAST(CAST(x AS DOUBLE) / nrm AS FLOAT)) AS unit
+  FROM (SELECT *, CASE WHEN n = 0 THEN 1.0 ELSE n END AS nrm FROM (SELECT *, sqrt({_dot(cut, cut)}) AS n FROM usable))
+),
+short{dim} AS MATERIALIZED (
+  SELECT record_id, item_id, row_number() OVER (PARTITION BY record_id ORDER BY similarity DESC, item_id) AS rank FROM (
+    SELECT c.record_id, c.item_id, CASE WHEN r.title = '' THEN 0.0 ELSE {_round6(_dot('t.unit', 'g.unit'))} END AS similarity
+    FROM candidates c JOIN records r USING (record_id) JOIN items i USING (item_id)
+    JOIN cut{dim} g ON g.text_sha256 = sha256(i.item_text) LEFT JOIN cut{dim} t ON t.text_sha256 = sha256(r.title)
+    WHERE r.title = '' OR t.unit IS NOT NULL)
+),
+agree{dim} AS (
+  SELECT record_id, count(s.item_id) / count(*) AS share, bool_or(t.rank = 1 AND coalesce(s.rank, 0) = 1) AS same
+  FROM top10 t LEFT JOIN (SELECT * FROM short{dim} WHERE rank <= 10) s USING (record_id, item_id) GROUP BY record_id
+)"""
+
+
+SHORTER_VECTOR_IMPACT_SQL = with_views(
+    " UNION ALL ".join(
+        f"SELECT CAST({d} AS INTEGER) AS dim, count(*) AS n_records, avg(share) AS mean_overlap, count(*) FILTER (WHERE same) AS n_same_first FROM agree{d}" for d in (16, 8)
+    ),
+    ",\n".join(map(_shorter, (16, 8))),
+)
+
+PROPOSE_MISSING_RULES_SQL = with_views(
+    """SELECT subclass, prefix, count(DISTINCT record_id) AS n_records, count(DISTINCT record_id) / any_value(total) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY subclass) AS total FROM missing) JOIN near USING (record_id) JOIN postings p USING (item_id)
+JOIN (VALUES (2), (3), (4), (5)) l(n) ON true CROSS JOIN LATERAL (SELECT left(p.ksic5, l.n) AS prefix) GROUP BY subclass, prefix""",
+    f"""missing AS MATERIALIZED (
+  SELECT DISTINCT c.record_id, left(c.code, 4) AS subclass FROM (SELECT record_id, unnest(ipc_list) AS code FROM records) c
+  JOIN record_vecs v ON v.record_id = c.record_id AND list_bool_or(list_transform(v.unit, lambda x: x <> 0))
+  WHERE NOT EXISTS (SELECT 1 FROM rules u WHERE starts_with(c.code, u.ipc_prefix))
+),
+near AS MATERIALIZED (
+  SELECT record_id, item_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY similarity DESC, item_id) AS rank FROM (
+      SELECT r.record_id, g.item_id, {_round6(_dot('r.unit', 'g.unit'))} AS similarity
+      FROM record_vecs r CROSS JOIN item_vecs g WHERE r.record_id IN (SELECT record_id FROM missing))) WHERE rank <= 10
+)""",
+)
+
+COMPACT_VECTOR_STORE_SQL = f"""
+WITH invalid AS ({VECTOR_STORE_VALIDATION_SQL}),
+valid AS (
+  SELECT s.model, s.dim, count(DISTINCT s.text_sha256) AS n_kept FROM vector_store s JOIN store_commits c USING (chunk_id)
+  WHERE c.committed_at IS NOT NULL AND len(s.embedding) = s.dim AND list_bool_and(list_transform(s.embedding, lambda x: isfinite(x)))
+  GROUP BY s.model, s.dim)
+SELECT model, dim, n_rows, n_invalid, n_rows - n_invalid - n_kept AS n_superseded, n_kept FROM (
+  SELECT a.model, a.dim, count(*) AS n_rows, coalesce(any_value(v.n_kept), 0) AS n_kept,
+    (SELECT count(*) FROM invalid i WHERE i.model = a.model AND i.dim = a.dim) AS n_invalid
+  FROM vector_store a LEFT JOIN valid v ON v.model = a.model AND v.dim = a.dim GROUP BY a.model, a.dim)
+"""
+
+OUTDATED_REQUEST_ANSWERS_SQL = with_views(
+    """SELECT o.request_id, q.requested_by, o.outcome AS old_outcome, n.outcome AS new_outcome, o.item_ids AS old_items, n.item_ids AS new_items
+FROM told o JOIN told n ON n.request_id = o.request_id AND n.side = 'new' JOIN search_requests q ON q.request_id = o.request_id
+WHERE o.side = 'old' AND (o.outcome <> n.outcome OR o.item_ids <> n.item_ids)""",
+    f"""cases AS MATERIALIZED (
+  SELECT request_id, batch_id, record_id, coalesce(top_k, 10) AS k, 'old' AS side, requested_at AS moment FROM search_requests
+  UNION ALL SELECT request_id, batch_id, record_id, coalesce(top_k, 10), 'new', TIMESTAMPTZ '9999-01-01 00:00:00+00' FROM search_requests
+),
+then_rows AS MATERIALIZED (
+  SELECT c.*, e.src_pos, {_clean('e.title_raw')} AS title FROM cases c JOIN patent_export e ON e.record_id = c.record_id AND e.record_id <> '' AND e.received_at <= c.moment
+  QUALIFY row_number() OVER (PARTITION BY c.request_id, c.side ORDER BY e.src_pos) = 1
+),
+then_units AS MATERIALIZED (
+  SELECT moment, text_sha256, list_transform(embedding, lambda x: CAST(CAST(x AS DOUBLE) / CASE WHEN n = 0 THEN 1.0 ELSE n END AS FLOAT)) AS unit
+  FROM (SELECT *, sqrt({_dot('embedding', 'embedding')}) AS n FROM (
+    SELECT m.moment, s.text_sha256, s.embedding FROM (SELECT DISTINCT moment FROM cases) m
+    JOIN store_commits c ON c.committed_at <= m.moment JOIN vector_store s ON s.chunk_id = c.chunk_id
+    WHERE s.model = '{MODEL}' AND s.dim = {DIM} AND len(s.embedding) = {DIM} AND list_bool_and(list_transform(s.embedding, lambda x: isfinite(x)))
+    QUALIFY row_number() OVER (PARTITION BY m.moment, s.text_sha256 ORDER BY c.committed_at DESC, s.written_at DESC, s.chunk_id DESC, s.embedding) = 1))
+),
+then_candidates AS MATERIALIZED (
+  SELECT DISTINCT t.request_id, t.side, p.item_id FROM (
+    SELECT DISTINCT t.request_id, t.side, unnest(u.ksic_set) AS prefix
+    FROM (SELECT t.*, unnest(l.ipc_list) AS code FROM then_rows t JOIN ipc_lists l USING (src_pos)) t JOIN rules u ON starts_with(t.code, u.ipc_prefix)) t
+  JOIN postings p ON starts_with(p.ksic5, t.prefix)
+),
+then_ranked AS MATERIALIZED (
+  SELECT request_id, side, item_id, row_number() OVER (PARTITION BY request_id, side ORDER BY similarity DESC, item_id) AS rank FROM (
+    SELECT c.request_id, c.side, c.item_id, CASE WHEN t.title = '' THEN 0.0 ELSE {_round6(_dot('r.unit', 'g.unit'))} END AS similarity
+    FROM then_candidates c JOIN then_rows t USING (request_id, side) JOIN items i USING (item_id)
+    JOIN then_units g ON g.moment = t.moment AND g.text_sha256 = sha256(i.item_text)
+    LEFT JOIN then_units r ON r.moment = t.moment AND r.text_sha256 = sha256(t.title) WHERE t.title = '' OR r.unit IS NOT NULL)
+),
+told AS MATERIALIZED (
+  SELECT request_id, side, outcome, CASE WHEN outcome = 'answered' THEN coalesce((
+      SELECT list(item_id ORDER BY rank) FROM then_ranked r WHERE r.request_id = j.request_id AND r.side = j.side AND r.rank <= j.k), []) ELSE [] END AS item_ids
+  FROM (SELECT c.*, CASE
+      WHEN (c.request_id, c.side) NOT IN (SELECT (request_id, side) FROM then_rows) THEN 'unknown' WHEN c.k < 0 THEN 'rejected'
+      WHEN EXISTS (SELECT 1 FROM search_requests o WHERE o.batch_id = c.batch_id AND o.record_id = c.record_id AND o.request_id > c.request_id) THEN 'collapsed'
+      WHEN (c.request_id, c.side) NOT IN (SELECT (request_id, side) FROM then_candidates) THEN 'no_candidates'
+      WHEN (c.request_id, c.side) NOT IN (SELECT (request_id, side) FROM then_ranked) THEN 'no_vector' ELSE 'answered' END AS outcome FROM cases c) j
+)""",
+)
+
 # Every oracle by the name of the job it checks.
 ORACLES = {
     "clean_titles": CLEAN_TITLES_SQL,
@@ -635,4 +748,9 @@ ORACLES = {
     "records_without_vectors": RECORDS_WITHOUT_VECTORS_SQL,
     "export_results_dataset": EXPORT_RESULTS_DATASET_SQL,
     "export_top_k_csv": EXPORT_TOP_K_CSV_SQL,
+    "rule_top10_contribution": RULE_TOP10_CONTRIBUTION_SQL,
+    "shorter_vector_impact": SHORTER_VECTOR_IMPACT_SQL,
+    "propose_missing_rules": PROPOSE_MISSING_RULES_SQL,
+    "compact_vector_store": COMPACT_VECTOR_STORE_SQL,
+    "outdated_request_answers": OUTDATED_REQUEST_ANSWERS_SQL,
 }
