@@ -4,9 +4,9 @@ MinHash bands bring documents that may be similar into one candidate group.
 Within it MinHash values are compared a few at a time: a pair is dropped once
 the posterior probability that it reaches the threshold is below a tolerance.
 The pairs that stay are verified on their whole n-gram sets. Groups are
-compared in square blocks, so a huge one is spread over many tasks and only
-per-document counts leave a block, never its pairs. Blocks that share no band
-are not compared.
+compared in full square blocks, so a huge one is spread over many tasks, its
+documents are copied to few of them, and only per-document counts leave a
+block, never its pairs. Blocks that share no band are not compared.
 """
 
 from __future__ import annotations
@@ -32,7 +32,11 @@ BANDS, BAND_SIZE = 32, 6
 STEP = 32
 TOLERANCE = 1e-5
 #: Most documents, and most n-grams, on one side of a block.
-BLOCK_DOCS, BLOCK_GRAMS = 2048, 4_000_000
+BLOCK_DOCS, BLOCK_GRAMS = 16_384, 4_000_000
+#: Documents on one side that are compared at once.
+TILE = 2048
+#: An n-gram that more pairs share is counted by matrix product, others pair by pair.
+FREQUENT = 1024
 
 
 def _minhashes(grams: np.ndarray) -> np.ndarray:
@@ -102,12 +106,11 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray], a: np.ndarray, b: n
     ub, ib = np.unique(b, return_inverse=True)
     if len(a) <= 4 * (len(ua) + len(ub)):
         return np.array([len(np.intersect1d(left[i], right[j], assume_unique=True)) for i, j in zip(a, b)], np.int64)
-    # Many pairs of few documents: multiply their membership matrices, some n-grams at a time.
+    # Many pairs of few documents: count the n-grams of all pairs at once.
     sides = []
     for sets, used in ((left, ua), (right, ub)):
         sides.append((np.concatenate([sets[i] for i in used]), np.repeat(np.arange(len(used)), [len(sets[i]) for i in used])))
     common = np.intersect1d(*[np.unique(grams) for grams, _ in sides], assume_unique=True)
-    total = np.zeros((len(ua), len(ub)), np.float32)
     places = []
     for grams, row in sides:
         at = np.searchsorted(common, grams)
@@ -115,17 +118,40 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray], a: np.ndarray, b: n
         known[known] = common[at[known]] == grams[known]
         order = np.argsort(at[known], kind="stable")
         places.append((at[known][order], row[known][order]))
-    for start in range(0, len(common), 4096):
+    counts = [np.bincount(at, minlength=len(common)) for at, _ in places]
+    frequent = counts[0] * counts[1] > FREQUENT
+    total = _rare_matches(places, counts, ~frequent, (len(ua), len(ub)))
+    number = np.cumsum(frequent) - 1
+    places = [(number[at[frequent[at]]], row[frequent[at]]) for at, row in places]
+    for start in range(0, int(frequent.sum()), 4096):
         tiles = []
         for (at, row), n in zip(places, total.shape):
             lo, hi = np.searchsorted(at, (start, start + 4096))
-            tile = np.zeros((n, 4096), np.float32)
+            tile = np.zeros((n, min(4096, int(frequent.sum()) - start)), np.float32)
             tile[row[lo:hi], at[lo:hi] - start] = 1
             tiles.append(tile)
         total += tiles[0] @ tiles[1].T
     return total[ia, ib].astype(np.int64)
 
 
+def _rare_matches(places: list[tuple[np.ndarray, np.ndarray]], counts: list[np.ndarray], rare: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """For each pair of rows, how many of the ``rare`` n-grams both hold; ``places`` are (n-gram, row) in the order of n-grams."""
+    (at, row), (_, other) = places
+    at, row = at[rare[at]], row[rare[at]]
+    first = np.cumsum(counts[1]) - counts[1]
+    total = np.zeros(shape[0] * shape[1], np.float32)
+    ends = np.cumsum(counts[1][at])
+    start = 0
+    while start < len(at):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + 4_000_000, side="right")))
+        n = counts[1][at[start:stop]]
+        met = np.arange(n.sum()) + np.repeat(first[at[start:stop]] - (np.cumsum(n) - n), n)
+        total += np.bincount(np.repeat(row[start:stop], n) * shape[1] + other[met], minlength=len(total))
+        start = stop
+    return total.reshape(shape)
+
+
 def similar_pairs(left: pd.DataFrame, right: pd.DataFrame, threshold: float, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Positions (in ``left``, in ``right``) of the pairs that reach the threshold; with one table given twice, each pair once."""
     signatures = [np.stack([np.frombuffer(x, np.uint32) for x in side["minhashes"]]) for side in (left, right)]
@@ -135,7 +161,9 @@ def similar_pairs(left: pd.DataFrame, right: pd.DataFrame, threshold: float, lea
     keep = matches >= least[STEP]
     a, b = np.nonzero(np.triu(keep, 1) if left is right else keep)
     found = matches[a, b].astype(np.int64)
-    for n in range(2 * STEP, BANDS * BAND_SIZE + 1, STEP):
+    # Where very many pairs stay, counting the n-grams of all is less work than more looks.
+    looks = range(2 * STEP, BANDS * BAND_SIZE + 1, STEP) if len(a) <= 64 * (len(left) + len(right)) else ()
+    for n in looks:
         for i in range(0, len(a), 100_000):
             cut = slice(i, i + 100_000)
             found[cut] += (signatures[0][a[cut], n - STEP : n] == signatures[1][b[cut], n - STEP : n]).sum(axis=1)
@@ -162,25 +190,29 @@ def _smallest_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarra
         low = new
 
 
-def _cells(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """Deal ``members`` (component, id, text) to the cells in which they are compared: adds block, i and j.
+def _cells(sets: DataFrame, bands: DataFrame) -> DataFrame:
+    """Deal ``sets`` (component, id, minhashes, grams) to the cells in which they are compared: adds block, i and j.
 
     A component that fits in one block is one cell. A larger one is cut along
-    the smallest band that each document shares, which keeps near copies
-    together, and a cell holds two blocks with a band in common.
+    the most frequent band of each document, which keeps near copies together.
+    Bands of few documents share blocks, so that blocks are full and few. A
+    cell holds two blocks with a band in common.
     """
-    words = F.size(F.split("text", " "))  # close enough to size the blocks
-    parts = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum(words) / BLOCK_GRAMS)).cast("int").alias("parts")
-    large = members.groupBy("component").agg(parts).where("parts > 1").select("component")
-    whole = members.join(large, "component", "left_anti").select("*", *[F.lit(0).cast("bigint").alias(c) for c in ("block", "i", "j")])
-
-    cut = members.join(large, "component", "left_semi").join(bands.groupBy("id").agg(F.min("band").alias("home")), "id")
-    cut = cut.join(cut.groupBy("component", "home").agg(parts), ["component", "home"])
-    cut = cut.withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts"))).drop("home", "parts")
-    meet = stored(cut.select("id", "component", "block").join(bands, "id").select("component", "band", "block").distinct(), "band-blocks")
+    fill = F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n_grams") / BLOCK_GRAMS)
+    sized = sets.select("component", "id", (F.length("grams") / 8).alias("n_grams"))
+    large = sized.groupBy("component").agg(F.ceil(fill).alias("blocks")).where("blocks > 1")
+    whole = sets.join(large, "component", "left_anti").select("*", *[F.lit(0).cast("bigint").alias(c) for c in ("block", "i", "j")])
+
+    homes = bands.groupBy("id").agg(F.max(F.struct("n", "band")).alias("most")).select("id", F.col("most.band").alias("home"))
+    cut = sized.join(large, "component").join(homes, "id")
+    cut = cut.join(cut.groupBy("component", "home").agg(fill.alias("fill")), ["component", "home"])
+    own = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.ceil("fill")))
+    block = F.when(F.col("fill") > 0.25, own).otherwise(F.pmod(F.xxhash64("home"), F.col("blocks")))
+    cut = stored(cut.select("component", "id", block.alias("block")), "blocks")
+    meet = stored(cut.join(bands, "id").select("component", "band", "block").distinct(), "band-blocks")
     pairs = meet.alias("x").join(meet.alias("y"), ["component", "band"]).where("x.block <= y.block").select("component", F.col("x.block").alias("i"), F.col("y.block").alias("j")).distinct()
     sides = pairs.select("component", F.explode(F.array_distinct(F.array("i", "j"))).alias("block"), "i", "j")
-    return whole.unionByName(cut.join(sides, ["component", "block"]))
+    return whole.unionByName(sets.join(cut.join(sides, ["component", "block"]), ["component", "id"]))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -203,28 +235,40 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     texts = stored(texts.withColumn("id", F.monotonically_increasing_id()), "texts")
     bands = texts.select("id", F.explode("bands").alias("band"))
     lowest = bands.groupBy("band").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    bands = stored(bands.join(lowest, "band").select("id", "band", "b"), "shared-bands")
+    bands = stored(bands.join(lowest, "band").select("id", "band", "b", "n"), "shared-bands")
     groups = components(bands.select(F.col("id").alias("a"), "b"))
 
     sources = texts.join(groups, "id").select("id", "component", F.col("source.doc_id").alias("source_id"), F.col("source.text_key").alias("source_key"))
     same = F.col("doc_id").eqNullSafe(F.col("source_id")) & (F.col("text_key") == F.col("source_key"))
     members = keyed.join(sources, same).select("component", "id", "text").dropDuplicates(["id"])
-    cells = _cells(stored(members, "compared-texts"), bands.select("id", "band"))
-    sets = cells.mapInPandas(_with_sets, "component bigint, id bigint, block bigint, i bigint, j bigint, minhashes binary, grams binary")
+    sets = stored(members.mapInPandas(_with_sets, "component bigint, id bigint, minhashes binary, grams binary"), "compared-sets")
+    cells = _cells(sets, bands.select("id", "band", "n"))
     least = least_matches(threshold, TOLERANCE)
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         i, j = cell["i"].iloc[0], cell["j"].iloc[0]
-        left = cell[cell["block"] == i]
-        right = left if i == j else cell[cell["block"] == j]
-        a, b = similar_pairs(left, right, threshold, least)
-        b = b if i == j else b + len(left)
-        ids = (left if i == j else pd.concat([left, right]))["id"].to_numpy()
-        links = np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
-        out = pd.DataFrame({"id": ids, "links": links, "reached": _smallest_linked(ids, a, b)})
+        cell = cell.sort_values("id", ignore_index=True)
+        places = np.arange(len(cell))
+        sides = [np.flatnonzero(cell["block"] == block) for block in (i, j)]
+        tiles = [[side[k : k + TILE] for k in range(0, len(side), TILE)] for side in sides]
+        links, joined = np.zeros(len(cell), np.int64), []
+        for x, first in enumerate(tiles[0]):
+            left = cell.iloc[first]
+            for y, second in enumerate(tiles[1]):
+                if i == j and y < x:
+                    continue
+                a, b = similar_pairs(left, left if i == j and x == y else cell.iloc[second], threshold, least)
+                a, b = first[a], second[b]
+                links += np.bincount(a, minlength=len(cell)) + np.bincount(b, minlength=len(cell))
+                low = _smallest_linked(places, a, b)
+                moved = np.flatnonzero(low < places)
+                joined.append((moved, low[moved]))
+        reached = _smallest_linked(places, *map(np.concatenate, zip(*joined))) if joined else places
+        ids = cell["id"].to_numpy()
+        out = pd.DataFrame({"id": ids, "links": links, "reached": ids[reached]})
         return out[out["links"] > 0]
 
-    linked = stored(sets.groupBy("component", "i", "j").applyInPandas(compare, "id bigint, links bigint, reached bigint"), "links")
+    linked = stored(cells.groupBy("component", "i", "j").applyInPandas(compare, "id bigint, links bigint, reached bigint"), "links")
     classes = components(linked.select(F.col("id").alias("a"), F.col("reached").alias("b")))
     links = linked.groupBy("id").agg(F.sum("links").alias("n_links")).join(classes, "id")
     links = stored(texts.select("id", "digest", "text_id").join(links, "id"), "linked-texts")
