@@ -49,6 +49,18 @@ def test_similar_documents(spark, monkeypatch, block_docs):
     assert found == {i: (name[first[t]], first[t], sum(first[t] in p for p in pairs)) for i, t in enumerate(normal)}
 
 
+def test_a_large_group_of_near_copies_is_copied_to_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 100)
+    rng, compared = random.Random(3), []
+    deal = near_duplicates._cells
+    monkeypatch.setattr(near_duplicates, "_cells", lambda *tables: compared.append(deal(*tables)) or compared[0])
+    base = rng.choices(WORDS, k=200)
+    texts = {" ".join(edited(rng, base, rng.randrange(1, 4))) for _ in range(400)}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(sorted(texts))), "doc_id bigint, text string"))
+    assert {r["class_id"] for r in found.collect()} == {0}
+    assert compared[0].count() <= 8 * len(texts)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert near_duplicates.near_duplicates(docs).count() == 0
