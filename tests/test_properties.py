@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taxomatch.operators import crosswalk as cw
 from taxomatch.operators import reports
 from taxomatch.operators import scoring as sc
+from taxomatch.operators.search import reverse_top_k
 from taxomatch.plans import jobs
 from taxomatch.plans.matching import Matching
 
@@ -61,6 +62,21 @@ def test_a_catalog_beyond_the_broadcast_gives_the_same_scores(spark, small_dir):
     assert rows(every.withColumn("similarity", sc.round_score("raw")), "record_id", "item_id", "similarity") == rows(m.scored, "record_id", "item_id", "similarity")
 
 
+def test_best_records_per_item_leave_out_most_pairs(spark, small_dir):
+    m = Matching(spark, small_dir)
+    few = m.best_per_item(1)
+    best = rows(reverse_top_k(few, m.records, 1), "item_id", "record_id", "similarity")
+    assert best == rows(reverse_top_k(m.scored, m.records, 1), "item_id", "record_id", "similarity")
+    assert few.count() < m.scored.count() / 2
+
+
+def test_scores_round_like_decimals(spark):
+    values = [0.1234565, -0.1234565, 0.0000005, -0.0000004, 0.9999995, 1.0, 0.0, float("nan"), None, 12345.6789015]
+    values += np.random.default_rng(5).uniform(-1, 1, 5000).tolist() + [(2 * i + 1) / 2e6 for i in range(-500, 500)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert df.where(~sc.round_score("v").eqNullSafe(F.round("v", 6))).count() == 0
+
+
 def test_wide_vectors_and_a_catalog_larger_than_the_broadcast(spark, monkeypatch):
     rng = np.random.default_rng(4)
     dim = 1536
