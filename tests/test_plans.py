@@ -3,7 +3,9 @@ and per-group top-k limits run before the shuffle."""
 
 from __future__ import annotations
 
+from taxomatch.operators.candidates import candidate_counts
 from taxomatch.plans import jobs
+from taxomatch.plans.matching import Matching
 
 
 def plan_of(df) -> str:
@@ -33,3 +35,9 @@ def test_group_limits_run_map_side(spark, small_dir):
 def test_scan_prunes_columns(spark, small_dir):
     plan = plan_of(jobs.prepare_records(spark, small_dir))
     assert "abstract" not in plan and "applicant" not in plan
+
+
+def test_counting_candidates_keeps_only_numbers_per_prefix_set(spark, small_dir):
+    m = Matching(spark, small_dir)
+    plan = plan_of(candidate_counts(m.mapped, m.postings))
+    assert "sum(size(item_ids" in plan and "bitmap" not in plan
