@@ -8,7 +8,7 @@ term that begins with it, before those terms are counted.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,45 +29,44 @@ _CELLS = 4_000_000
 
 #: Letters of ASCII in lower case and all bytes of other characters; the rest separates terms.
 _TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-_COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("doc", pa.int64()), ("term", pa.binary()), ("open", pa.bool_()), ("docs", pa.int64()), ("n", pa.int64())])
+_COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("kind", pa.string()), ("docs", pa.int64()), ("n", pa.int64())])
 
 
 def _first_level(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Counts of short terms and of prefixes, and the longer terms of each document.
+    """Documents and occurrences of terms, and documents of the prefixes of longer ones.
 
-    ``open`` tells a prefix of longer terms from a whole term; rows of a
-    document's longer terms have their ``doc``.
+    ``kind`` is 'short' for terms of at most ``length`` bytes, 'long' for
+    others and 'prefix' for what those begin with.
     """
     docs: dict[tuple, Counter] = defaultdict(Counter)
     seen: dict[tuple, Counter] = defaultdict(Counter)
     prefixes: dict[tuple, Counter] = defaultdict(Counter)
-    longer: list[tuple] = []
 
     def passed_on() -> Iterator[pa.RecordBatch]:
-        rows = list(longer)
-        for (lang, source), counts in docs.items():
-            n = seen[lang, source]
-            rows += [(lang, source, None, t, False, d, n[t]) for t, d in counts.items()]
-        rows += [(*group, None, p, True, d, 0) for group, counts in prefixes.items() for p, d in counts.items()]
-        for table in (docs, seen, prefixes, longer):
+        for group, counts in docs.items():
+            terms = list(counts)
+            kinds = ["short" if len(t) <= length else "long" for t in terms]
+            yield from rows(group, terms, kinds, counts.values(), map(seen[group].__getitem__, terms))
+        for group, counts in prefixes.items():
+            yield from rows(group, list(counts), ["prefix"] * len(counts), counts.values(), [0] * len(counts))
+        for table in (docs, seen, prefixes):
             table.clear()
-        for i in range(0, len(rows), 100_000):
-            columns = zip(*rows[i : i + 100_000])
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COUNTS)], schema=_COUNTS)
+
+    def rows(group: tuple, terms: list[bytes], kinds: list[str], n_docs: Iterable[int], n: Iterable[int]) -> Iterator[pa.RecordBatch]:
+        columns = [[group[0]] * len(terms), [group[1]] * len(terms), terms, kinds, list(n_docs), list(n)]
+        whole = pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _COUNTS)], schema=_COUNTS)
+        yield from (whole.slice(i, 100_000) for i in range(0, len(terms), 100_000))
 
     held = 0
     for batch in batches:
-        for doc, lang, source, text in zip(*(batch.column(c) for c in ("doc", "lang", "source", "text"))):
-            group = (lang.as_py(), source.as_py())
-            counts = Counter(text.as_py().encode("utf-8", "surrogatepass").translate(_TERM_BYTES).split())
-            long_terms = [t for t in counts if len(t) > length]
-            if long_terms:
-                longer += [(*group, doc.as_py(), t, None, 1, counts.pop(t)) for t in long_terms]
-                prefixes[group].update({t[:length] for t in long_terms})
-            before = len(docs[group])
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
+            group = (lang, source)
+            counts = Counter(text.encode("utf-8", "surrogatepass").translate(_TERM_BYTES).split())
+            before = len(docs[group]) + len(prefixes[group])
             docs[group].update(counts.keys())
             seen[group].update(counts)
-            held += len(docs[group]) - before + 2 * len(long_terms)
+            prefixes[group].update({t[:length] for t in counts if len(t) > length})
+            held += len(docs[group]) + len(prefixes[group]) - before
             if held >= _HELD:
                 yield from passed_on()
                 held = 0
@@ -80,27 +79,26 @@ def frequent_terms(docs: DataFrame, least_docs: int = 3, first_level: int = FIRS
     ``n`` counts occurrences in the source, ``lang_n`` in the language.
     ``docs`` has lang, source and text, all without nulls.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), "lang", "source", "text")
-    schema = "lang string, source string, doc bigint, term binary, open boolean, docs bigint, n bigint"
-    found = stored(numbered.mapInArrow(lambda batches: _first_level(batches, first_level), schema), "term-prefixes")
-    counts, rest = found.where("doc is null"), found.where("doc is not null").select("lang", "source", "doc", "term", "n")
+    schema = "lang string, source string, term binary, kind string, docs bigint, n bigint"
+    found = stored(docs.select("lang", "source", "text").mapInArrow(lambda batches: _first_level(batches, first_level), schema), "term-counts")
+    counts, rest = found.where("kind != 'long'"), found.where("kind = 'long'").drop("kind")
     in_lang = Window.partitionBy("lang", "term")
     kept, length = None, first_level
     while True:
-        whole = counts.where("not open").groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+        whole = counts.where("kind = 'short'").groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
         whole = whole.withColumns({"lang_docs": F.sum("docs").over(in_lang), "lang_n": F.sum("n").over(in_lang)})
         whole = stored(whole.where(F.col("lang_docs") >= least_docs).select("lang", "source", F.col("term").cast("string").alias("term"), "n", "lang_n"), "frequent-terms")
         kept = whole if kept is None else kept.unionByName(whole)
-        prefixes = counts.where("open").groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
+        prefixes = counts.where("kind = 'prefix'").groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
         prefixes = prefixes.select("lang", F.col("term").alias("prefix"))
-        rest = stored(rest.withColumn("prefix", F.substring("term", 1, length)).join(prefixes, ["lang", "prefix"], "left_semi").drop("prefix"), "longer-terms")
+        rest = rest.withColumn("prefix", F.substring("term", 1, length)).join(prefixes, ["lang", "prefix"], "left_semi").drop("prefix")
+        rest = stored(rest.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "longer-terms")
         if rest.isEmpty():
             return kept
         length *= 2
         short = F.octet_length("term") <= length
-        # A document counts once for a prefix, however many of its terms begin with it.
-        once = rest.groupBy("lang", "source", "doc", F.substring("term", 1, length).alias("term"), (~short).alias("open")).agg(F.sum("n").alias("n"))
-        counts = stored(once.groupBy("lang", "source", "term", "open").agg(F.count(F.lit(1)).alias("docs"), F.sum("n").alias("n")), "term-prefixes")
+        # A document may count several times for a prefix here, which keeps some rare ones but drops no frequent one.
+        counts = rest.select("lang", "source", F.substring("term", 1, length).alias("term"), F.when(short, "short").otherwise("prefix").alias("kind"), "docs", "n")
         rest = rest.where(~short)
 
 

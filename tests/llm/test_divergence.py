@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from taxomatch.llm import divergence
 
 
@@ -56,6 +58,11 @@ def test_prefixes_of_rare_terms_are_dropped_early(spark):
     assert [tuple(r) for r in divergence.frequent_terms(docs).collect()] == [("en", "s", "commonbeginning", 4, 4)]
 
 
+def test_a_long_term_is_counted_before_it_leaves_the_task():
+    docs = pa.RecordBatch.from_pydict({"doc": list(range(50)), "lang": ["en"] * 50, "source": ["s"] * 50, "text": ["extraordinarily"] * 50})
+    assert sum(found.num_rows for found in divergence._first_level(iter([docs]), 8)) == 2
+
+
 def test_no_documents(spark):
     assert divergence.audit_sources(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
 
