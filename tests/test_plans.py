@@ -41,3 +41,8 @@ def test_counting_candidates_keeps_only_numbers_per_prefix_set(spark, small_dir)
     m = Matching(spark, small_dir)
     plan = plan_of(candidate_counts(m.mapped, m.postings))
     assert "sum(size(item_ids" in plan and "bitmap" not in plan
+
+
+def test_goods_profiles_keep_one_number_per_group_and_item(spark, small_dir):
+    for name in ("applicant_goods_profile", "subclass_goods_profile"):
+        assert "distinct record_id" not in plan_of(getattr(jobs, name)(spark, small_dir)), name
