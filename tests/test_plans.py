@@ -46,3 +46,7 @@ def test_counting_candidates_keeps_only_numbers_per_prefix_set(spark, small_dir)
 def test_goods_profiles_keep_one_number_per_group_and_item(spark, small_dir):
     for name in ("applicant_goods_profile", "subclass_goods_profile"):
         assert "distinct record_id" not in plan_of(getattr(jobs, name)(spark, small_dir)), name
+
+
+def test_proposing_rules_parses_codes_once(spark, small_dir):
+    assert "ipc_raw" not in plan_of(jobs.propose_missing_rules(spark, small_dir))
