@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import sys
 import uuid
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pa_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,30 +49,33 @@ def colliding_batches(named: DataFrame) -> DataFrame:
     return per_file.where(F.col("n_ids") > 1)
 
 
-def _bom_csv(pdf: pd.DataFrame) -> str:
+def _bom_csv(rows: list[dict]) -> str:
     out = ["rank,similarity,item_text"]
-    for rank, sim, text in pdf[["rank", "similarity", "item_text"]].itertuples(index=False):
-        text = str(text)
+    for row in rows:
+        text = str(row["item_text"])
         if any(ch in text for ch in ',"\r\n'):
             text = '"' + text.replace('"', '""') + '"'
-        out.append(f"{rank},{sim!r},{text}")
-    return "﻿" + "\n".join(out) + "\n"
+        out.append(f"{row['rank']},{row['similarity']!r},{text}")
+    return "\ufeff" + "\n".join(out) + "\n"
 
 
 def _file_writer(folder: str):
-    """Writer of one request's file to a folder on any file system, under another name until it is whole."""
+    """Writer of files to a folder on any file system, each under another name until it is whole."""
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = pa_fs.FileSystem.from_uri(folder if "://" in folder else f"file://{os.path.abspath(folder)}")
-        pdf = pdf.sort_values("rank")
-        batch, name = pdf["batch_id"].iloc[0], pdf["file_name"].iloc[0]
-        target = f"{base}/{batch}"
-        system.create_dir(target)
-        partial = f"{target}/.{name}.{uuid.uuid4().hex}"
-        with system.open_output_stream(partial) as f:
-            f.write(_bom_csv(pdf).encode("utf-8"))
-        system.move(partial, f"{target}/{name}")
-        return pd.DataFrame({"batch_id": [batch], "record_id": [pdf["record_id"].iloc[0]], "file_name": [name], "n_rows": [len(pdf)]})
+        made = set()
+        for files in batches:
+            for file in files.to_pylist():
+                target, name = f"{base}/{file['batch_id']}", file["file_name"]
+                if target not in made:
+                    system.create_dir(target)
+                    made.add(target)
+                partial = f"{target}/.{name}.{uuid.uuid4().hex}"
+                with system.open_output_stream(partial) as f:
+                    f.write(_bom_csv(file["rows"]).encode("utf-8"))
+                system.move(partial, f"{target}/{name}")
+            yield files.select(["batch_id", "record_id", "file_name", "n_rows"])
 
     return write
 
@@ -83,17 +87,19 @@ def write_result_files(served: DataFrame, folder: str) -> DataFrame:
     item_text. Files start with a byte-order mark and hold the header
     rank,similarity,item_text and the rows in rank order. Batches where two
     ids share a file name write nothing (see ``colliding_batches``). Each
-    file is one small group of at most k rows, written by the task that
+    file is one row with its at most k lines, written by the task that
     holds it, before this returns. Returns batch_id, record_id, file_name,
     n_rows per file.
     """
     ship_by_value(sys.modules[__name__])
-    named = file_names(served)
+    shared_dir(served.sparkSession)
+    # Read for the collisions and for the files, but searched once.
+    named = file_names(served).checkpoint(eager=True)
     bad = colliding_batches(named).select("batch_id").distinct()
     good = named.join(bad, "batch_id", "left_anti")
     rows = good.select("batch_id", "file_name", "record_id", "rank", "similarity", "item_text")
-    written = rows.groupBy("batch_id", "file_name").applyInPandas(
-        _file_writer(folder), "batch_id string, record_id string, file_name string, n_rows int"
-    )
-    shared_dir(served.sparkSession)
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "similarity", "item_text")))
+    files = rows.groupBy("batch_id", "file_name").agg(F.first("record_id").alias("record_id"), in_order.alias("rows"))
+    files = files.withColumn("n_rows", F.size("rows"))
+    written = files.mapInArrow(_file_writer(folder), "batch_id string, record_id string, file_name string, n_rows int")
     return written.checkpoint(eager=True)

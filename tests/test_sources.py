@@ -107,6 +107,18 @@ def test_result_files(spark, tmp_folder):
     assert [(r.batch_id, r.n_ids) for r in clashes] == [("B2", 2)]
 
 
+def test_rows_of_result_files_are_computed_once(spark, tmp_folder):
+    def noted(batches):
+        with open(os.path.join(tmp_folder, "runs"), "a") as f:
+            f.write("x")
+        yield from batches
+
+    columns = "batch_id string, request_id long, record_id string, k int, rank int, similarity double, item_text string"
+    served = spark.createDataFrame([("B1", 1, "A1", 10, 1, 0.9, "a")], columns).coalesce(1).mapInPandas(noted, columns)
+    results_csv.write_result_files(served, os.path.join(tmp_folder, "files"))
+    assert os.path.getsize(os.path.join(tmp_folder, "runs")) == 1
+
+
 def test_index_versions(spark, tmp_folder):
     root = os.path.join(tmp_folder, "index")
     first = spark.createDataFrame([("R1", [])], "record_id string, ksic_prefixes array<string>")
