@@ -4,6 +4,7 @@ and per-group top-k limits run before the shuffle."""
 from __future__ import annotations
 
 from taxomatch.operators.candidates import candidate_counts
+from taxomatch.operators.joins import spread
 from taxomatch.plans import jobs
 from taxomatch.plans.matching import Matching
 
@@ -50,3 +51,9 @@ def test_goods_profiles_keep_one_number_per_group_and_item(spark, small_dir):
 
 def test_proposing_rules_parses_codes_once(spark, small_dir):
     assert "ipc_raw" not in plan_of(jobs.propose_missing_rules(spark, small_dir))
+
+
+def test_rows_dealt_by_their_key_are_still_spread_over_all_tasks(spark):
+    dealt = spark.range(100).selectExpr("id % 50 AS record").groupBy("record").count()
+    worked = spread(dealt, "record").mapInArrow(lambda batches: batches, dealt.schema)
+    assert worked.rdd.getNumPartitions() == max(8, spark.sparkContext.defaultParallelism)
